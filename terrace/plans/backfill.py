@@ -1,0 +1,44 @@
+"""Backfills: loading an exported feed in the order in which it landed, one run per period."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Run:
+    """Takes the rows that landed in a period, either end of which may be open, and stamps `at`."""
+
+    number: int
+    landed_from: datetime | None
+    landed_before: datetime | None
+    at: datetime
+
+    def rows_of(self, feed: DataFrame) -> DataFrame:
+        if self.landed_from:
+            feed = feed.where(F.col("landed_at") >= self.landed_from)
+        if self.landed_before:
+            feed = feed.where(F.col("landed_at") < self.landed_before)
+        return feed
+
+
+def split_into_runs(cutoffs: Sequence[datetime], first_stamp: datetime) -> tuple[Run, ...]:
+    """Runs that between them take every row, split at the cutoffs and stamped a day apart."""
+    periods = pairwise([None, *sorted(cutoffs), None])
+    return tuple(
+        Run(index + 1, start, end, first_stamp + timedelta(days=index))
+        for index, (start, end) in enumerate(periods)
+    )
+
+
+# The default backfills: the backlog up to mid-May 2025, then what followed in one or two runs.
+FIRST_STAMP = datetime(2025, 6, 1, tzinfo=UTC)
+CUTOFFS = (datetime(2025, 5, 15, tzinfo=UTC), datetime(2025, 5, 22, tzinfo=UTC))
+TWO_RUNS = split_into_runs(CUTOFFS[:1], FIRST_STAMP)
+THREE_RUNS = split_into_runs(CUTOFFS, FIRST_STAMP)

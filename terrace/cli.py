@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     spec.add_argument(
         "--var", type=_variable, action="append", default=[], help="NAME=VALUE for ${NAME} in specs"
     )
-    stamp.add_argument("--at", type=datetime.fromisoformat, help="load time to stamp (default: now)")
+    stamp.add_argument("--at", type=datetime.fromisoformat, help="time to stamp (default: now)")
     full.add_argument("--full", action="store_true", help="rebuild from everything, replacing")
     table.add_argument("table", help="path of the table")
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")

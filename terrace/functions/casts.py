@@ -2,11 +2,13 @@
 
 Text is checked against a pattern before it is cast. That keeps out spellings that Spark accepts
 but a feed never means: non-ASCII digits, `1.5f`, a short epoch number read as a year, or a time of
-day that would silently get today's date.
+day that would silently get today's date. Matching costs as much as casting, so the usual spellings
+are recognised by a plain comparison first.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,17 +20,30 @@ NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*\z"
 STARTS_WITH_YEAR = r"^\s*\d{4}(?:-|\s*\z)"
 
 
+def parse_type(name: str) -> T.DataType:
+    """The type with this name in Spark's DDL, such as `int` or `decimal(10,2)`."""
+    try:
+        return T.DataType.fromDDL(name)
+    except ParseException:
+        raise ValueError(f"unknown type {name!r}") from None
+
+
 def parse_text(text: Column, data_type: T.DataType) -> Column:
     """Read text as `data_type`. An integer's fraction is cut off; decimals go half up."""
+    cast = text.try_cast(data_type)
     if isinstance(data_type, T.IntegralType):
-        whole_part = F.substring_index(text, ".", 1).try_cast(data_type)
-        zero = F.lit(0).cast(data_type)
-        return F.when(text.rlike(WHOLE_NUMBER), whole_part).when(text.rlike(BARE_FRACTION), zero)
+        starts_with_digit = (text >= "0") & (text < ":")
+        return (
+            F.when(starts_with_digit & ~text.contains("."), cast)
+            .when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+            .when(text.rlike(BARE_FRACTION), F.lit(0).cast(data_type))
+        )
     if isinstance(data_type, T.FractionalType):
-        return F.when(text.rlike(NUMBER), text.try_cast(data_type))
+        return F.when(text.rlike(NUMBER), cast)
     if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.when(text.rlike(STARTS_WITH_YEAR), text.try_cast(data_type))
-    return text.try_cast(data_type)
+        dash_after_year = F.instr(text, "-") == 5
+        return F.when(dash_after_year | text.rlike(STARTS_WITH_YEAR), cast)
+    return cast
 
 
 def convert(value: Column, current: T.DataType, wanted: T.DataType) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.text import fold_label
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 QUOTED = r'"[^"]*"'
 FIELD_AND_COMMA = rf"((?:{QUOTED}|[^,])*+),"
 

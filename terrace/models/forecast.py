@@ -44,7 +44,7 @@ def forecast_traffic(views: DataFrame, first_day: date | None = None) -> DataFra
     typical, weights = _fit_rhythm(totals)
 
     count, ahead = F.col("count"), F.col("ahead")
-    last_week = [F.sum(F.when(F.col("age") == WEEK - day, count).otherwise(0)) for day in range(WEEK)]
+    last_week = [F.sum(F.when(F.col("age") == n, count).otherwise(0)) for n in range(WEEK, 0, -1)]
     share = F.sum(count * F.get(F.lit(weights), F.col("age") - 1))
     groups = daily.groupBy("platform", PART_OF_DAY).agg(
         F.coalesce(share, F.lit(0.0)).alias("share"), F.array(*last_week).alias("last_week")

@@ -74,10 +74,10 @@ def _at_both_cutoffs(rows: DataFrame) -> DataFrame:
 
 def _activity(views: DataFrame, cutoff: datetime) -> DataFrame:
     ago = _days_before(cutoff, "timestamp")
+    earliest = cutoff - timedelta(days=HORIZON_DAYS + 2 * RECENT_DAYS)
     daily = (
         with_values(views, "user_id")
-        .where(F.col("timestamp") < cutoff)
-        .where(F.col("timestamp") >= cutoff - timedelta(days=HORIZON_DAYS + 2 * RECENT_DAYS))
+        .where((F.col("timestamp") >= earliest) & (F.col("timestamp") < cutoff))
         .groupBy("user_id", F.ceil(ago).alias("day"))
         .agg(F.count("*").alias("views"), F.min(ago).alias("ago"))
     )

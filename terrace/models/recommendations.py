@@ -3,7 +3,7 @@
 A course's score is the chance that the user's next course is that one:
 
     score = P(category | user) * P(course | category)
-    P(category | user) = (user's courses in it + strength * P(category)) / (user's courses + strength)
+    P(category | user) = (courses seen in it + strength * P(category)) / (courses seen + strength)
 
 This is a Dirichlet-multinomial model. Its prior `strength` is fitted to how much users keep to
 their own categories, so a short history leans on general popularity and a long one doesn't.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.times import utc_second
 from terrace.operators.columns import with_values
+from terrace.operators.joins import broadcast_if_few
 from terrace.operators.ranking import top_k
 from terrace.session import cut_lineage
 
@@ -32,25 +33,34 @@ STRENGTH_RANGE = (0.1, 1000.0)
 
 
 def recommend_courses(
-    views: DataFrame, courses: DataFrame, before: datetime | None = None, k: int = 10
+    views: DataFrame,
+    courses: DataFrame,
+    before: datetime | None = None,
+    k: int = 10,
+    strength: float | None = None,
 ) -> DataFrame:
-    """The `k` best catalog courses that each user hadn't viewed `before` (by default now)."""
+    """The `k` best catalog courses that each user hadn't viewed `before` (by default now).
+
+    The prior's `strength` is fitted unless it is given.
+    """
     past = with_values(views, "user_id").where(F.col("timestamp") < utc_second(before))
     # Courses without a category form one of their own, which no real category's label can equal.
     genre = F.coalesce(F.concat(F.lit("="), "category"), F.lit("")).alias("genre")
     genres = courses.select("course_id", genre)
     history = cut_lineage(genres.join(past.select("user_id", "course_id").distinct(), "course_id"))
-    catalog = cut_lineage(_ranked_catalog(genres, history))
+    catalog = broadcast_if_few(cut_lineage(_ranked_catalog(genres, history)))
+    # From here on all work is per user, who has at most one row per catalog course.
+    history = history.repartition("user_id")
     tastes = history.groupBy("user_id", "genre").agg(F.count("*").alias("seen_in_genre"))
-    strength = _prior_strength(tastes, catalog)
+    strength = strength or _prior_strength(tastes, catalog)
 
     seen = F.sum("seen_in_genre").over(Window.partitionBy("user_id"))
     candidates = _candidates(tastes.withColumn("seen", seen), catalog, k)
-    affinity = (F.col("seen_in_genre") / F.col("genre_share") + strength) / (F.col("seen") + strength)
+    liking = F.col("seen_in_genre") / F.col("genre_share")
+    affinity = (liking + strength) / (F.col("seen") + strength)
     scored = (
         candidates.select("user_id", "course_id", (affinity * F.col("share")).alias("score"))
         .unionByName(history.select("user_id", "course_id"), allowMissingColumns=True)
-        .repartition("user_id")
         .groupBy("user_id", "course_id")
         .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("unseen"))
         .where("unseen")

@@ -45,7 +45,8 @@ def _centres(users: DataFrame, segments: int) -> list[list[float]]:
             return sorted(map(list, few), reverse=True) or [[0.0] * len(SHARES)]
         # A fit can leave a cluster empty; another start almost always mends that.
         for seed in SEEDS:
-            model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(points)
+            k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3)
+            model = k_means.fit(points)
             if all(model.summary.clusterSizes):
                 break
     return sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrace.functions.casts import convert, find_field
+from terrace.functions.casts import convert, find_field, parse_type
 from terrace.functions.text import column, fold_label, null_if_empty
 from terrace.functions.times import part_of_day, utc_second
 
@@ -40,7 +40,7 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     converted = {}
     for name, type_name in types.items():
         field = find_field(rows.schema, name)
-        converted[field.name] = convert(column(name), field.dataType, T.DataType.fromDDL(type_name))
+        converted[field.name] = convert(column(name), field.dataType, parse_type(type_name))
     return rows.withColumns(converted)
 
 

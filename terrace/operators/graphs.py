@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.joins import Key, lookup
-from terrace.operators.kernels import contract_to_stars
+from terrace.operators.kernels import collapse_to_stars
 from terrace.session import cached, cut_lineage
 
 # Up to this many nodes and edges (some 20 MB), scheduling an iteration costs more than doing it.
@@ -25,7 +25,7 @@ SMALL_GRAPH = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of a two-column edge table with `component`, its component's lowest node.
 
-    The lowest nodes themselves have no row. Each pass contracts every partition's edges to stars
+    The lowest nodes themselves have no row. Each pass collapses every partition's edges to stars
     and then hooks each star onto its centre's lowest neighbour. These are the small-star and
     large-star steps of Kiveris et al. (2014), so a chain of any length takes few passes.
     """
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.where(F.col("high") != F.col("low"))
     while True:
         # Rebalancing keeps partitions small, also where one node has most of the edges.
-        contracted = links.hint("rebalance", "high").mapInArrow(contract_to_stars, links.schema)
+        contracted = links.hint("rebalance", "high").mapInArrow(collapse_to_stars, links.schema)
         stars = cut_lineage(contracted.distinct())
         if _are_disjoint(stars):
             return stars.toDF("node", "component")
@@ -46,7 +46,7 @@ def _hook(stars: DataFrame, lowest: DataFrame) -> DataFrame:
     """Join the stars that share a leaf, and move every leaf on to its centre's lowest neighbour."""
     with_best = lookup(stars, lowest.toDF("high", "best"), Key.of("high"))
     leaf = F.when(F.col("low") == F.col("best"), F.col("high")).otherwise(F.col("low"))
-    joined = cut_lineage(with_best.select(leaf.alias("high"), F.col("best").alias("low")).distinct())
+    joined = cut_lineage(with_best.select(leaf, "best").toDF("high", "low").distinct())
     onward = joined.groupBy("high").agg(F.min("low")).toDF("low", "onward")
     moved = lookup(joined, onward, Key.of("low"))
     return moved.select("high", F.coalesce("onward", "low").alias("low"))

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from terrace.functions.text import column
 
-# Keys are weighed in this many hash buckets, which bounds what `lookup` broadcasts.
-KEY_BUCKETS = 1 << 18
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 PIECES_PER_PARTITION = 4
+# Keys are weighed in hash buckets, whose number bounds what `lookup` gathers and broadcasts.
+BUCKETS_PER_PIECE = 32
+MAX_BUCKETS = 1 << 18
+MAX_BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -45,15 +48,30 @@ def key_join(left: DataFrame, right: DataFrame, key: Key, how: str = "left") ->
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count cached or checkpointed short rows, and mark them for broadcast if there are few.
+
+    Spark overestimates what an aggregation leaves, and would shuffle the other side before it found
+    out. With more rows than `limit`, the join is shuffled and adaptive execution splits any skew.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: Key) -> DataFrame:
-    """Left-join facts to a dimension that has one row per key, salting the hot keys.
+    """Left-join facts to a dimension that has one row per key, whatever its size and their skew.
 
-    Both sides may be too large to broadcast. The facts of a hot key (null included) are dealt into
-    pieces in proportion to their share, and only that key's dimension row is copied to each piece.
-    The salt is the fact's input partition, so a retried task deals its rows the same way again.
+    A dimension under the session's broadcast threshold needs no shuffle. Beyond it, the facts of a
+    hot key (null included) are dealt into pieces in proportion to their share, and only that key's
+    dimension row is copied to each piece. The salt is the fact's input partition, so a retried
+    task deals its rows the same way again.
     """
-    bucket = F.pmod(F.xxhash64(*(column(name).cast("string") for name in key.columns)), KEY_BUCKETS)
-    hot = F.broadcast(_hot_buckets(facts.select(bucket.alias("_bucket"))))
+    if _will_be_broadcast(dimension):
+        return key_join(facts, dimension, key)
+
+    all_pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    hashed = F.xxhash64(*(column(name).cast("string") for name in key.columns))
+    bucket = F.pmod(hashed, min(all_pieces * BUCKETS_PER_PIECE, MAX_BUCKETS))
+    hot = F.broadcast(_hot_buckets(facts.select(bucket.alias("_bucket")), all_pieces))
 
     def weighed(rows: DataFrame) -> DataFrame:
         return key_join(rows.withColumn("_bucket", bucket), hot, Key.of("_bucket"))
@@ -66,10 +84,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Key) -> DataFrame:
     return key_join(*sides, salted_key).drop("_salt")
 
 
-def _hot_buckets(buckets: DataFrame) -> DataFrame:
-    """The buckets that exceed a piece's fair share of the rows, and how many pieces each needs."""
-    partitions = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within its broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def _hot_buckets(buckets: DataFrame, all_pieces: int) -> DataFrame:
+    """The buckets that exceed one piece's share of the rows, and how many pieces each needs."""
     sizes = buckets.groupBy("_bucket").count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * partitions * PIECES_PER_PARTITION).cast("int")
-    return sizes.select("_bucket", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+    histogram = sizes.agg(F.collect_list(F.struct("*")).alias("sizes"), F.sum("count").alias("all"))
+    pieces = F.ceil(F.col("count") / F.col("all") * all_pieces).cast("int").alias("_pieces")
+    return histogram.select(F.inline("sizes"), "all").select("_bucket", pieces).where("_pieces > 1")

@@ -39,7 +39,7 @@ def tile_products(batches: Iterable[pa.RecordBatch], tile_size: int) -> Iterator
         )
 
 
-def contract_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges (`high`, `low`) by one from each node to the lowest node they connect it to."""
     batches = list(batches)
     if not batches:

@@ -59,7 +59,7 @@ def most_similar_items(
         shared.where(F.col("index") != F.col("other_index"))
         .join(items, "index")
         .join(others, "other_index")
-        .select("item", F.col("other_item").alias("other"), "shared", similarity.alias("similarity"))
+        .withColumns({"other": F.col("other_item"), "similarity": similarity})
     )
     ranked = top_k(scored, "item", [F.desc("similarity"), F.asc("other")], k, "rank")
     return ranked.select("item", "rank", "other", "shared", "similarity")

@@ -6,9 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from terrace.functions.casts import convert, find_field
+from terrace.functions.casts import convert, find_field, parse_type
 from terrace.functions.text import column, null_if_empty
 from terrace.operators.columns import require_columns
 
@@ -25,7 +24,7 @@ def split_unusable(
 
     def fault_in(name: str) -> Column:
         value, current = column(name), find_field(raw.schema, name).dataType
-        wanted = T.DataType.fromDDL(types[name]) if name in types else current
+        wanted = parse_type(types[name]) if name in types else current
         missing = null_if_empty(value.cast("string")).isNull()
         reason = F.when(missing, "missing").otherwise("unreadable")
         fault = F.struct(F.lit(name).alias("bad_column"), reason.alias("reason"))

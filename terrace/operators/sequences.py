@@ -58,7 +58,9 @@ def value_changes(
     )
 
 
-def slot_spans(rows: DataFrame, entity: str, time: str, gap: timedelta, *extra: Column) -> DataFrame:
+def slot_spans(
+    rows: DataFrame, entity: str, time: str, gap: timedelta, *extra: Column
+) -> DataFrame:
     """Reduce events to spans (entity, `start`, `end`, `events`, extra aggregates) without a pause.
 
     Each span lies in one slot as long as `gap`, so its events are sure to share a session.

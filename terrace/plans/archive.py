@@ -35,7 +35,8 @@ def archive_consumed_files(load: SilverLoad, path: str, feed_index: int = 0) ->
     ledger = FileLedger(load.spark, f"{archive.path}/_ledgers/archived")
     consumed = load.ledger.consumed_files().where(F.col("feed") == feed_index)
     landed = list_landed(load.spark, feed.path, everything=True)
-    for delivery in ledger.deliveries([landed.join(consumed, FILE_IDENTITY, "left_semi")]):
+    ready = landed.join(consumed, FILE_IDENTITY, "left_semi")
+    for delivery in ledger.deliveries([lambda _: ready]):
         rows = feed.read_files(load.spark, delivery.files[0]).rows
         day = F.col(LANDED_ON if LANDED_ON in feed.path_columns else SOURCE_TIME).try_cast("date")
         dated = rows.withColumn(LANDED_ON, day).drop(SOURCE_TIME)

@@ -18,7 +18,12 @@ from terrace.operators.dedupe import keep_latest
 from terrace.operators.joins import Key
 from terrace.plans.backfill import FIRST_STAMP, THREE_RUNS, TWO_RUNS, Run
 from terrace.plans.gold import run_gold
-from terrace.plans.incremental import distinct_views_table, record_views, restate_days, update_counts
+from terrace.plans.incremental import (
+    distinct_views_table,
+    record_views,
+    restate_days,
+    update_counts,
+)
 from terrace.plans.members import TRACKED, update_change_feed, update_member_history
 from terrace.plans.progress import read_progress, update_progress
 from terrace.plans.silver import SilverLoad, run_silver
@@ -94,7 +99,9 @@ def counts_around_parallel_loads(
     """
     load = SilverLoad(spark, shipped_silver_spec("views", lake or new_workspace(spark)))
     raw = read_export(spark, data_dir, "raw_views")
-    backlog, *others = (partial(load.store, _as_delivered(run.rows_of(raw)), run.at) for run in runs)
+    backlog, *others = (
+        partial(load.store, _as_delivered(run.rows_of(raw)), run.at) for run in runs
+    )
 
     def open_report() -> DataFrame:
         version = load.table.version()
@@ -157,7 +164,8 @@ def restated_daily_activity(
     lake = lake or new_workspace(spark)
     views = distinct_views_table(spark, f"{lake}/silver/distinct_views")
     by_month = Partitioning("view_month", "view_date", "month")
-    gold, rows = Table(spark, f"{lake}/gold/daily_activity", by_month), read_view_rows(spark, data_dir)
+    gold = Table(spark, f"{lake}/gold/daily_activity", by_month)
+    rows = read_view_rows(spark, data_dir)
     for run in runs:
         record_views(views, run.rows_of(rows))
         restate_days(views, gold, run.at)

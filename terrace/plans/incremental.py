@@ -52,7 +52,8 @@ def update_counts(
     group = [dimension, PART_OF_DAY]
 
     def added_up(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*group).agg(F.sum(count).alias(count), F.max(LOAD_STAMP).alias(LOAD_STAMP))
+        newest_stamp = F.max(LOAD_STAMP).alias(LOAD_STAMP)
+        sums = rows.groupBy(*group).agg(F.sum(count).alias(count), newest_stamp)
         return sums.where(F.col(count) != 0)
 
     signed = stamp_load_time(with_part_of_day(changes.signed(count)), at)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terrace.operators.columns import with_values
 from terrace.operators.dedupe import keep_latest
 from terrace.session import cached
-from terrace.tables.history import UPSTREAM, changes_between
+from terrace.tables.history import changes_between, unseen_versions
 from terrace.tables.table import Table
 from terrace.tables.writes import append, replace_groups, upsert_combining
 
@@ -70,7 +70,9 @@ def row_changes(
         for side, state in (("old", before), ("new", after))
     )
     kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    values = [F.col(side)[name].alias(f"{side}_{name}") for name in tracked for side in ("old", "new")]
+    values = [
+        F.col(side)[name].alias(f"{side}_{name}") for name in tracked for side in ("old", "new")
+    ]
     changed = old.join(new, list(key), "full").where(~F.col("old").eqNullSafe(F.col("new")))
     return changed.select(*key, kind.alias("change_type"), *values)
 
@@ -82,7 +84,7 @@ def update_change_feed(
 
     Changes are read off the stored versions, so each is appended once however often this runs.
     """
-    for version in range(feed.snapshot().position(UPSTREAM) + 1, table.version() + 1):
+    for version in unseen_versions(table, feed):
         changes = changes_between(table, version - 1, version)
         rows = row_changes(changes.before, changes.after, key, tracked)
         append(feed, rows.select(F.lit(version).alias("run_number"), "*"), changes.batch)

@@ -10,23 +10,27 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import nullcontext
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.functions.times import utc_second
+from terrace.operators.columns import no_rows, require_columns
 from terrace.operators.merge import stack
 from terrace.operators.quarantine import split_unusable
 from terrace.operators.steps import apply_steps, declared_types
 from terrace.plans.run_log import idle_run, log_run, measure_run
-from terrace.plans.specs import SilverSpec
+from terrace.plans.specs import SilverSpec, SpecError
 from terrace.session import cached
+from terrace.sources.csv_files import text_schema
 from terrace.sources.extract import PROVENANCE
 from terrace.sources.landing import Delivery, FileLedger, list_landed
 from terrace.tables import writes
+from terrace.tables.filesystem import Folder
 from terrace.tables.history import version_that_took
 from terrace.tables.snapshot import Batch
 
@@ -44,7 +48,7 @@ class SilverLoad:
         self.quarantine = spec.target.side_table(spark, "quarantine")
         self.run_log = spec.target.side_table(spark, "runs")
         # Specs that fill one table from different folders each have a ledger of their own.
-        folders = "\n".join(feed.path.rstrip("/") for feed in spec.feeds)
+        folders = "\n".join(Folder(spark, feed.path).uri() for feed in spec.feeds)
         ledger_name = hashlib.sha256(folders.encode()).hexdigest()[:16]
         self.ledger = FileLedger(spark, f"{self.table.path}/_ledgers/{ledger_name}")
 
@@ -62,8 +66,7 @@ class SilverLoad:
             return []
 
         taken = []
-        listings = [list_landed(self.spark, feed.path, everything=full) for feed in feeds]
-        for delivery in self.ledger.deliveries(listings, full):
+        for delivery in self.deliveries(full):
             self._load(delivery, at)
             self.ledger.mark_consumed(delivery)
             taken.append(delivery)
@@ -73,6 +76,17 @@ class SilverLoad:
                 log_run(self.run_log, idle_run(self.table), at)
         return taken
 
+    def deliveries(self, full: bool = False) -> Iterator[Delivery]:
+        """Claim the files that there are to load."""
+        listers = [partial(list_landed, self.spark, feed.path) for feed in self.spec.feeds]
+        return self.ledger.deliveries(listers, full)
+
+    def read(self) -> DataFrame:
+        """The stored rows. Before the first file, a spec that declares its columns has none."""
+        if self.table.exists() or not self.spec.declares_columns:
+            return self.table.read()
+        return dry_run(self.spark, self.spec)
+
     def store(
         self,
         raw: DataFrame,
@@ -126,6 +140,22 @@ def run_silver(
     return load
 
 
+def dry_run(spark: SparkSession, spec: SilverSpec) -> DataFrame:
+    """Take no rows through a spec that declares its columns; raise SpecError if they don't fit."""
+    try:
+        parts = []
+        for feed in spec.feeds:
+            declared = no_rows(spark, text_schema([*feed.columns, *feed.path_columns]))
+            parts.append(apply_steps(declared, feed.steps))
+        raw = _stack_all(parts)
+        require_columns(raw, spec.quarantine_nulls)
+        rows = apply_steps(raw, spec.steps)
+        require_columns(rows, spec.target.key.columns if spec.target.key else ())
+    except (ValueError, PySparkException) as error:
+        raise SpecError(f"{spec.target.name}: {error}") from error
+    return rows
+
+
 def _stack_all(parts: Iterable[DataFrame | None]) -> DataFrame | None:
     present = [part for part in parts if part is not None]
     return reduce(stack, present) if present else None

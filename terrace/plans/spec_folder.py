@@ -6,22 +6,20 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 from pathlib import Path
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.times import utc_second
-from terrace.operators.columns import add_constants, no_rows, require_columns
+from terrace.operators.columns import add_constants, no_rows
 from terrace.operators.merge import stack
-from terrace.operators.steps import StepFunction, apply_steps
-from terrace.plans.silver import SilverLoad, run_silver
+from terrace.operators.steps import StepFunction
+from terrace.plans.silver import SilverLoad, dry_run, run_silver
 from terrace.plans.specs import SilverSpec, SpecError, read_silver_spec
 from terrace.session import run_side_by_side
-from terrace.sources.csv_files import text_schema
 
 log = logging.getLogger(__name__)
 
@@ -57,23 +55,23 @@ def load_spec_folder(
     for path in sorted(Path(folder).iterdir()):
         if path.suffix in (".yaml", ".yml"):
             try:
-                spec = read_silver_spec(path, variables, custom_steps)
-                check_columns(spark, spec)
-                specs[path.stem] = spec
+                specs[path.stem] = read_silver_spec(path, variables, custom_steps)
             except SpecError as error:
-                log.error("rejected %s", error)
-                outcomes.append(Outcome(path.stem, "rejected", error=error))
+                outcomes.append(_mishap(path.stem, error))
+
+    def check_and_run(spec: SilverSpec) -> SilverLoad:
+        if spec.declares_columns:
+            dry_run(spark, spec)
+        return run_silver(spark, spec, at)
 
     derived = [name for name, spec in specs.items() if spec.feeds[0].is_table]
     waves = [[name for name in specs if name not in derived], *([name] for name in derived)]
     for wave in waves:
-        loads = {name: partial(run_silver, spark, specs[name], at) for name in wave}
-        for name, future in run_side_by_side(spark, loads).items():
-            if error := future.exception():
-                log.error("%s failed", name, exc_info=error)
-                outcomes.append(Outcome(name, "failed", error=error))
-            else:
-                outcomes.append(Outcome(name, "loaded", future.result()))
+        loads = {name: partial(check_and_run, specs[name]) for name in wave}
+        for name, load in run_side_by_side(spark, loads).items():
+            error = load.exception()
+            outcome = _mishap(name, error) if error else Outcome(name, "loaded", load.result())
+            outcomes.append(outcome)
     return sorted(outcomes, key=lambda outcome: outcome.name)
 
 
@@ -97,18 +95,7 @@ def summarise_outcomes(spark: SparkSession, outcomes: Sequence[Outcome]) -> Data
     return summary
 
 
-def check_columns(spark: SparkSession, spec: SilverSpec) -> None:
-    """Raise SpecError if the steps or the key don't fit the declared columns. Reads no data."""
-    if not all(feed.columns for feed in spec.feeds):
-        return
-    try:
-        parts = []
-        for feed in spec.feeds:
-            declared = no_rows(spark, text_schema([*feed.columns, *feed.path_columns]))
-            parts.append(apply_steps(declared, feed.steps))
-        rows = reduce(stack, parts)
-        require_columns(rows, spec.quarantine_nulls)
-        key = spec.target.key
-        require_columns(apply_steps(rows, spec.steps), key.columns if key else ())
-    except (ValueError, PySparkException) as error:
-        raise SpecError(f"{spec.target.name}: {error}") from error
+def _mishap(name: str, error: BaseException) -> Outcome:
+    status = "rejected" if isinstance(error, SpecError) else "failed"
+    log.error("%s %s: %s", name, status, error)
+    return Outcome(name, status, error=error)

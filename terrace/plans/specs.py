@@ -50,6 +50,10 @@ class SilverSpec:
         if len({feed.is_table for feed in self.feeds}) != 1:
             raise ValueError("a table needs sources that are all landing folders or all tables")
 
+    @property
+    def declares_columns(self) -> bool:
+        return all(feed.columns for feed in self.feeds)
+
     @property
     def leaves_unique_keys(self) -> bool:
         return self.target.key is not None and leave_unique(self.steps, self.target.key.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.csv_lines import field_count, header_names, is_hidden, split_lines
-from terrace.operators.joins import Key, lookup
+from terrace.operators.joins import Key, broadcast_if_few, lookup
 from terrace.session import cut_lineage
 from terrace.sources.exports import VIEW_COLUMNS
 
@@ -46,28 +46,32 @@ def audit_headers(files: DataFrame, expected: Sequence[str] = VIEW_COLUMNS) -> D
 def resent_files(rows: DataFrame, columns: Sequence[str] = VIEW_COLUMNS) -> DataFrame:
     """The files whose rows, in any order, are exactly those of a file that landed earlier.
 
-    A file's fingerprint is its row count and the sum of 180 bits of each row's SHA-256. Sums don't
-    depend on order but do on repeats, and tasks add up their own rows, so one row per file and
-    task is shuffled. Empty text equals null.
+    A file's fingerprint is a sum of hashes of its rows, which ignores their order but not repeats.
+    Tasks add up their own rows, so no row is shuffled. A cheap hash first rules out nearly all
+    files; SHA-256 then decides among the rest. Empty text equals null.
     """
-    row_text = F.to_json(F.array(*(F.coalesce(name, F.lit("")) for name in columns)))
-    sums = [
-        F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(19,0)"))
-        for start in (1, 16, 31)
-    ]
+    values = [F.coalesce(name, F.lit("")) for name in columns]
+    suspects = cut_lineage(_with_equals(rows, [F.xxhash64(*values)]).select("file_id"))
+    digest = F.sha2(F.to_json(F.array(*values)), 256)
+    digested = rows.join(broadcast_if_few(suspects), "file_id").withColumn("digest", digest)
+    words = [F.conv(F.substring("digest", start, 16), 16, -10) for start in range(1, 64, 16)]
+    files = _with_equals(digested, words)
+    copies = files.where(F.col("file_id") != F.col("original_file_id"))
+    return copies.select("file_id", "original_file_id", "row_count")
+
+
+def _with_equals(rows: DataFrame, row_hashes: Sequence[Column]) -> DataFrame:
+    """The files that share their fingerprint, each with the earliest file that has it."""
+    sums = (F.sum(row_hash.cast("decimal(28,0)")) for row_hash in row_hashes)
     files = cut_lineage(
-        rows.withColumn("digest", F.sha2(row_text, 256))
-        .groupBy("file_id")
-        .agg(
+        rows.groupBy("file_id").agg(
             F.concat_ws(" ", F.count("*"), *sums).alias("fingerprint"),
             F.count("*").alias("row_count"),
             F.min("landed_at").alias("landed_at"),
         )
     )
-    earliest = F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_file_id")
-    originals = files.groupBy("fingerprint").agg(earliest)
-    return (
-        lookup(files, originals, Key.of("fingerprint"))
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "original_file_id", "row_count")
+    groups = files.groupBy("fingerprint").agg(
+        F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_file_id"),
+        F.count("*").alias("files"),
     )
+    return lookup(files, groups, Key.of("fingerprint")).where(F.col("files") > 1)

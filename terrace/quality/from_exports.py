@@ -52,7 +52,7 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audited_course_counts(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    """Publish the daily course counts of the days whose course ids pass, and report on every day."""
+    """Publish the course counts of the days whose course ids pass, and report on every day."""
     path = f"{lake or new_workspace(spark)}/gold/daily_course_counts"
     published = Table(spark, path, Partitioning("view_month", "view_date", "month"))
     counts = publishing.AuditedTable(published, "view_date", publishing.audit_course_ids)

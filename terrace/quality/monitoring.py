@@ -85,7 +85,7 @@ def reconcile_layers(
     """
     copies = with_part_of_day(typed_rows.groupBy(*VIEW_COLUMNS).count())
     layers = [
-        copies.select(PART_OF_DAY, F.col("count").alias("raw_rows"), F.lit(1).alias("distinct_views")),
+        copies.selectExpr(PART_OF_DAY, "count AS raw_rows", "1 AS distinct_views"),
         with_part_of_day(silver).select(PART_OF_DAY, F.lit(1).alias("silver_rows")),
         platforms.select(PART_OF_DAY, F.col("users_count").alias("platform_total")),
         courses.select(PART_OF_DAY, F.col("views_count").alias("course_total")),

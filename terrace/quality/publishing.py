@@ -17,7 +17,9 @@ from terrace.tables.writes import replace_groups
 class AuditedTable:
     """A `published` table, the `staging` table that feeds it and the stored `audits` of that."""
 
-    def __init__(self, published: Table, unit: str, audit: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, published: Table, unit: str, audit: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """`audit` turns staged rows into one row per value of `unit` with a boolean `passed`."""
         self.published = published
         self.staging = Table(published.spark, f"{published.path}_staging", published.partitioning)

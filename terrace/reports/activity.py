@@ -47,15 +47,26 @@ def activity_cube(views: DataFrame) -> DataFrame:
     """Views and exact distinct users for every subset of platform, course and part of the day.
 
     `rolled_up` adds 4, 2 and 1 for each of those that is left out, which tells a subtotal from a
-    group whose value really is null. Views are reduced per user before the cube multiplies them.
+    group whose value really is null.
+
+    `cube` with a distinct count would shuffle every user eight times over. Here each user's cells,
+    at most one per row of the result, are brought together once and rolled up where they are.
     """
-    dimensions = ("platform", "course_id", PART_OF_DAY)
-    cube = _per_user(views, "platform", "course_id").cube(*dimensions)
-    return cube.agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("views").alias("views_count"),
-        F.count_distinct("user_id").alias("distinct_users"),
-    ).select("rolled_up", *dimensions, "views_count", "distinct_users")
+    bits = {"platform": 4, "course_id": 2, PART_OF_DAY: 1}
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
+    return (
+        _per_user(views, "platform", "course_id")
+        .repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *bits, "user_id")
+        .agg(F.sum("views").alias("views"))
+        .groupBy("rolled_up", *bits)
+        .agg(F.sum("views").alias("views_count"), F.count("user_id").alias("distinct_users"))
+    )
 
 
 def daily_activity(views: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def daily_audience_sketches(views: DataFrame) -> DataFrame:
 
 
 def audience_estimates(sketches: DataFrame) -> DataFrame:
-    """Each course's distinct viewers per week (grain `week`) and ever (`all`), from day sketches."""
+    """Each course's viewers per week (grain `week`) and ever (`all`), from its daily sketches."""
     weekly = sketches.withColumn("week_start", week_start("view_date"))
     periods = weekly.groupingSets(
         [["course_id", "week_start"], ["course_id"]], "course_id", "week_start"

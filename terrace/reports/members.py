@@ -64,9 +64,11 @@ def views_by_plan(views: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("user_id", F.to_date("timestamp").alias("day"), PART_OF_DAY)
         .agg(F.count("*").alias("views"))
     )
-    records = members.select("user_id", F.col("updated_date").alias("day"), "record_id", "plan_name")
-    dated = as_of(daily, keep_latest(records, ["user_id", "day"], "record_id"), "user_id", "day", "held")
-    return dated.groupBy(F.isnotnull("held").alias("has_record"), "held.plan_name", PART_OF_DAY).agg(
+    records = members.selectExpr("user_id", "updated_date AS day", "record_id", "plan_name")
+    newest = keep_latest(records, ["user_id", "day"], "record_id")
+    dated = as_of(daily, newest, "user_id", "day", "held")
+    groups = dated.groupBy(F.isnotnull("held").alias("has_record"), "held.plan_name", PART_OF_DAY)
+    return groups.agg(
         F.sum("views").alias("views_count"), F.count_distinct("user_id").alias("distinct_users")
     )
 
@@ -139,6 +141,6 @@ def weekly_retention(views: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _is_region(name: Column) -> Column:
-    """Whether text is an IANA name with a slash. The JVM also knows `SystemV/`, which IANA dropped."""
+    """Whether text is an IANA name with a slash. The JVM's `SystemV/` zones are not IANA's."""
     any_moment = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), name)
     return name.contains("/") & ~name.startswith("SystemV/") & any_moment.isNotNull()

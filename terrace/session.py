@@ -9,7 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -27,8 +27,10 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a skewed join even where that costs one more shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Typing text is CPU-bound, so a small delivery should still spread over the cores.
+        # Typing text and writing a file per day cost far more than their bytes suggest, so even a
+        # small delivery should spread over the cores.
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # List paths in one wave of tasks instead of one task per path.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
@@ -57,26 +59,30 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="terrace-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_workspace(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for a job that was given no lake to write to."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/terrace-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, where they outlive executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now and keep them in the shared folder, where they outlive executors.
+
+    They are written as Parquet, so later joins are planned with their true size. `checkpoint`
+    would carry the estimate along, which in a loop of joins grows without bound.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Persist the rows for the length of a block. Rows that are already cached stay so."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:

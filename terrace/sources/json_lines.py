@@ -24,6 +24,8 @@ STRING = r'"(?:[^"\\]++|\\.)*+"'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # From the end of the last match, skips whole strings and punctuation up to the next number value.
 NEXT_NUMBER = rf'\G((?:[^"\d-]++|{STRING})*+)({NUMBER})(?=\s*[,}}\]])'
+# Plain integers keep their spelling, so most lines need no quoting.
+MAY_BE_RESPELLED = r":\s*+(?:-0|-?\d++[.eE])"
 
 
 def read_json_lines(spark: SparkSession, files: list[str], fields: Mapping[str, str]) -> Extract:
@@ -36,28 +38,37 @@ def parse_json_lines(lines: DataFrame, fields: Mapping[str, str]) -> Extract:
     A string gives its text and a number its text as written; a missing key, null or an empty
     string gives null. A line that is not exactly one well-formed object is rejected, unless blank.
     """
-    line, record = F.col("value"), F.col("_record")
+    line = F.col("value")
     paths = {name: path.split(".") for name, path in fields.items()}
-    keys = sorted({path[0] for path in paths.values()})
-
-    # The line is parsed as the first item of a list. Only if it is one complete value does the
-    # parser go on to find the end mark as the second and last item.
-    numbers_quoted = F.regexp_replace(line, NEXT_NUMBER, '$1"$2"')
-    as_list = F.concat(F.lit("["), numbers_quoted, F.lit(f',{{"{END_MARK}":"."}}]'))
-    items = F.from_json(as_list, T.ArrayType(text_schema([*keys, END_MARK])), STRICT)
-    # Exploding a one-item array keeps the filters below from parsing each line again.
-    parsed = lines.withColumn("_items", F.explode_outer(F.array(items)))
-    complete = (F.size("_items") == 2) & F.get("_items", 1)[END_MARK].isNotNull()
-    parsed = parsed.withColumn("_record", F.when(complete, F.get("_items", 0)))
-
-    values = [null_if_empty(_value_at(record, path)).alias(name) for name, path in paths.items()]
-    broken = parsed.where(record.isNull() & line.rlike(r"\S"))
+    quoted = F.regexp_replace(line, NEXT_NUMBER, '$1"$2"')
+    exact = F.when(line.rlike(MAY_BE_RESPELLED), quoted).otherwise(line)
+    objects = _objects(exact, sorted({path[0] for path in paths.values()}))
+    values = [
+        null_if_empty(_value_at(F.col("_object"), path)).alias(name) for name, path in paths.items()
+    ]
+    broken = lines.where(F.size(_objects(line, [])) == 0).where(line.rlike(r"\S"))
     return Extract(
-        parsed.where(record.isNotNull()).select(*values, *PROVENANCE),
+        lines.withColumn("_object", F.explode(objects)).select(*values, *PROVENANCE),
         rejects(broken, F.lit("not one JSON object"), line),
     )
 
 
+def _objects(line: Column, keys: list[str]) -> Column:
+    """An array with the line's object, or an empty one if the line is anything else.
+
+    The line is parsed as the first item of a list. Only if it is one complete value does the parser
+    go on to find the end mark as the second and last item.
+    """
+    as_list = F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":"."}}]'))
+    parsed = F.from_json(as_list, T.ArrayType(text_schema([*keys, END_MARK])), STRICT)
+
+    def is_complete(items: Column) -> Column:
+        ends = F.get(items, 1)[END_MARK].isNotNull()
+        return (F.size(items) == 2) & F.get(items, 0).isNotNull() & ends
+
+    return F.transform(F.filter(F.array(parsed), is_complete), lambda items: items[0])
+
+
 def _value_at(record: Column, path: list[str]) -> Column:
     value = record[path[0]]
     for key in path[1:]:

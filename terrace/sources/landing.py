@@ -10,19 +10,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.csv_lines import is_hidden
-from terrace.operators.columns import no_rows
+from terrace.operators.columns import add_constants, no_rows
 from terrace.tables.filesystem import Folder
-from terrace.tables.snapshot import Batch
-from terrace.tables.table import Table
-from terrace.tables.writes import append
+from terrace.tables.snapshot import Batch, Snapshot
+from terrace.tables.table import ConcurrentWriteError, Rewrite, Table
+from terrace.tables.writes import overwrite
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,9 @@ LISTING_SCHEMA = "path string, size bigint, modified_at timestamp"
 CLAIM_SCHEMA = f"{LISTING_SCHEMA}, feed int, run_number int, full boolean"
 CLAIMED, CONSUMED = "claimed", "consumed"
 
+# Lists one feed's files as `list_landed` does, given whether `everything` is wanted.
+Lister = Callable[[bool], DataFrame]
+
 
 def pending_folder(spark: SparkSession, folder: str) -> str:
     """Where new files arrive: the folder itself, or its `unprocessed` half if it is split in two.
@@ -86,31 +93,32 @@ class FileLedger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path)
 
-    def deliveries(self, listings: Sequence[DataFrame], full: bool = False) -> Iterator[Delivery]:
+    def deliveries(self, feeds: Sequence[Lister], full: bool = False) -> Iterator[Delivery]:
         """What there is to load: a stopped run's files if there are any, then the new ones.
 
-        `listings` has one `list_landed` result per feed. Call `mark_consumed` on each delivery
-        before taking the next.
+        Call `mark_consumed` on each delivery before taking the next.
         """
-        landed = listings[0].withColumn("feed", F.lit(0))
-        for feed, listing in enumerate(listings[1:], start=1):
-            landed = landed.unionByName(listing.withColumn("feed", F.lit(feed)))
+
+        def landed(everything: bool) -> DataFrame:
+            listings = (lister(everything) for lister in feeds)
+            numbered = (rows.withColumn("feed", F.lit(feed)) for feed, rows in enumerate(listings))
+            return reduce(DataFrame.union, numbered)
 
         state = self.table.snapshot()
         last = state.position(CLAIMED)
-        if last > state.position(CONSUMED) and not full:
-            still_there = self._claim_of(last).join(landed, FILE_IDENTITY, "left_semi")
-            if stopped := self._delivery(last, still_there, len(listings)):
-                yield stopped
-
-        if state.exists and not full:
-            landed = landed.join(self.table.read(state.version), FILE_IDENTITY, "left_anti")
-        if landed.isEmpty():
-            return
-        claim = landed.withColumns({"run_number": F.lit(last + 1), "full": F.lit(full)})
-        append(self.table, claim.hint("rebalance"), Batch(CLAIMED, last + 1))
-        # Read the claim back: if another process made it first, its files are the run's files.
-        yield self._delivery(last + 1, self._claim_of(last + 1), len(listings))
+        if last > state.position(CONSUMED):
+            stopped = self._renew_claim(state, landed(everything=True))
+            if stopped.num_rows and not full:
+                yield self._delivery(last, stopped, len(feeds))
+
+        pending = landed(everything=full)
+        if not full:
+            pending = pending.join(self._claims(self.table.snapshot()), FILE_IDENTITY, "left_anti")
+        # Only one run's file names are collected, which Spark needs anyway to plan their scan.
+        claim = add_constants(pending, {"run_number": last + 1, "full": full}).toArrow()
+        if claim.num_rows:
+            self._record_claim(last + 1, claim)
+            yield self._delivery(last + 1, claim, len(feeds))
 
     def mark_consumed(self, delivery: Delivery) -> None:
         batch = Batch(CONSUMED, delivery.number)
@@ -119,19 +127,32 @@ class FileLedger:
     def consumed_files(self) -> DataFrame:
         """Each consumed file, with the `run_number` that took it."""
         state = self.table.snapshot()
+        return self._claims(state).where(F.col("run_number") <= state.position(CONSUMED))
+
+    def _claims(self, state: Snapshot) -> DataFrame:
         if not state.exists:
             return no_rows(self.table.spark, T.StructType.fromDDL(CLAIM_SCHEMA))
-        claims = self.table.read(state.version)
-        return claims.where(F.col("run_number") <= state.position(CONSUMED))
-
-    def _claim_of(self, number: int) -> DataFrame:
-        return self.table.read().where(F.col("run_number") == number)
-
-    def _delivery(self, number: int, claim: DataFrame, feeds: int) -> Delivery | None:
-        # Only one run's file names are collected, which Spark needs anyway to plan their scan.
-        rows = claim.select("feed", "path", "full").collect()
-        if not rows:
-            return None
-        files = tuple(sorted(row.path for row in rows if row.feed == feed) for feed in range(feeds))
-        origin = self.table.path.rpartition("/")[2]
-        return Delivery(number, files, rows[0].full, Batch(origin, number))
+        return self.table.read(state.version)
+
+    def _record_claim(self, number: int, claim: pa.Table) -> None:
+        rows = self.table.spark.createDataFrame(claim).coalesce(1)
+        ours = Rewrite(f"claim {uuid.uuid4().hex}", rows, None)
+        if self.table.write(lambda _: ours, Batch(CLAIMED, number)).operation != ours.operation:
+            raise ConcurrentWriteError(f"another process began run {number} of {self.table.path}")
+
+    def _renew_claim(self, state: Snapshot, landed: DataFrame) -> pa.Table:
+        """A stopped run's files. Any that were taken away or changed since are released."""
+        claims, unfinished = self._claims(state), F.col("run_number") > state.position(CONSUMED)
+        still_there = claims.where(unfinished).join(landed, FILE_IDENTITY, "left_semi")
+        files = still_there.toArrow()
+        if files.num_rows < claims.where(unfinished).count():
+            overwrite(self.table, claims.where(~unfinished).unionByName(still_there))
+        return files
+
+    def _delivery(self, number: int, claim: pa.Table, feeds: int) -> Delivery:
+        files = tuple(
+            sorted(claim.filter(pc.field("feed") == feed)["path"].to_pylist())
+            for feed in range(feeds)
+        )
+        batch = Batch(f"ledger {self.table.snapshot().table_id}", number)
+        return Delivery(number, files, claim["full"][0].as_py(), batch)

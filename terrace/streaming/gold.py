@@ -53,7 +53,7 @@ def start_counts_stream(
 def start_hourly_stream(
     raw_views: DataFrame, views: Table, hourly: Table, courses: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep views and distinct users per hour and category current; late views correct their hour."""
+    """Keep views and users per hour and category current; late views correct their hour."""
     followers = {"hourly": partial(restate_hours, views, hourly, courses)}
     return start_views_stream(raw_views, views, followers, every)
 

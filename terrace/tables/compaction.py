@@ -33,7 +33,9 @@ def compact(
         expected = rows.count()
         layout = base.partitioning if keep_partitions else None
         order = [*([layout.value()] if layout else []), *map(column, cluster_by)]
-        files = max(1, math.ceil(expected / rows_per_file))
+        # Idle cores are put to use as long as files keep a quarter of their intended size.
+        busy = min(table.spark.sparkContext.defaultParallelism, 4 * expected // rows_per_file)
+        files = max(1, busy, math.ceil(expected / rows_per_file))
         arranged = (
             rows.withColumn("_origin", F.spark_partition_id())
             .repartitionByRange(files, *order, "_origin")

@@ -13,8 +13,6 @@ from terrace.operators.merge import stack
 from terrace.tables.snapshot import Batch, Snapshot
 from terrace.tables.table import Table, TableNotFoundError
 
-UPSTREAM = "upstream version"
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -45,7 +43,7 @@ def changes_between(table: Table, earlier: int, later: int) -> Changes:
     after = table.scan(new, sorted(set(new.folders) - set(old.folders)))
     before = table.scan(old, sorted(set(old.folders) - set(new.folders)))
     alike = select_columns(stack(after.limit(0), before), after.columns)
-    return Changes(alike, after, new, Batch(UPSTREAM, later, earlier))
+    return Changes(alike, after, new, Batch(_origin(new), later, earlier))
 
 
 def unseen_changes(upstream: Table, follower: Table) -> Changes | None:
@@ -54,8 +52,16 @@ def unseen_changes(upstream: Table, follower: Table) -> Changes | None:
     The follower's position is stored with its rows, so a stop between the two tables' writes
     neither loses changes nor applies them twice.
     """
-    seen, newest = follower.snapshot().position(UPSTREAM), upstream.version()
-    return changes_between(upstream, seen, newest) if seen < newest else None
+    versions = unseen_versions(upstream, follower)
+    return changes_between(upstream, versions[0] - 1, versions[-1]) if versions else None
+
+
+def unseen_versions(upstream: Table, follower: Table) -> range:
+    newest, following = upstream.snapshot(), follower.snapshot()
+    seen = following.position(_origin(newest))
+    if following.exists and not seen:
+        raise ValueError(f"{follower.path} was not built by following {upstream.path}")
+    return range(seen + 1, newest.version + 1)
 
 
 def version_that_took(table: Table, batch: Batch) -> int:
@@ -90,4 +96,8 @@ def expired_folders(table: Table, keep_versions: int) -> list[str]:
     kept: set[str] = set()
     for version in range(1, newest + 1):
         (kept if version > newest - keep_versions else old).update(table.snapshot(version).folders)
-    return [f"{table.path}/{folder}" for folder in sorted(old - kept)]
+    return [table.data_path(folder) for folder in sorted(old - kept)]
+
+
+def _origin(upstream: Snapshot) -> str:
+    return f"table {upstream.table_id}"

@@ -62,10 +62,11 @@ class Batch:
 class Snapshot:
     """One version of a table. Version 0 is the table that doesn't exist yet.
 
-    `unique_key` is a key that no two stored rows are known to share, and `progress` the last
-    batch number taken from each origin.
+    `table_id` tells the table from an earlier one at the same path. `unique_key` is a key known to
+    be shared by no two stored rows, and `progress` the last batch number taken from each origin.
     """
 
+    table_id: str = ""
     version: int = 0
     operation: str = ""
     written_at: str = ""
@@ -95,7 +96,7 @@ class Snapshot:
         return self.folders
 
     def to_json(self) -> str:
-        return json.dumps({**asdict(self), "schema": self.schema.jsonValue()}, indent=1)
+        return json.dumps({**asdict(self), "schema": self.schema.jsonValue()})
 
     @classmethod
     def from_json(cls, text: str) -> Snapshot:

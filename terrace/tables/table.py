@@ -12,7 +12,7 @@ touch keep their files.
 from __future__ import annotations
 
 import logging
-import uuid
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
@@ -107,8 +107,11 @@ class Table:
                 hidden.append(snapshot.partitioning.name)
         if not folders:
             return no_rows(self.spark, schema).drop(*hidden)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop(*hidden)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path())
+        return reader.parquet(*map(self.data_path, folders)).drop(*hidden)
+
+    def data_path(self, folder: str = "") -> str:
+        return f"{self.path}/data/{folder}"
 
     def write(self, plan: Callable[[Snapshot], Rewrite], batch: Batch | None = None) -> Snapshot:
         """Store what `plan` makes of the newest version as the next version."""
@@ -128,6 +131,7 @@ class Table:
                 raise ConcurrentWriteError(f"another job has moved {self.path} past {batch}")
             proposed = replace(
                 step(base),
+                table_id=base.table_id or secrets.token_hex(8),
                 version=base.version + 1,
                 written_at=utc_second().isoformat(),
                 progress={**base.progress, **({batch.origin: batch.number} if batch else {})},
@@ -167,11 +171,11 @@ class Table:
         elif layout:
             # Gives a small partition one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", layout.name)
-        folder = f"data/{WRITE_ID}={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition).parquet(f"{self.path}/{folder}")
+        folder = f"{WRITE_ID}={secrets.token_hex(8)}"
+        rows.write.partitionBy(*partition).parquet(self.data_path(folder))
         if layout is None:
             return [folder]
-        names = self.folder.names(folder)
+        names = self.folder.names(f"data/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith(f"{layout.name}=")]
 
 

@@ -11,6 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from terrace.session import build_session
 from terrace.sql import TYPED_EXPORTS
@@ -25,6 +27,7 @@ EXPORTS = (
     "courses",
     "chapters",
 )
+VIEW_HEADER = "timestamp,user_id,platform,course_id,chapter_id"
 VIEW_SCHEMA = "timestamp timestamp, user_id string, platform string, course_id int, chapter_id int"
 
 
@@ -53,6 +56,39 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def make_views(spark: SparkSession, *views: tuple) -> DataFrame:
+    """Views from tuples (time text, user, platform, course, chapter), which may stop short."""
+    usual = (None, "ann", "web", 1, 1)
+    rows = [(view[0] and utc(view[0]), *view[1:], *usual[len(view) :]) for view in views]
+    return frame(spark, rows, VIEW_SCHEMA)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Literal rows that stay in the JVM, so that using them starts no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def write_file(path: str | Path, *lines: str) -> str:
+    path = Path(path)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def land_views_file(lake: str, name: str, *lines: str) -> str:
+    return write_file(f"{lake}/bronze/views/unprocessed/{name}", VIEW_HEADER, *lines)
+
+
+class Stopped(Exception):
+    """Stands for a process that was killed."""
+
+
+def stop(*_):
+    raise Stopped
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees a folder's exports under their names."""
     connection = duckdb.connect()
@@ -68,26 +104,26 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     return duck(data_dir).sql(f"WITH {TYPED_EXPORTS} SELECT * FROM ({sql})").fetchall()
 
 
-def rows_of(frame: DataFrame) -> Counter:
+def rows_of(result: DataFrame) -> Counter:
     """The rows as a multiset of tuples, with times in UTC."""
-    return Counter(_tuples(frame.toArrow()))
+    return Counter(_tuples(result.toArrow()))
 
 
-def assert_rows(frame: DataFrame, expected) -> None:
-    assert rows_of(frame) == Counter(expected)
+def assert_rows(result: DataFrame, expected) -> None:
+    assert rows_of(result) == Counter(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same column names, types and rows, in any row order."""
-    ours, theirs = frame.toArrow(), pa.table(duck(data_dir).sql(sql))
+    ours, theirs = result.toArrow(), pa.table(duck(data_dir).sql(sql))
     assert _described(ours) == _described(theirs), f"{_described(ours)} != {_described(theirs)}"
     found, expected = Counter(_tuples(ours)), Counter(_tuples(theirs))
     surplus, missing = list((found - expected).items()), list((expected - found).items())
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
-def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

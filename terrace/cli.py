@@ -7,10 +7,12 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
 from terrace.plans.archive import archive_consumed_files
+from terrace.plans.followers import FOLLOWERS, follow
 from terrace.plans.gold import run_gold
 from terrace.plans.refresh import RefreshError, refresh
 from terrace.plans.silver import SilverLoad, run_silver
@@ -23,7 +25,7 @@ from terrace.streaming.silver import start_silver_stream
 from terrace.tables.compaction import compact
 from terrace.tables.history import expired_folders, roll_back
 from terrace.tables.table import Table
-from terrace.tables.writes import AmbiguousUpsertError
+from terrace.tables.writes import AmbiguousUpsertError, overwrite
 
 Arguments = argparse.Namespace
 
@@ -65,6 +67,20 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     refresh(spark, _silver_spec(arguments), gold, arguments.at, arguments.full, arguments.run_id)
 
 
+def _follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Update a gold table from what changed in the table that it follows."""
+    follow(spark, arguments.job, arguments.upstream, arguments.table)
+
+
+def _from_exports(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a job on a folder of exported feeds, and print or store its result."""
+    result = arguments.job(spark, arguments.data_dir)
+    if arguments.to:
+        overwrite(Table(spark, arguments.to), result)
+    else:
+        result.show(arguments.rows)
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a silver spec as a stream."""
     start_silver_stream(spark, _silver_spec(arguments), arguments.every).awaitTermination()
@@ -102,8 +118,8 @@ def _rollback(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite a table as few sorted files."""
-    compact(Table(spark, arguments.table), arguments.cluster_by)
+    """Rewrite a table's fragmented partitions, or with --full all of it, as few sorted files."""
+    compact(Table(spark, arguments.table), arguments.cluster_by, only_fragmented=not arguments.full)
 
 
 def _expired(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,6 +139,14 @@ def _variable(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _export_job(text: str) -> Callable:
+    package, _, name = text.partition(".")
+    try:
+        return getattr(import_module(f"terrace.{package}.from_exports"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no job {text!r}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     spec, stamp, full, table, rows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     spec.add_argument("spec", help="path of the YAML spec")
@@ -130,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "--var", type=_variable, action="append", default=[], help="NAME=VALUE for ${NAME} in specs"
     )
     stamp.add_argument("--at", type=datetime.fromisoformat, help="time to stamp (default: now)")
-    full.add_argument("--full", action="store_true", help="rebuild from everything, replacing")
+    full.add_argument("--full", action="store_true", help="rebuild the whole table")
     table.add_argument("table", help="path of the table")
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -149,12 +173,20 @@ def _parser() -> argparse.ArgumentParser:
     daily = add("refresh", _refresh, spec, stamp, full)
     daily.add_argument("gold_specs", nargs="+")
     daily.add_argument("--run-id", help="repeat an id to run only the tasks that failed under it")
+    following = add("follow", _follow)
+    following.add_argument("job", choices=FOLLOWERS)
+    following.add_argument("upstream", help="path of the table to follow")
+    following.add_argument("table", help="path of the table to update")
+    exported = add("from-exports", _from_exports, rows)
+    exported.add_argument("job", type=_export_job, help="such as reports.activity_cube")
+    exported.add_argument("data_dir")
+    exported.add_argument("--to", help="path of a table to store the result in")
     add("stream", _stream, spec).add_argument("--every", help="such as '1 minute' (default: drain)")
     add("archive", _archive, spec).add_argument("archive", help="path of the archive table")
     add("audit", _audit, spec, rows)
     add("show", _show, table, rows).add_argument("--version", type=int)
     add("history", _history, table)
     add("rollback", _rollback, table).add_argument("version", type=int)
-    add("compact", _compact, table).add_argument("cluster_by", nargs="+")
+    add("compact", _compact, table, full).add_argument("cluster_by", nargs="+")
     add("expired", _expired, table).add_argument("--keep", type=int, default=7, help="versions")
     return parser

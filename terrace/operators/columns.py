@@ -75,6 +75,11 @@ def select_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*map(column, columns))
 
 
+def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    require_columns(rows, names)
+    return rows.withColumnsRenamed(dict(names))
+
+
 def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.drop(*columns)
 

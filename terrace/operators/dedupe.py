@@ -15,12 +15,25 @@ from terrace.functions.text import column
 
 
 def drop_duplicates(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep any one whole row per value of `columns`; without them, one of each distinct row."""
+    """Keep one whole row per value of `columns`; without them, one of each distinct row.
+
+    The row with the lowest hash survives. Spark's own choice depends on the order in which rows
+    arrive, so a task that runs again after losing its executor could keep another.
+    """
     if columns is None:
         return rows.dropDuplicates()
     if not columns:
         raise ValueError("an empty column list would reduce the table to a single row")
-    return rows.dropDuplicates(list(columns))
+    others = rows.drop(*columns).dtypes
+    if not others:
+        return rows.dropDuplicates(list(columns))
+    # Maps can't be hashed, but their text can.
+    hashable = [
+        column(name).cast("string") if "map<" in kind else column(name) for name, kind in others
+    ]
+    survivor = [F.min_by(column(name), "_hash").alias(name) for name, _ in others]
+    groups = rows.withColumn("_hash", F.xxhash64(*hashable)).groupBy(*map(column, columns))
+    return groups.agg(*survivor).select(*map(column, rows.columns))
 
 
 def keep_latest(rows: DataFrame, columns: Sequence[str], order_by: str) -> DataFrame:

@@ -29,11 +29,16 @@ BUILT_IN_STEPS: Mapping[str, StepFunction] = {
     "empty_to_null": columns.empty_to_null,
     "fold_labels": columns.fold_labels,
     "select_columns": columns.select_columns,
+    "rename_columns": columns.rename_columns,
     "drop_columns": columns.drop_columns,
 }
 
 # Steps whose options are keyed by column name, and the parameter that receives that map.
-_COLUMN_MAP_PARAMETER = {columns.cast_columns: "types", columns.add_constants: "values"}
+_COLUMN_MAP_PARAMETER = {
+    columns.cast_columns: "types",
+    columns.add_constants: "values",
+    columns.rename_columns: "names",
+}
 
 
 @dataclass(frozen=True)

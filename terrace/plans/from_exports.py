@@ -19,6 +19,7 @@ from terrace.operators.joins import Key
 from terrace.plans.backfill import FIRST_STAMP, THREE_RUNS, TWO_RUNS, Run
 from terrace.plans.gold import run_gold
 from terrace.plans.incremental import (
+    BY_VIEW_MONTH,
     distinct_views_table,
     record_views,
     restate_days,
@@ -38,7 +39,6 @@ from terrace.sources.exports import (
     read_views,
 )
 from terrace.tables.history import roll_back
-from terrace.tables.snapshot import Partitioning
 from terrace.tables.table import Table
 from terrace.tables.writes import overwrite, upsert
 
@@ -163,8 +163,7 @@ def restated_daily_activity(
     """Daily views and distinct users, each day stamped by the last run that brought it a view."""
     lake = lake or new_workspace(spark)
     views = distinct_views_table(spark, f"{lake}/silver/distinct_views")
-    by_month = Partitioning("view_month", "view_date", "month")
-    gold = Table(spark, f"{lake}/gold/daily_activity", by_month)
+    gold = Table(spark, f"{lake}/gold/daily_activity", BY_VIEW_MONTH)
     rows = read_view_rows(spark, data_dir)
     for run in runs:
         record_views(views, run.rows_of(rows))

@@ -27,6 +27,7 @@ from terrace.tables.writes import insert_new, replace_groups, upsert_combining
 
 VIEW_IDENTITY = Key(VIEW_COLUMNS, null_safe=True)
 BY_VIEW_DATE = Partitioning("view_date", "timestamp")
+BY_VIEW_MONTH = Partitioning("view_month", "view_date", "month")
 
 
 def distinct_views_table(spark: SparkSession, path: str) -> Table:

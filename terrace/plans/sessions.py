@@ -18,15 +18,17 @@ from terrace.session import cached
 from terrace.tables.history import unseen_changes
 from terrace.tables.snapshot import Partitioning, Snapshot
 from terrace.tables.table import Rewrite, Table
+from terrace.tables.writes import overwrite
 
 FILED_UNDER = "filed_under"
+BY_SESSION_DATE = Partitioning("session_date", FILED_UNDER)
 SPAN_NAMES = {"session_start": "start", "session_end": "end", "views_count": "events"}
 # A short session within the gap of a view starts on one of these days, counted from the view's.
 NEARBY_DAYS = (-2, -1, 0, 1)
 
 
 def sessions_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, Partitioning("session_date", FILED_UNDER))
+    return Table(spark, path, BY_SESSION_DATE)
 
 
 def read_sessions(sessions: Table) -> DataFrame:
@@ -35,10 +37,18 @@ def read_sessions(sessions: Table) -> DataFrame:
 
 
 def update_sessions(views: Table, sessions: Table) -> None:
-    """Work the views that a table of distinct views has gained into the stored sessions."""
+    """Work the views that a table of distinct views has gained into the stored sessions.
+
+    A view can't be taken out of a session again, so if the table has lost any, as by a rollback,
+    all sessions are rebuilt.
+    """
     changes = unseen_changes(views, sessions)
     if changes is None:
         return
+    if not changes.lost_rows(VIEW_IDENTITY).isEmpty():
+        rebuilt = _join_spans(_spans_of(views.read(changes.snapshot.version)))
+        overwrite(sessions, rebuilt, changes.batch)
+        return
 
     def plan(base: Snapshot) -> Rewrite:
         offset = F.explode(F.lit([*NEARBY_DAYS, None])).alias("offset")
@@ -48,11 +58,14 @@ def update_sessions(views: Table, sessions: Table) -> None:
         stored = sessions.scan(base, folders).drop(FILED_UNDER).withColumnsRenamed(SPAN_NAMES)
         return Rewrite("extend", _join_spans(stack(stored, spans)), base.partitioning, folders)
 
-    new_views = changes.new_rows(VIEW_IDENTITY)
-    with cached(slot_spans(new_views, "user_id", "timestamp", SESSION_GAP)) as spans:
+    with cached(_spans_of(changes.new_rows(VIEW_IDENTITY))) as spans:
         sessions.write(plan, changes.batch)
 
 
+def _spans_of(views: DataFrame) -> DataFrame:
+    return slot_spans(views, "user_id", "timestamp", SESSION_GAP)
+
+
 def _join_spans(spans: DataFrame) -> DataFrame:
     numbered = number_sessions(spans, "user_id", SESSION_GAP)
     sessions = numbered.groupBy("user_id", "session_number").agg(

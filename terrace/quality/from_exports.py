@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.plans.backfill import TWO_RUNS, Run
 from terrace.plans.from_exports import DAILY_GOLD, backfill_layers
+from terrace.plans.incremental import BY_VIEW_MONTH
 from terrace.quality import files, monitoring, profile, publishing, rules
 from terrace.session import new_workspace
 from terrace.sources.exports import read_export, read_view_rows, read_views
-from terrace.tables.snapshot import Partitioning
 from terrace.tables.table import Table
 
 
@@ -54,7 +54,7 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audited_course_counts(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Publish the course counts of the days whose course ids pass, and report on every day."""
     path = f"{lake or new_workspace(spark)}/gold/daily_course_counts"
-    published = Table(spark, path, Partitioning("view_month", "view_date", "month"))
+    published = Table(spark, path, BY_VIEW_MONTH)
     counts = publishing.AuditedTable(published, "view_date", publishing.audit_course_ids)
     counts.submit(publishing.daily_course_counts(read_views(spark, data_dir)))
     return counts.report()

@@ -27,6 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a skewed join even where that costs one more shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Otherwise a cached aggregate keeps every shuffle partition, and is written as tiny files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Typing text and writing a file per day cost far more than their bytes suggest, so even a
         # small delivery should spread over the cores.
         "spark.sql.files.openCostInBytes": "512k",

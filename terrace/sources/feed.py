@@ -15,7 +15,7 @@ from terrace.operators.steps import Step
 from terrace.sources.csv_files import read_csv, read_csv_by_name
 from terrace.sources.extract import PROVENANCE, SOURCE_FILE, Extract, with_provenance
 from terrace.sources.json_lines import read_json_lines
-from terrace.sources.landing import list_landed, literal_paths
+from terrace.sources.landing import list_landed, literal_paths, pending_folder
 from terrace.tables.table import Table
 
 FILE_TYPES = ("csv", "json", "parquet")
@@ -69,7 +69,7 @@ class Feed:
     def read_all(self, spark: SparkSession) -> DataFrame:
         """Read the table's current rows, or every landed file whether consumed or not."""
         if self.is_table:
-            return read_table(spark, self.path)
+            return read_table(spark, pending_folder(spark, self.path))
         listing = list_landed(spark, self.path, everything=True)
         files = [row.path for row in listing.select("path").collect()]
         if not files:

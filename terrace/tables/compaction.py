@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.text import column
-from terrace.tables.snapshot import Snapshot
-from terrace.tables.table import Rewrite, Table
+from terrace.tables.snapshot import Snapshot, partition_of
+from terrace.tables.table import Rewrite, Table, TableNotFoundError
 
 ROWS_PER_FILE = 5_000_000
 
@@ -19,6 +20,7 @@ def compact(
     table: Table,
     cluster_by: Sequence[str],
     keep_partitions: bool = True,
+    only_fragmented: bool = False,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> Snapshot:
     """Rewrite the table in files that each hold one narrow range of `cluster_by`.
@@ -26,12 +28,18 @@ def compact(
     A filter on those columns then skips most files by their Parquet statistics. Ranges are cut
     within a value too, by the input partition of its rows, so a very frequent value fills several
     files instead of one huge one. Nothing is published unless every row arrived.
+
+    `only_fragmented` limits the work to partitions that several writes have added to, which is all
+    that a large table needs from day to day.
     """
 
     def plan(base: Snapshot) -> Rewrite:
-        rows = table.read(base.version)
-        expected = rows.count()
+        if not base.exists:
+            raise TableNotFoundError(f"there is no table at {table.path}")
         layout = base.partitioning if keep_partitions else None
+        folders = _fragmented(base) if only_fragmented and layout else base.folders
+        rows = table.scan(base, folders)
+        expected = rows.count()
         order = [*([layout.value()] if layout else []), *map(column, cluster_by)]
         # Idle cores are put to use as long as files keep a quarter of their intended size.
         busy = min(table.spark.sparkContext.defaultParallelism, 4 * expected // rows_per_file)
@@ -47,7 +55,12 @@ def compact(
                 raise RuntimeError(f"compaction of {table.path} wrote {found} of {expected} rows")
 
         return Rewrite(
-            "compact", arranged, layout, base.folders, base.unique_key, audit, tuple(cluster_by)
+            "compact", arranged, layout, folders, base.unique_key, audit, tuple(cluster_by)
         )
 
     return table.write(plan)
+
+
+def _fragmented(snapshot: Snapshot) -> tuple[str, ...]:
+    writes = Counter(map(partition_of, snapshot.folders))
+    return snapshot.folders_in({partition for partition, count in writes.items() if count > 1})

@@ -24,13 +24,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 
-    def count(self, name: str = "") -> int:
-        """How many entries a subfolder has; 0 if it is absent."""
-        return len(self._list(name))
-
     def names(self, name: str = "") -> list[str]:
-        """The sorted names in a subfolder; none if it is absent."""
-        return sorted(status.getPath().getName() for status in self._list(name))
+        """The sorted names in a subfolder."""
+        entries = self._files.listStatus(self._resolve(name))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
@@ -58,8 +55,5 @@ class Folder:
         self._files.rename(self._resolve(draft), self._resolve(folder))
         return self.read_text(name) == text
 
-    def _list(self, name: str):
-        return self._files.listStatus(self._resolve(name)) if self.exists(name) else []
-
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")

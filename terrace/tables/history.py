@@ -37,6 +37,10 @@ class Changes:
         """The rows whose key the replaced folders didn't have."""
         return key_join(self.after, self.before, key, "left_anti")
 
+    def lost_rows(self, key: Key) -> DataFrame:
+        """The rows whose key is gone."""
+        return key_join(self.before, self.after, key, "left_anti")
+
 
 def changes_between(table: Table, earlier: int, later: int) -> Changes:
     old, new = table.snapshot(earlier), table.snapshot(later)
@@ -57,6 +61,7 @@ def unseen_changes(upstream: Table, follower: Table) -> Changes | None:
 
 
 def unseen_versions(upstream: Table, follower: Table) -> range:
+    """The versions of `upstream` that are newer than the last one `follower` took in."""
     newest, following = upstream.snapshot(), follower.snapshot()
     seen = following.position(_origin(newest))
     if following.exists and not seen:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import secrets
+from bisect import bisect
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
@@ -71,17 +72,20 @@ class Table:
         self.partitioning = partitioning
 
     def version(self) -> int:
-        """The newest version; they are numbered from 1 without gaps."""
-        return self.folder.count("_versions")
+        """The newest version. They are numbered from 1 without gaps, so a few probes find it."""
+        beyond = 1
+        while self.exists(beyond):
+            beyond *= 2
+        return bisect(range(1, beyond), False, beyond // 2, key=lambda n: not self.exists(n))
 
-    def exists(self) -> bool:
-        return self.version() > 0
+    def exists(self, version: int = 1) -> bool:
+        return self.folder.exists(_snapshot_file(version))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         version = self.version() if version is None else version
         if version == 0:
             return Snapshot(partitioning=self.partitioning)
-        if not self.folder.exists(_snapshot_file(version)):
+        if not self.exists(version):
             raise TableNotFoundError(f"{self.path} has no version {version}")
         return Snapshot.from_json(self.folder.read_text(_snapshot_file(version)))
 

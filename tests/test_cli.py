@@ -34,6 +34,21 @@ def test_a_bad_delivery_is_loaded_found_and_taken_back(spark, lake, capsys):
     assert "bad.csv" in printed and "good.csv" not in printed and "rollback to 1" in printed
 
 
+def test_followers_are_updated_by_name(spark, lake):
+    land_views_file(lake, "1.csv", "2025-05-01 08:00:00,ann,web,7,1", "2025-05-01,ann,web,7,1")
+    distinct = str(SHIPPED_SPECS / "silver" / "distinct_views.yaml")
+    assert main(["silver", distinct, "--var", f"lake={lake}"]) == 0
+    rows = {"platform_counts": 1, "daily_activity": 1, "audience_sketches": 1, "sessions": 2}
+    for job, count in rows.items():
+        assert main(["follow", job, f"{lake}/silver/distinct_views", f"{lake}/{job}"]) == 0
+        assert Table(spark, f"{lake}/{job}").read().count() == count
+
+
+def test_a_job_runs_on_exports(spark, lake, awkward_dir):
+    assert main(["from-exports", "quality.member_profile", awkward_dir, "--to", lake]) == 0
+    assert Table(spark, lake).read().count() == 8
+
+
 def test_faults_are_reported_without_a_traceback(spark, tmp_path, lake, capsys):
     write_file(tmp_path / "specs" / "empty.yaml", "")
     assert main(["silver", VIEWS]) == 1

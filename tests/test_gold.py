@@ -1,12 +1,13 @@
 """Gold jobs, the daily refresh, and gold tables that follow their source."""
 
+import inspect
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from terrace.operators.steps import resolve_steps
-from terrace.plans.gold import GoldJob, run_gold
+from terrace.plans.gold import GOLD_JOBS, GoldJob, run_gold
 from terrace.plans.incremental import (
     distinct_views_table,
     record_views,
@@ -19,12 +20,22 @@ from terrace.plans.progress import read_progress, update_progress
 from terrace.plans.refresh import RefreshError, refresh
 from terrace.plans.sessions import read_sessions, sessions_table, update_sessions
 from terrace.plans.silver import SilverLoad
-from terrace.plans.specs import SpecError, shipped_gold_spec, shipped_silver_spec
+from terrace.plans.specs import SpecError, parse_gold_spec, shipped_gold_spec, shipped_silver_spec
 from terrace.reports.estimates import audience_estimates
+from terrace.sources.exports import MEMBER_TYPES, VIEW_COLUMNS, VIEW_TYPES
 from terrace.tables.history import roll_back
 from terrace.tables.table import Table
 from terrace.tables.writes import overwrite
-from tests.support import Stopped, assert_rows, frame, land_views_file, make_views, stop, utc
+from tests.support import (
+    Stopped,
+    assert_rows,
+    frame,
+    land_views_file,
+    make_views,
+    stop,
+    utc,
+    write_file,
+)
 
 DAY_1, DAY_2, DAY_3 = (utc(f"2025-06-0{day}") for day in (1, 2, 3))
 MAY_1, MAY_2, MAY_3 = (date(2025, 5, day) for day in (1, 2, 3))
@@ -60,6 +71,41 @@ def test_jobs_are_found_by_name_and_users_can_add_their_own(spark, lake, views):
     assert_rows(run_gold(spark, spec, DAY_1, jobs={"mine": job}).read(), [("web", "x", DAY_1)])
 
 
+@pytest.mark.parametrize("job", GOLD_JOBS)
+def test_every_job_runs_from_a_spec_that_names_its_inputs(spark, lake, awkward_dir, job):
+    typed_views = ["empty_to_null", {"data_type_converter": VIEW_TYPES}]
+    inputs = {
+        "views": ("raw_views", [*typed_views, {"drop_duplicates": {"columns": VIEW_COLUMNS}}]),
+        "rows": ("raw_views", typed_views),
+        "raw": ("raw_members", []),
+        "members": ("raw_members", ["empty_to_null", {"data_type_converter": MEMBER_TYPES}]),
+        "reports": ("player_views", []),
+        "courses": ("courses", []),
+        "chapters": ("chapters", []),
+    }
+    sources = {
+        name: {
+            "source_path": f"{awkward_dir}/{export}.parquet",
+            "file_type": "parquet",
+            "transformers": steps,
+        }
+        for name, (export, steps) in inputs.items()
+        if name in inspect.signature(GOLD_JOBS[job].compute).parameters
+    }
+    target = {"write_path": lake, "table_name": job, "writer_type": "overwrite"}
+    spec = parse_gold_spec({"etl_name": job, "sources": sources, "write_config": target})
+    assert run_gold(spark, spec).version() == 1
+
+
+def test_lapse_scores_are_reached_from_landed_files_by_shipped_specs(spark, lake):
+    land_views_file(lake, "1.csv", "2025-05-30 08:00:00,ann,web,7,1")
+    write_file(f"{lake}/bronze/members/1.csv", "record_id,user_id", "1,ann")
+    for name in "distinct_views", "member_records":
+        SilverLoad(spark, shipped_silver_spec(name, lake)).run()
+    spec = replace(shipped_gold_spec("lapse_scores", lake), parameters={"cutoff": DAY_1})
+    assert_rows(run_gold(spark, spec, DAY_1).read(), [("ann", 1, 0.5, DAY_1)])
+
+
 def test_a_refresh_isolates_failures_and_resumes_after_them(spark, lake):
     silver = shipped_silver_spec("views", lake)
     platforms, courses = (shipped_gold_spec(name, lake) for name in GOLD)
@@ -93,11 +139,12 @@ def test_counts_catch_up_on_skipped_versions_and_stamp_only_what_changed(spark,
 
 
 def test_followers_undo_a_rolled_back_load(spark, lake, views, gold):
-    daily = Table(spark, f"{lake}/gold/daily")
+    daily, sessions = Table(spark, f"{lake}/daily"), sessions_table(spark, f"{lake}/sessions")
 
     def follow():
         update_counts(views, gold, "platform", "n")
         restate_days(views, daily)
+        update_sessions(views, sessions)
 
     record_views(views, make_views(spark, ("2025-05-01",)))
     record_views(views, make_views(spark, ("2025-05-02", "ann", "tv")))
@@ -106,6 +153,7 @@ def test_followers_undo_a_rolled_back_load(spark, lake, views, gold):
     follow()
     assert_rows(gold.read().select("platform", "n"), [("web", 1)])
     assert_rows(daily.read().select("view_date"), [(MAY_1,)])
+    assert_rows(sessions.read().select("session_end"), [(utc("2025-05-01"),)])
 
 
 def test_a_day_that_was_only_restamped_is_not_restated(spark, lake, gold):

@@ -117,6 +117,14 @@ def test_nulls_are_equal_when_dropping_duplicates(spark):
         drop_duplicates(rows, [])
 
 
+def test_the_survivor_is_one_whole_row_whatever_the_order(spark):
+    rows = [(1, number, f"text {number}", [("key", number)]) for number in range(20)]
+    schema = "k int, n int, text string, pairs map<string,int>"
+    forward, backward = (frame(spark, ordered, schema) for ordered in (rows, rows[::-1]))
+    survivor = rows_of(drop_duplicates(forward, ["k"]))
+    assert survivor == rows_of(drop_duplicates(backward, ["k"])) and survivor < rows_of(forward)
+
+
 def test_latest_row_is_kept_whole(spark):
     rows = [(1, "a", "old"), (2, "a", None), (None, "b", "only"), (1, None, "x"), (3, None, "y")]
     latest = keep_latest(frame(spark, rows, "n int, k string, v string"), ["k"], "n")

@@ -49,6 +49,12 @@ def test_missing_tables_and_versions_are_named(spark, table):
         table.read(2)
 
 
+def test_the_newest_version_is_found_whatever_its_number(table):
+    for number in range(1, 20):
+        table.commit(lambda base: base)
+        assert table.version() == number
+
+
 def test_a_write_that_fails_midway_is_invisible(spark, table):
     append(table, spark.range(3))
     failing = spark.range(0, 1000, 1, 4).where(F.assert_true(F.col("id") < 999).isNull())
@@ -92,7 +98,7 @@ def test_only_one_of_many_racing_writers_creates_a_file(spark, lake):
             name = f"races/{number}/winner"
             won = list(pool.map(partial(folder.create_once, name), "abcdefgh"))
             assert won.count(True) == 1 and folder.read_text(name) == "abcdefgh"[won.index(True)]
-    assert folder.count("races") == 10
+    assert len(folder.names("races")) == 10
 
 
 def test_a_batch_is_written_once_per_origin(spark, table):
@@ -183,6 +189,8 @@ def test_compaction_keeps_partitions_and_survives_a_stop(spark, daily):
     with pytest.raises(Stopped):
         compact(stopped, ["course_id"])
     assert len(daily.read().inputFiles()) == 4
-    compact(daily, ["course_id"])
-    assert len(daily.read().inputFiles()) == 3
+    before = set(daily.read().inputFiles())
+    compact(daily, ["course_id"], only_fragmented=True)
+    after = set(daily.read().inputFiles())
+    assert (len(after), len(after & before)) == (3, 2)
     assert rows_of(daily.read(with_partition=True)) == rows_of(daily.read(2, with_partition=True))

@@ -119,7 +119,8 @@ def _rollback(spark: SparkSession, arguments: Arguments) -> None:
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite a table's fragmented partitions, or with --full all of it, as few sorted files."""
-    compact(Table(spark, arguments.table), arguments.cluster_by, only_fragmented=not arguments.full)
+    table = Table(spark, arguments.table)
+    compact(table, arguments.cluster_by, only_fragmented=not arguments.full)
 
 
 def _expired(spark: SparkSession, arguments: Arguments) -> None:

@@ -11,7 +11,7 @@ from terrace.functions.text import fold_label, null_if_empty
 from terrace.operators.columns import cast_columns, empty_to_null, stamp_load_time, with_part_of_day
 from terrace.operators.dedupe import drop_duplicates
 from terrace.operators.steps import apply_steps
-from terrace.plans.backfill import FIRST_STAMP
+from terrace.sources.backfill import FIRST_STAMP
 from terrace.sources.exports import (
     MEMBER_TYPES,
     SETTING_TYPES,

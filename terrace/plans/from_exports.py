@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from terrace.operators.columns import LOAD_STAMP, empty_to_null, with_values
 from terrace.operators.dedupe import keep_latest
 from terrace.operators.joins import Key
-from terrace.plans.backfill import FIRST_STAMP, THREE_RUNS, TWO_RUNS, Run
 from terrace.plans.gold import run_gold
 from terrace.plans.incremental import (
     BY_VIEW_MONTH,
@@ -31,6 +30,7 @@ from terrace.plans.silver import SilverLoad, run_silver
 from terrace.plans.specs import shipped_gold_spec, shipped_silver_spec
 from terrace.reports.activity import platform_counts
 from terrace.session import cut_lineage, new_workspace, results_of
+from terrace.sources.backfill import FIRST_STAMP, THREE_RUNS, TWO_RUNS, Run
 from terrace.sources.exports import (
     VIEW_COLUMNS,
     read_export,
@@ -54,7 +54,7 @@ def backfill_layers(
     raw, tables = read_export(spark, data_dir, "raw_views"), {"views": load.table}
     specs = {name: shipped_gold_spec(name, lake) for name in gold}
     for run in runs:
-        load.store(_as_delivered(run.rows_of(raw)), run.at)
+        load.store(_as_delivered(run.rows_of(raw)), run.at, run.batch)
         jobs = {name: partial(run_gold, spark, spec, run.at) for name, spec in specs.items()}
         tables.update(results_of(spark, jobs))
     return tables
@@ -146,13 +146,13 @@ def incremental_course_counts(
 ) -> DataFrame:
     """Views per course and part of the day, kept by adding each run's new views.
 
-    The last run is made twice, as after a retry; the second time finds nothing new.
+    The last run is made twice, as after a retry; the second time changes nothing.
     """
     lake = lake or new_workspace(spark)
     views = distinct_views_table(spark, f"{lake}/silver/distinct_views")
     gold, rows = Table(spark, f"{lake}/gold/course_counts"), read_view_rows(spark, data_dir)
     for run in (*runs, runs[-1]):
-        record_views(views, run.rows_of(rows))
+        record_views(views, run.rows_of(rows), run.batch)
         update_counts(views, gold, "course_id", "views_count", run.at)
     return gold.read()
 
@@ -166,7 +166,7 @@ def restated_daily_activity(
     gold = Table(spark, f"{lake}/gold/daily_activity", BY_VIEW_MONTH)
     rows = read_view_rows(spark, data_dir)
     for run in runs:
-        record_views(views, run.rows_of(rows))
+        record_views(views, run.rows_of(rows), run.batch)
         restate_days(views, gold, run.at)
     return gold.read()
 
@@ -200,7 +200,7 @@ def member_changes(
     members = Table(spark, f"{lake or new_workspace(spark)}/silver/member_plans")
     feed, records = Table(spark, f"{members.path}_changes"), read_member_records(spark, data_dir)
     for run in runs:
-        _upsert_members(members, run.rows_of(records), TRACKED)
+        _upsert_members(members, records, run, TRACKED)
         update_change_feed(members, feed)
     return feed.read()
 
@@ -212,7 +212,7 @@ def member_versions(
     members = Table(spark, f"{lake or new_workspace(spark)}/silver/member_plans")
     records = read_member_records(spark, data_dir)
     for run in runs:
-        _upsert_members(members, run.rows_of(records), ["plan_name"])
+        _upsert_members(members, records, run, ["plan_name"])
     newest = roll_back(members, members.version() - 1).version
     versions = (
         members.read(version).select(F.lit(version).alias("table_version"), "*")
@@ -226,6 +226,7 @@ def _as_delivered(raw_views: DataFrame) -> DataFrame:
     return empty_to_null(raw_views.select(*VIEW_COLUMNS))
 
 
-def _upsert_members(members: Table, records: DataFrame, values: Sequence[str]) -> None:
-    known = with_values(records, "user_id").select("user_id", "record_id", *values)
-    upsert(members, keep_latest(known, ["user_id"], "record_id"), Key.of("user_id"), unique=True)
+def _upsert_members(members: Table, records: DataFrame, run: Run, values: Sequence[str]) -> None:
+    known = with_values(run.rows_of(records), "user_id").select("user_id", "record_id", *values)
+    newest = keep_latest(known, ["user_id"], "record_id")
+    upsert(members, newest, Key.of("user_id"), unique=True, batch=run.batch)

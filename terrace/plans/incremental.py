@@ -23,7 +23,7 @@ from terrace.sources.exports import VIEW_COLUMNS
 from terrace.tables.history import Changes, unseen_changes
 from terrace.tables.snapshot import Batch, Partitioning
 from terrace.tables.table import Table
-from terrace.tables.writes import insert_new, replace_groups, upsert_combining
+from terrace.tables.writes import insert_new, overwrite, replace_groups, upsert_combining
 
 VIEW_IDENTITY = Key(VIEW_COLUMNS, null_safe=True)
 BY_VIEW_DATE = Partitioning("view_date", "timestamp")
@@ -93,6 +93,9 @@ def restate(
     changes = unseen_changes(views, gold)
     if changes is None:
         return
+    if not gold.exists():
+        overwrite(gold, compute(changes.after), changes.batch)
+        return
     current = changes.snapshot
     with cached(_changed_periods(changes, name, period)) as periods:
         times = periods.select(F.col(name).alias("timestamp"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.columns import with_values
 from terrace.operators.joins import Key, key_join
-from terrace.session import cached
+from terrace.session import cut_lineage
 from terrace.tables.table import Table
 from terrace.tables.writes import upsert
 
@@ -26,12 +26,13 @@ def update_progress(progress: Table, views: DataFrame, chapters: DataFrame) -> N
     """
     counted = key_join(with_values(views, "user_id", "timestamp"), chapters, CHAPTER, "left_semi")
     times = {"first_view": F.col("timestamp"), "last_view": F.col("timestamp")}
-    with cached(_per_chapter(counted.withColumns(times))) as visits:
-        if progress.exists():
-            touched = visits.select(*ENROLMENT.columns).distinct()
-            stored = key_join(progress.read(), touched, ENROLMENT, "left_semi")
-            visits = _per_chapter(visits.unionByName(_visits_behind(stored)))
-        upsert(progress, _summarise(visits, chapters), ENROLMENT, unique=True)
+    visits = _per_chapter(counted.withColumns(times))
+    if progress.exists():
+        visits = cut_lineage(visits)
+        touched = visits.select(*ENROLMENT.columns).distinct()
+        stored = key_join(progress.read(), touched, ENROLMENT, "left_semi")
+        visits = _per_chapter(visits.unionByName(_visits_behind(stored)))
+    upsert(progress, _summarise(visits, chapters), ENROLMENT, unique=True)
 
 
 def read_progress(progress: Table) -> DataFrame:

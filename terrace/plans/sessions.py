@@ -45,7 +45,7 @@ def update_sessions(views: Table, sessions: Table) -> None:
     changes = unseen_changes(views, sessions)
     if changes is None:
         return
-    if not changes.lost_rows(VIEW_IDENTITY).isEmpty():
+    if not sessions.exists() or not changes.lost_rows(VIEW_IDENTITY).isEmpty():
         rebuilt = _join_spans(_spans_of(views.read(changes.snapshot.version)))
         overwrite(sessions, rebuilt, changes.batch)
         return

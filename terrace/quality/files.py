@@ -43,6 +43,17 @@ def audit_headers(files: DataFrame, expected: Sequence[str] = VIEW_COLUMNS) -> D
     )
 
 
+def rows_per_file(consumed: DataFrame, stored: DataFrame, file_id_pattern: str) -> DataFrame:
+    """For each file in a ledger, the run that took it and how many rows a table holds from it.
+
+    The table has a `file_id` column, and the pattern finds that id in a file's path.
+    """
+    file_id = F.regexp_extract("path", file_id_pattern, 1).try_cast("bigint").alias("file_id")
+    counts = stored.groupBy("file_id").agg(F.count("*").alias("row_count"))
+    files = consumed.select(file_id, "run_number").distinct()
+    return files.join(counts, "file_id", "left").fillna({"row_count": 0})
+
+
 def resent_files(rows: DataFrame, columns: Sequence[str] = VIEW_COLUMNS) -> DataFrame:
     """The files whose rows, in any order, are exactly those of a file that landed earlier.
 

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.plans.backfill import TWO_RUNS, Run
 from terrace.plans.from_exports import DAILY_GOLD, backfill_layers
 from terrace.plans.incremental import BY_VIEW_MONTH
 from terrace.quality import files, monitoring, profile, publishing, rules
 from terrace.session import new_workspace
+from terrace.sources.backfill import TWO_RUNS, Run
 from terrace.sources.exports import read_export, read_view_rows, read_views
 from terrace.tables.table import Table
 

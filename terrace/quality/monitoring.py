@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.operators.columns import PART_OF_DAY, with_part_of_day, with_values
+from terrace.operators.columns import LOAD_STAMP, PART_OF_DAY, with_part_of_day, with_values
 from terrace.operators.joins import Key, key_join
 from terrace.operators.merge import stack
 from terrace.session import cut_lineage
@@ -93,3 +94,10 @@ def reconcile_layers(
     stacked = reduce(stack, layers)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns[1:]]
     return stacked.groupBy(PART_OF_DAY).agg(*totals)
+
+
+def freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each stamped table's `row_count` and its `last_load`, which is null if it has no rows."""
+    figures = F.count("*").alias("row_count"), F.max(LOAD_STAMP).alias("last_load")
+    rows = (table.agg(F.lit(name).alias("table_name"), *figures) for name, table in tables.items())
+    return reduce(DataFrame.union, rows)

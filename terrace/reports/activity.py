@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.operators.columns import PART_OF_DAY, with_part_of_day, with_values
+from terrace.operators.columns import LOAD_STAMP, PART_OF_DAY, with_part_of_day, with_values
 
 ACTIVE_SPANS = (1, 7, 28)
 
@@ -25,6 +25,22 @@ def course_counts(views: DataFrame) -> DataFrame:
     return count_by_part_of_day(views, "course_id", "views_count")
 
 
+def stack_counts(platforms: DataFrame, courses: DataFrame) -> DataFrame:
+    """Both stamped gold tables of counts as one, for a dashboard; `gold_table` tells them apart."""
+
+    def shaped(counts: DataFrame, name: str, dimension: str, count: str) -> DataFrame:
+        return counts.select(
+            F.lit(name).alias("gold_table"),
+            F.col(dimension).cast("string").alias("dimension"),
+            PART_OF_DAY,
+            F.col(count).alias("row_count"),
+            LOAD_STAMP,
+        )
+
+    by_platform = shaped(platforms, "users_platforms", "platform", "users_count")
+    return by_platform.union(shaped(courses, "most_viewed_courses", "course_id", "views_count"))
+
+
 def views_and_users(views: DataFrame, *by: str) -> DataFrame:
     """`views_count` and the exact `distinct_users` per group.
 
@@ -36,7 +52,8 @@ def views_and_users(views: DataFrame, *by: str) -> DataFrame:
 
 def platform_users(views: DataFrame) -> DataFrame:
     """Views, true distinct users and views without a user, per platform and part of the day."""
-    return _per_user(views, "platform").groupBy("platform", PART_OF_DAY).agg(
+    groups = _per_user(views, "platform").groupBy("platform", PART_OF_DAY)
+    return groups.agg(
         F.sum("views").alias("views_count"),
         F.count("user_id").alias("distinct_users"),
         F.sum(F.when(F.isnull("user_id"), F.col("views")).otherwise(0)).alias("anonymous_views"),

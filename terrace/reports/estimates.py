@@ -13,7 +13,7 @@ from terrace.operators.columns import with_values
 # 2^13 registers: at most about 4 KB per sketch, for a standard error of 1.2 percent.
 AUDIENCE_PRECISION = 13
 # A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 5000
+PERCENTILE_ACCURACY = 2000
 # Tracking this many accounts per course keeps counts within 0.25 percent of the course's views.
 TRACKED_ACCOUNTS = 1500
 
@@ -48,7 +48,8 @@ def arrival_delays(rows: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99
     second = F.lit(1_000_000)
     seconds = F.call_function("div", delay - F.pmod(delay, second), second)
     fractions = [percentile / 100 for percentile in percentiles]
-    summaries = with_values(rows, "timestamp").groupBy("platform").agg(
+    timed = _in_few_tasks(with_values(rows, "timestamp"))
+    summaries = timed.groupBy("platform").agg(
         F.count("*").alias("row_count"),
         F.percentile_approx(seconds, fractions, PERCENTILE_ACCURACY).alias("delays"),
     )
@@ -68,7 +69,7 @@ def heavy_viewers(views: DataFrame, share: float = 0.05) -> DataFrame:
         "approx_top_k", F.col("user_id"), F.lit(int(1 / bar) + 1), F.lit(TRACKED_ACCOUNTS)
     )
     per_course = (
-        with_values(views, "user_id", "course_id")
+        _in_few_tasks(with_values(views, "user_id", "course_id"))
         .groupBy("course_id")
         .agg(leaders.alias("leaders"), F.count("*").alias("course_views"))
     )
@@ -76,3 +77,13 @@ def heavy_viewers(views: DataFrame, share: float = 0.05) -> DataFrame:
         "course_id", F.inline("leaders").alias("user_id", "approx_views"), "course_views"
     )
     return listed.where(F.col("approx_views") >= bar * F.col("course_views"))
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Tie the number of tasks to the cluster's size instead of the input's.
+
+    One task merges all of a group's sketches, and there is a sketch from every task before it.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))

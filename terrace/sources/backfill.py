@@ -10,6 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.tables.snapshot import Batch
+
 
 @dataclass(frozen=True)
 class Run:
@@ -20,6 +22,11 @@ class Run:
     landed_before: datetime | None
     at: datetime
 
+    @property
+    def batch(self) -> Batch:
+        """Identifies the run's writes, so that a backfill that is started again skips them."""
+        return Batch("backfill", self.number)
+
     def rows_of(self, feed: DataFrame) -> DataFrame:
         if self.landed_from:
             feed = feed.where(F.col("landed_at") >= self.landed_from)

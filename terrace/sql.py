@@ -67,7 +67,7 @@ def _silver_after(run: str) -> str:
     FROM view_rows GROUP BY 1, 2, 3, 4, 5, 6, CASE WHEN {has_null} THEN {run} END"""
 
 
-# The run that takes a row in a backfill of two or three runs; see `plans.backfill`.
+# The run that takes a row in a backfill of two or three runs; see `sources.backfill`.
 _RUNS = """1 + (landed_at >= '2025-05-15')::INT AS run_of_two,
         1 + (landed_at >= '2025-05-15')::INT + (landed_at >= '2025-05-22')::INT AS run_of_three"""
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from terrace.operators.dedupe import drop_duplicates, keep_latest
 from terrace.operators.joins import Key
 from terrace.operators.merge import repeated_keys
-from terrace.plans.backfill import TWO_RUNS, Run
 from terrace.session import new_workspace
+from terrace.sources.backfill import TWO_RUNS, Run
 from terrace.sources.exports import read_export, read_member_records, type_settings
 from terrace.sources.feed import read_table
 from terrace.tables.table import Table
@@ -45,7 +45,8 @@ def upserted_settings(
     table = _table(spark, lake, "member_settings")
     records = type_settings(read_export(spark, data_dir, "raw_member_settings"))
     for run in runs:
-        upsert(table, _newest(run.rows_of(records), "newsletter", "playback_speed"), USER, True)
+        newest = _newest(run.rows_of(records), "newsletter", "playback_speed")
+        upsert(table, newest, USER, unique=True, batch=run.batch)
     return table.read()
 
 

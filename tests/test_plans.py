@@ -6,9 +6,9 @@ import pytest
 
 from terrace.operators.joins import Key
 from terrace.operators.merge import upsert_rows
-from terrace.plans.backfill import TWO_RUNS
 from terrace.plans.incremental import distinct_views_table, record_views
 from terrace.reports import activity, courses, journeys, members
+from terrace.sources.backfill import TWO_RUNS
 from terrace.sources.exports import VIEW_COLUMNS, read_export, read_member_records, read_view_rows
 from tests.support import make_views, physical_plan
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,8 +39,10 @@ def time_slot(moment: Column | str, length: timedelta) -> Column:
     return F.call_function("div", micros - F.pmod(micros, size), size)
 
 
-def utc_second(moment: datetime | None = None) -> datetime:
+def utc_second(moment: datetime | date | None = None) -> datetime:
     """A moment (by default now) in UTC, cut to whole seconds. One without a zone is UTC."""
     moment = moment or datetime.now(UTC)
+    if not isinstance(moment, datetime):
+        moment = datetime.combine(moment, time())
     in_utc = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
     return in_utc.replace(microsecond=0)

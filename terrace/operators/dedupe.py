@@ -2,51 +2,45 @@
 
 All are aggregations, so each task reduces its own copies before the shuffle and a key with very
 many rows costs no more than any other. Nulls are equal to each other here.
+
+Where rows tie, their hash decides. Spark's own choice depends on the order in which they arrive, so
+a task that runs again after losing its executor could keep another row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.text import column
 
 
 def drop_duplicates(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep one whole row per value of `columns`; without them, one of each distinct row.
-
-    The row with the lowest hash survives. Spark's own choice depends on the order in which rows
-    arrive, so a task that runs again after losing its executor could keep another.
-    """
+    """Keep one whole row per value of `columns`; without them, one of each distinct row."""
     if columns is None:
         return rows.dropDuplicates()
     if not columns:
         raise ValueError("an empty column list would reduce the table to a single row")
-    others = rows.drop(*columns).dtypes
-    if not others:
+    others = rows.drop(*columns)
+    if not others.columns:
         return rows.dropDuplicates(list(columns))
-    # Maps can't be hashed, but their text can.
-    hashable = [
-        column(name).cast("string") if "map<" in kind else column(name) for name, kind in others
-    ]
-    survivor = [F.min_by(column(name), "_hash").alias(name) for name, _ in others]
-    groups = rows.withColumn("_hash", F.xxhash64(*hashable)).groupBy(*map(column, columns))
+    survivor = [F.min_by(column(name), "_hash").alias(name) for name in others.columns]
+    groups = rows.withColumn("_hash", _row_hash(others)).groupBy(*map(column, columns))
     return groups.agg(*survivor).select(*map(column, rows.columns))
 
 
 def keep_latest(rows: DataFrame, columns: Sequence[str], order_by: str) -> DataFrame:
-    """Keep, per value of `columns`, the whole row with the highest `order_by`."""
-    key = {name.lower() for name in columns}
-    others = [name for name in rows.columns if name.lower() not in key]
-    # Ordering by a struct lets a row whose `order_by` is null win when it has no rival.
-    latest = F.max_by(F.struct(*map(column, others)), F.struct(column(order_by)))
+    """Keep, per value of `columns`, the whole row with the highest `order_by`; null is lowest."""
+    others = rows.drop(*columns)
+    order = F.struct(column(order_by), _row_hash(others))
+    latest = F.max_by(F.struct(*map(column, others.columns)), order).alias("_latest")
     restored = [
-        F.col("_latest")[name].alias(name) if name in others else column(name)
+        F.col("_latest")[name].alias(name) if name in others.columns else column(name)
         for name in rows.columns
     ]
-    return rows.groupBy(*map(column, columns)).agg(latest.alias("_latest")).select(*restored)
+    return rows.groupBy(*map(column, columns)).agg(latest).select(*restored)
 
 
 def gather_flags(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,3 +50,12 @@ def gather_flags(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name, kind in rows.drop(*columns).dtypes
     ]
     return rows.groupBy(*map(column, columns)).agg(*gathered)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # Maps can't be hashed, but their text can.
+    hashable = (
+        column(name).cast("string") if "map<" in kind else column(name)
+        for name, kind in rows.dtypes
+    )
+    return F.xxhash64(*hashable)

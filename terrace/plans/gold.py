@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,18 +73,33 @@ def run_gold(
     A merge never deletes, so a group that has vanished from the sources stays until a `full` run
     replaces the table. Pass `jobs` to run jobs of your own.
     """
-    if spec.job not in jobs:
-        raise SpecError(f"unknown etl_name {spec.job!r}; the jobs are {sorted(jobs)}")
-    job, at, table = jobs[spec.job], utc_second(at), spec.target.table(spark)
+    job, at, table = find_job(spec, jobs), utc_second(at), spec.target.table(spark)
     inputs = {
         name: apply_steps(feed.read_all(spark), feed.steps, at)
         for name, feed in spec.sources.items()
     }
-    unnamed = [inputs.pop(None)] if None in inputs else []
-    rows = job.compute(*unnamed, **inputs, **spec.parameters)
+    rows = _call(job.compute, inputs, spec.parameters)
     if job.stamped:
         rows = stamp_load_time(rows, at)
     key = spec.target.key
     unique = bool(key and job.grain) and set(job.grain) <= set(key.columns)
     spec.target.write(table, rows, unique, afresh=full)
     return table
+
+
+def find_job(spec: GoldSpec, jobs: Mapping[str, GoldJob] = GOLD_JOBS) -> GoldJob:
+    """The job that a spec names. Raises SpecError unless the spec gives what the job takes."""
+    if spec.job not in jobs:
+        raise SpecError(f"unknown etl_name {spec.job!r}; the jobs are {sorted(jobs)}")
+    signature = inspect.signature(jobs[spec.job].compute)
+    try:
+        _call(signature.bind, spec.sources, spec.parameters)
+    except TypeError as error:
+        raise SpecError(f"{spec.job} takes {list(signature.parameters)}: {error}") from None
+    return jobs[spec.job]
+
+
+def _call(function: Callable, inputs: Mapping[str | None, Any], parameters: Mapping[str, Any]):
+    unnamed = [value for name, value in inputs.items() if name is None]
+    named = {name: value for name, value in inputs.items() if name is not None}
+    return function(*unnamed, **named, **parameters)

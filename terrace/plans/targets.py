@@ -27,6 +27,8 @@ class Target:
     - `merge_flags` keeps one row per key, with each boolean true if it ever was, and the highest
       value of each other column.
     - `append` and `overwrite` need no key.
+
+    In `merge_newest` and `merge_flags` a null in the key always matches a null.
     """
 
     folder: str

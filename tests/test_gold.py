@@ -102,7 +102,7 @@ def test_lapse_scores_are_reached_from_landed_files_by_shipped_specs(spark, lake
     write_file(f"{lake}/bronze/members/1.csv", "record_id,user_id", "1,ann")
     for name in "distinct_views", "member_records":
         SilverLoad(spark, shipped_silver_spec(name, lake)).run()
-    spec = replace(shipped_gold_spec("lapse_scores", lake), parameters={"cutoff": DAY_1})
+    spec = replace(shipped_gold_spec("lapse_scores", lake), parameters={"cutoff": DAY_1.date()})
     assert_rows(run_gold(spark, spec, DAY_1).read(), [("ann", 1, 0.5, DAY_1)])
 
 

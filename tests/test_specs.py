@@ -1,11 +1,11 @@
 """Reading and checking table specs."""
 
-import inspect
+from dataclasses import replace
 
 import pytest
 
 from terrace.operators.joins import Key
-from terrace.plans.gold import GOLD_JOBS
+from terrace.plans.gold import GOLD_JOBS, find_job
 from terrace.plans.silver import dry_run
 from terrace.plans.specs import SHIPPED_SPECS, SpecError, read_gold_spec, read_silver_spec
 from tests.support import write_file
@@ -80,9 +80,9 @@ def test_shipped_silver_specs_are_sound(spark, lake):
         assert not spec.declares_columns or dry_run(spark, spec).columns
 
 
-def test_shipped_gold_specs_fit_their_jobs(lake):
+def test_gold_specs_must_fit_their_jobs(lake):
     for path in (SHIPPED_SPECS / "gold").iterdir():
         spec = read_gold_spec(path, {"lake": lake})
-        named = {name: None for name in spec.sources if name}
-        unnamed = [None] * (len(spec.sources) - len(named))
-        inspect.signature(GOLD_JOBS[spec.job].compute).bind(*unnamed, **named, **spec.parameters)
+        assert find_job(spec) is GOLD_JOBS[spec.job]
+        with pytest.raises(SpecError, match="colour"):
+            find_job(replace(spec, parameters={"colour": "red"}))

@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("terrace").setLevel(logging.INFO)
     try:
         return arguments.command(build_session(), arguments) or 0
-    except (SpecError, RefreshError, AmbiguousUpsertError, FileNotFoundError) as error:
+    except (SpecError, RefreshError, AmbiguousUpsertError, OSError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 

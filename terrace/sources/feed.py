@@ -15,7 +15,8 @@ from terrace.operators.steps import Step
 from terrace.sources.csv_files import read_csv, read_csv_by_name
 from terrace.sources.extract import PROVENANCE, SOURCE_FILE, Extract, with_provenance
 from terrace.sources.json_lines import read_json_lines
-from terrace.sources.landing import list_landed, literal_paths, pending_folder
+from terrace.sources.landing import list_landed, pending_folder
+from terrace.tables.filesystem import literal_paths
 from terrace.tables.table import Table
 
 FILE_TYPES = ("csv", "json", "parquet")
@@ -93,6 +94,6 @@ class Feed:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a stored table. A Delta table needs that connector on the cluster."""
     table = Table(spark, path)
-    if not table.exists() and table.folder.exists("_delta_log"):
+    if table.is_delta():
         return spark.read.format("delta").load(path)
     return table.read()

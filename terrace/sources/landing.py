@@ -9,7 +9,6 @@ recognise a write that it already has.
 from __future__ import annotations
 
 import logging
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 
 from terrace.functions.csv_lines import is_hidden
 from terrace.operators.columns import add_constants, no_rows
-from terrace.tables.filesystem import Folder
+from terrace.tables.filesystem import Folder, literal_paths
 from terrace.tables.snapshot import Batch, Snapshot
 from terrace.tables.table import ConcurrentWriteError, Rewrite, Table
 from terrace.tables.writes import overwrite
@@ -72,11 +71,6 @@ def list_landed(spark: SparkSession, folder: str, everything: bool = False) -> D
     )
 
 
-def literal_paths(paths: Sequence[str]) -> list[str]:
-    """Escape the characters that Spark's readers would take for a pattern."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-
-
 @dataclass(frozen=True)
 class Delivery:
     """The files that one run loads: a list for each feed. A `full` delivery is all files."""

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 class Folder:
     """A folder on Hadoop's file system API. Methods take paths relative to it."""
 

@@ -13,6 +13,8 @@ from terrace.operators.merge import stack
 from terrace.tables.snapshot import Batch, Snapshot
 from terrace.tables.table import Table, TableNotFoundError
 
+UPSTREAM = "table "
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -80,12 +82,15 @@ def version_that_took(table: Table, batch: Batch) -> int:
 def roll_back(table: Table, version: int) -> Snapshot:
     """Publish an earlier version's rows as a new version, without copying them.
 
-    Batches taken since then stay taken, so the bad load is not picked up again.
+    Deliveries taken since then stay taken, so the bad load is not picked up again. A table that
+    follows another does go back to its earlier position, and so catches up afresh.
     """
     earlier = table.snapshot(version)
     if not earlier.exists:
         raise TableNotFoundError(f"{table.path} has no version {version}")
-    return table.commit(lambda _: replace(earlier, operation=f"rollback to {version}"))
+    followed = {name: at for name, at in earlier.progress.items() if name.startswith(UPSTREAM)}
+    restored = replace(earlier, operation=f"rollback to {version}", progress=followed)
+    return table.commit(lambda _: restored)
 
 
 def expired_folders(table: Table, keep_versions: int) -> list[str]:
@@ -105,4 +110,4 @@ def expired_folders(table: Table, keep_versions: int) -> list[str]:
 
 
 def _origin(upstream: Snapshot) -> str:
-    return f"table {upstream.table_id}"
+    return f"{UPSTREAM}{upstream.table_id}"

@@ -26,7 +26,7 @@ from terrace.functions.times import utc_second
 from terrace.operators.columns import no_rows
 from terrace.operators.joins import Key
 from terrace.session import configure
-from terrace.tables.filesystem import Folder
+from terrace.tables.filesystem import Folder, literal_paths
 from terrace.tables.snapshot import Batch, Partitioning, Snapshot
 
 log = logging.getLogger(__name__)
@@ -81,6 +81,10 @@ class Table:
     def exists(self, version: int = 1) -> bool:
         return self.folder.exists(_snapshot_file(version))
 
+    def is_delta(self) -> bool:
+        """Whether the path holds a Delta table, which can be a source but not a target."""
+        return self.folder.exists("_delta_log")
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         version = self.version() if version is None else version
         if version == 0:
@@ -112,13 +116,15 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema).drop(*hidden)
         reader = self.spark.read.schema(schema).option("basePath", self.data_path())
-        return reader.parquet(*map(self.data_path, folders)).drop(*hidden)
+        return reader.parquet(*literal_paths(map(self.data_path, folders))).drop(*hidden)
 
     def data_path(self, folder: str = "") -> str:
         return f"{self.path}/data/{folder}"
 
     def write(self, plan: Callable[[Snapshot], Rewrite], batch: Batch | None = None) -> Snapshot:
         """Store what `plan` makes of the newest version as the next version."""
+        if self.is_delta():
+            raise FileExistsError(f"{self.path} is a Delta table; load it into a new path first")
         return self.commit(lambda base: self._store(base, plan(base)), batch)
 
     def commit(self, step: Callable[[Snapshot], Snapshot], batch: Batch | None = None) -> Snapshot:
@@ -133,12 +139,13 @@ class Table:
                 return base
             if batch and batch.follows not in (None, base.position(batch.origin)):
                 raise ConcurrentWriteError(f"another job has moved {self.path} past {batch}")
+            stepped, taken = step(base), {batch.origin: batch.number} if batch else {}
             proposed = replace(
-                step(base),
+                stepped,
                 table_id=base.table_id or secrets.token_hex(8),
                 version=base.version + 1,
                 written_at=utc_second().isoformat(),
-                progress={**base.progress, **({batch.origin: batch.number} if batch else {})},
+                progress={**base.progress, **stepped.progress, **taken},
             )
             if self.publish(proposed):
                 log.info("%s: %s made version %d", self.path, proposed.operation, proposed.version)

@@ -156,6 +156,15 @@ def test_followers_undo_a_rolled_back_load(spark, lake, views, gold):
     assert_rows(sessions.read().select("session_end"), [(utc("2025-05-01"),)])
 
 
+def test_a_rolled_back_follower_catches_up_afresh(spark, views, gold):
+    for day in "2025-05-01", "2025-05-02":
+        record_views(views, make_views(spark, (day,)))
+        update_counts(views, gold, "platform", "n")
+    roll_back(gold, 1)
+    update_counts(views, gold, "platform", "n")
+    assert_rows(gold.read().select("n"), [(2,)])
+
+
 def test_a_day_that_was_only_restamped_is_not_restated(spark, lake, gold):
     load = SilverLoad(spark, shipped_silver_spec("views", lake))
     for at, user in (DAY_1, "ann"), (DAY_2, "bo"):

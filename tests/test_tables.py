@@ -55,6 +55,18 @@ def test_the_newest_version_is_found_whatever_its_number(table):
         assert table.version() == number
 
 
+def test_a_delta_table_is_not_written_over(spark, table):
+    Path(table.path, "_delta_log").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="Delta"):
+        append(table, spark.range(1))
+
+
+def test_a_table_path_is_not_a_pattern(spark, lake):
+    table = Table(spark, f"{lake}/table[1]")
+    append(table, spark.range(2))
+    assert ids(table.read()) == [0, 1]
+
+
 def test_a_write_that_fails_midway_is_invisible(spark, table):
     append(table, spark.range(3))
     failing = spark.range(0, 1000, 1, 4).where(F.assert_true(F.col("id") < 999).isNull())

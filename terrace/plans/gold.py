@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from terrace.functions.times import utc_second
 from terrace.models import forecast, lapse, recommendations, segments
 from terrace.operators.columns import PART_OF_DAY, stamp_load_time
-from terrace.operators.steps import apply_steps
 from terrace.plans.specs import GoldSpec, SpecError
 from terrace.quality import monitoring, profile
 from terrace.reports import activity, courses, estimates, journeys, members
@@ -74,10 +73,7 @@ def run_gold(
     replaces the table. Pass `jobs` to run jobs of your own.
     """
     job, at, table = find_job(spec, jobs), utc_second(at), spec.target.table(spark)
-    inputs = {
-        name: apply_steps(feed.read_all(spark), feed.steps, at)
-        for name, feed in spec.sources.items()
-    }
+    inputs = {name: feed.read_all(spark, at) for name, feed in spec.sources.items()}
     rows = _call(job.compute, inputs, spec.parameters)
     if job.stamped:
         rows = stamp_load_time(rows, at)

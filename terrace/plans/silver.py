@@ -19,14 +19,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.functions.times import utc_second
-from terrace.operators.columns import no_rows, require_columns
+from terrace.operators.columns import require_columns
 from terrace.operators.merge import stack
 from terrace.operators.quarantine import split_unusable
 from terrace.operators.steps import apply_steps, declared_types
 from terrace.plans.run_log import idle_run, log_run, measure_run
 from terrace.plans.specs import SilverSpec, SpecError
 from terrace.session import cached
-from terrace.sources.csv_files import text_schema
 from terrace.sources.extract import PROVENANCE
 from terrace.sources.landing import Delivery, FileLedger, list_landed
 from terrace.tables import writes
@@ -61,8 +60,7 @@ class SilverLoad:
         at = utc_second(at)
         feeds = self.spec.feeds
         if feeds[0].is_table:
-            parts = (apply_steps(feed.read_all(self.spark), feed.steps, at) for feed in feeds)
-            self.store(_stack_all(parts), at, afresh=full)
+            self.store(_stack_all(feed.read_all(self.spark, at) for feed in feeds), at, afresh=full)
             return []
 
         taken = []
@@ -143,11 +141,8 @@ def run_silver(
 def dry_run(spark: SparkSession, spec: SilverSpec) -> DataFrame:
     """Take no rows through a spec that declares its columns; raise SpecError if they don't fit."""
     try:
-        parts = []
-        for feed in spec.feeds:
-            declared = no_rows(spark, text_schema([*feed.columns, *feed.path_columns]))
-            parts.append(apply_steps(declared, feed.steps))
-        raw = _stack_all(parts)
+        parts = (apply_steps(feed.read_nothing(spark), feed.steps) for feed in spec.feeds)
+        raw = _stack_all(parts).drop(*PROVENANCE)
         require_columns(raw, spec.quarantine_nulls)
         rows = apply_steps(raw, spec.steps)
         require_columns(rows, spec.target.key.columns if spec.target.key else ())

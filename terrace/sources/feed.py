@@ -5,15 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.text import null_if_empty
-from terrace.operators.columns import times_as_instants
-from terrace.operators.steps import Step
-from terrace.sources.csv_files import read_csv, read_csv_by_name
-from terrace.sources.extract import PROVENANCE, SOURCE_FILE, Extract, with_provenance
+from terrace.operators.columns import no_rows, times_as_instants
+from terrace.operators.steps import Step, apply_steps
+from terrace.sources.csv_files import read_csv, read_csv_by_name, text_schema
+from terrace.sources.extract import PROVENANCE, SOURCE_FILE, SOURCE_TIME, Extract, with_provenance
 from terrace.sources.json_lines import read_json_lines
 from terrace.sources.landing import list_landed, pending_folder
 from terrace.tables.filesystem import literal_paths
@@ -67,15 +68,20 @@ class Feed:
             extract = Extract(read_csv(spark, paths, names, self.options))
         return Extract(self.with_path_columns(extract.rows), extract.rejected)
 
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        """Read the table's current rows, or every landed file whether consumed or not."""
+    def read_all(self, spark: SparkSession, at: datetime | None = None) -> DataFrame:
+        """The table's current rows, or those of every landed file, after the feed's steps."""
         if self.is_table:
-            return read_table(spark, pending_folder(spark, self.path))
+            return apply_steps(read_table(spark, pending_folder(spark, self.path)), self.steps, at)
         listing = list_landed(spark, self.path, everything=True)
         files = [row.path for row in listing.select("path").collect()]
         if not files:
             raise FileNotFoundError(f"there are no files at {self.path}")
-        return self.read_files(spark, files).rows.drop(*PROVENANCE)
+        return apply_steps(self.read_files(spark, files).rows, self.steps, at).drop(*PROVENANCE)
+
+    def read_nothing(self, spark: SparkSession) -> DataFrame:
+        """No rows, in the shape that `read_files` gives a feed with declared columns."""
+        schema = text_schema([*self.columns, SOURCE_FILE]).add(SOURCE_TIME, "timestamp")
+        return self.with_path_columns(no_rows(spark, schema))
 
     def with_path_columns(self, rows: DataFrame) -> DataFrame:
         found = {

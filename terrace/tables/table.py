@@ -180,8 +180,10 @@ class Table:
         if rewrite.sort_by:
             rows = rows.sortWithinPartitions(*partition, *map(column, rewrite.sort_by))
         elif layout:
-            # Gives a small partition one file, and splits a large one over many tasks.
+            # Gives a small partition one file, and splits a large one over many tasks. The writer
+            # has to sort anyway, and files in time order are smaller and can be skipped through.
             rows = rows.hint("rebalance", layout.name)
+            rows = rows.sortWithinPartitions(layout.name, column(layout.source))
         folder = f"{WRITE_ID}={secrets.token_hex(8)}"
         rows.write.partitionBy(*partition).parquet(self.data_path(folder))
         if layout is None:

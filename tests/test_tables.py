@@ -1,11 +1,14 @@
 """Versions, partitions, concurrent use and upkeep of stored tables."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -160,6 +163,17 @@ def test_partitions_stay_out_of_the_schema_but_prune_reads(spark, daily):
     assert "PartitionFilters: [isnotnull(view_date" in physical_plan(one_day)
 
 
+def test_a_hot_partition_is_written_by_several_tasks_in_time_order(spark, set_conf, lake):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    second = F.when(F.col("id") % 100 == 0, 86400).otherwise(F.col("id") * 7919 % 86400)
+    table = Table(spark, lake, BY_DAY)
+    append(table, spark.range(0, 90_000, 1, 8).withColumn("timestamp", F.timestamp_seconds(second)))
+    files = [Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()]
+    per_day = Counter(file.parent.name for file in files)
+    assert per_day["view_date=1970-01-01"] >= 4 and per_day["view_date=1970-01-02"] == 1
+    assert all(pd.read_parquet(file).timestamp.is_monotonic_increasing for file in files)
+
+
 def test_untouched_partitions_read_new_columns_as_null(spark, daily):
     wider = make_views(spark, ("2025-05-02",)).withColumn("captions", F.lit(["en"]))
     upsert(daily, wider, WHO_AND_WHEN, unique=True)

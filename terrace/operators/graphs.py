@@ -25,26 +25,37 @@ SMALL_GRAPH = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of a two-column edge table with `component`, its component's lowest node.
 
-    The lowest nodes themselves have no row. Each pass collapses every partition's edges to stars
-    and then hooks each star onto its centre's lowest neighbour. These are the small-star and
-    large-star steps of Kiveris et al. (2014), so a chain of any length takes few passes.
+    The lowest nodes themselves have no row. A pass collapses every partition's edges to stars, sets
+    aside the leaves that lead nowhere else, and hooks the remaining stars onto each other by the
+    small-star and large-star steps of Kiveris et al. (2014). The next pass works on that much
+    smaller graph, so a chain of any length takes few passes.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = links.where(F.col("high") != F.col("low"))
-    while True:
-        # Rebalancing keeps partitions small, also where one node has most of the edges.
-        contracted = links.hint("rebalance", "high").mapInArrow(collapse_to_stars, links.schema)
-        stars = cut_lineage(contracted.distinct())
-        if _are_disjoint(stars):
-            return stars.toDF("node", "component")
-        lowest = stars.groupBy("high").agg(F.min("low")).toDF("node", "lowest")
-        links = _hook(stars, cut_lineage(lowest))
-
-
-def _hook(stars: DataFrame, lowest: DataFrame) -> DataFrame:
+    # Rebalancing keeps partitions small, also where one node has most of the edges.
+    links = links.where(F.col("high") != F.col("low")).hint("rebalance", "high")
+    stars = cut_lineage(links.mapInArrow(collapse_to_stars, links.schema).distinct())
+    junctions = cut_lineage(_junctions(stars))
+    if junctions.isEmpty():
+        return stars.toDF("node", "component")
+
+    marked = cut_lineage(lookup(stars, junctions, Key.of("high")))
+    labels = connected_components(_hook(marked.where("is_junction").select("high", "low")))
+    centres = labels.withColumnRenamed("node", "low")
+    leaves = lookup(marked.where(F.isnull("is_junction")), centres, Key.of("low"))
+    return cut_lineage(labels.union(leaves.select("high", F.coalesce("component", "low"))))
+
+
+def _junctions(stars: DataFrame) -> DataFrame:
+    """The leaves that are also the centre of a star, or a leaf of a second one."""
+    roles = stars.unpivot([], ["high", "low"], "end", "node").groupBy("node")
+    is_junction = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return roles.agg(is_junction).toDF("high", "is_junction").where("is_junction")
+
+
+def _hook(stars: DataFrame) -> DataFrame:
     """Join the stars that share a leaf, and move every leaf on to its centre's lowest neighbour."""
-    with_best = lookup(stars, lowest.toDF("high", "best"), Key.of("high"))
+    with_best = lookup(stars, stars.groupBy("high").agg(F.min("low").alias("best")), Key.of("high"))
     leaf = F.when(F.col("low") == F.col("best"), F.col("high")).otherwise(F.col("low"))
     joined = cut_lineage(with_best.select(leaf, "best").toDF("high", "low").distinct())
     onward = joined.groupBy("high").agg(F.min("low")).toDF("low", "onward")
@@ -52,13 +63,6 @@ def _hook(stars: DataFrame, lowest: DataFrame) -> DataFrame:
     return moved.select("high", F.coalesce("onward", "low").alias("low"))
 
 
-def _are_disjoint(stars: DataFrame) -> bool:
-    """Whether every node is either a centre or the leaf of exactly one."""
-    roles = stars.unpivot([], ["high", "low"], "end", "node").groupBy("node")
-    as_leaf = F.count_if(F.col("end") == "high")
-    return roles.agg(((as_leaf > 0) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
-
-
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,

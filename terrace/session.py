@@ -33,6 +33,8 @@ def configure(spark: SparkSession) -> SparkSession:
         # small delivery should spread over the cores.
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Long texts would otherwise reach Python workers in batches of many times this size.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
         # List paths in one wave of tasks instead of one task per path.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism

@@ -52,14 +52,6 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of each value in a sorted array, or -1 if it isn't there."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    places = np.searchsorted(ordered, values).clip(max=len(ordered) - 1)
-    return np.where(ordered[places] == values, places, -1)
-
-
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every `width` consecutive values."""
     covered = 1

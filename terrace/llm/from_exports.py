@@ -1,7 +1,7 @@
 """Each operator with its production settings, on a folder that holds the corpus as Parquet.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
-`benchmark` (item_id, text) and `embeddings` (vec_id, embedding). Texts are reported as digests.
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import language, mixing, quality, search, substrings
+from terrace.llm import (
+    decontamination,
+    jaccard,
+    language,
+    lines,
+    masked_lm,
+    mixing,
+    quality,
+    search,
+    substrings,
+    suffixes,
+)
 from terrace.llm.documents import SPACE
 from terrace.sources.exports import read_export
 
@@ -35,6 +46,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and the evidence if so."""
+    documents = _documents(spark, data_dir)
+    leaks = decontamination.find_leaks(documents, read_export(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(documents, leaks)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of every document, with a third of them held out of training."""
     documents = _documents(spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
@@ -44,6 +62,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", predicted, "score", "margin", "accepted_lang")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any copy of a repeated 400-byte string."""
+    documents = _documents(spark, data_dir)
+    return suffixes.remove_repeated_bytes(documents, min_length=400, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2(F.ifnull("kept", F.lit(b"")), 256).alias("kept_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier ones."""
     cleaned = substrings.remove_repeated_passages(_documents(spark, data_dir), window=50)
@@ -52,12 +82,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without later copies of three or more lines in a row."""
+    cleaned = lines.remove_repeated_lines(_documents(spark, data_dir), min_lines=3)
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share 85 percent of their 4-word shingles."""
+    documents = _documents(spark, data_dir)
+    return jaccard.JaccardJoin(documents, shingle_words=4, percent=85).components()
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth of them."""
     vectors = search.quantise(read_export(spark, data_dir, "embeddings"), scale=1024)
     return search.top_matches(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked model of the whole corpus predicts the words of each document."""
+    documents = _documents(spark, data_dir)
+    return masked_lm.score_documents(documents, masked_lm.fit_masked_model(documents))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good, with a fifth of them held out of training."""
     documents, held_out = _documents(spark, data_dir), _in_fold(0, of=5)

@@ -95,7 +95,8 @@ def fit_quality_model(
             total += mapped.T @ np.column_stack([mapped, label - prior])
 
     equations = sum_over_partitions(examples, add_equations, (fourier.size, fourier.size + 1))
-    inverse = np.linalg.inv(equations[:, :-1] + penalty * np.eye(fourier.size))
+    # Not `inv`: the threaded LU of some OpenBLAS builds hangs once the process has forked a JVM.
+    inverse = np.linalg.pinv(equations[:, :-1] + penalty * np.eye(fourier.size), hermitian=True)
     weights = inverse @ equations[:, -1]
 
     def left_out_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,18 +48,23 @@ class Mix:
         The `text` that the budget interrupts, at most one per source, ends after the words `taken`.
         Columns of these names give way, and repeated rows are served as one.
         """
-        served = self.schedule.groupBy(*BY_DOCUMENT.columns, "size", "epoch").agg(
+        # As one struct, the key matches nulls and lets the window and the join share a shuffle.
+        key = F.struct(*BY_DOCUMENT.columns).alias("key")
+        served = self.schedule.groupBy(key, "size", "epoch").agg(
             F.min("position").alias("position"), F.sum("words").alias("taken")
         )
         added = ("epoch", "position", "taken")
         rows = documents.drop(*added).select(
-            "doc_id", text_hash(), "source", F.struct("*").alias("row")
+            F.struct("doc_id", text_hash(), "source").alias("key"), F.struct("*").alias("row")
         )
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
         words = F.split("row.text", f"(?<=[^{SPACE}])(?=[{SPACE}])")
         cut = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
         text = F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("row.text"))
         return (
-            _once(key_join(rows, served, BY_DOCUMENT, "inner"))
+            rows.withColumn("copy", copy)
+            .where("copy = 1")
+            .join(served, "key")
             .withColumn("row", F.col("row").withField("text", text))
             .select("row.*", *added)
         )
@@ -161,9 +166,3 @@ def _words_before(packets: DataFrame, by: list[str], order: list[str]) -> DataFr
     bases = cut_lineage(totals.select("range", *by, base))
     placed = key_join(ranged, bases, Key.of("range", *by, null_safe=True))
     return placed.withColumn("position", F.col("base") + within).drop("range", "base")
-
-
-def _once(served: DataFrame) -> DataFrame:
-    """Leave one row per position, where repeated input rows have made several."""
-    copy = F.row_number().over(Window.partitionBy("position").orderBy("epoch"))
-    return served.withColumn("copy", copy).where("copy = 1")

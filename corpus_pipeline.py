@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of three or more lines, and the documents that this leaves without a word.
+    """Delete later copies of three or more lines, and documents that this leaves without a word.
 
     `n_chars` follows a shortened text. Texts that were null or blank to begin with stay.
     """

@@ -78,12 +78,12 @@ def find_leaks(
     """One row of `LEAK` for each document and each item (`item_id`, `text`) that it contains.
 
     `overlap` is the share of the item's words in their longest common subsequence, and `first_word`
-    is where the retrieved passage starts. Case and punctuation don't count. Long items are sought in
-    pieces, any of which is a leak. A string column `answer` is used if the benchmark has one.
+    is where the retrieved passage starts. Case and punctuation don't count. Long items are sought
+    in pieces, any of which is a leak. A string column `answer` is used if the benchmark has one.
 
     The benchmark is taken in blocks of about `block_bytes`, each of which scans the whole corpus.
-    Items that are null or under five words are no evidence and are skipped. A null text has no leak,
-    null ids are reported as they are, and repeated rows of either table count once.
+    Items that are null or under five words are no evidence and are skipped. A null text has no
+    leak, null ids are reported as they are, and repeated rows of either table count once.
     """
     valid = F.make_valid_utf8("text").alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), text_hash(), valid)

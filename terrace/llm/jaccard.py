@@ -39,10 +39,11 @@ LINK = "doc_id long, other_id long, similarity double"
 class JaccardJoin:
     """Links documents whose sets of shingles have a Jaccard similarity of `percent` or more.
 
-    Words lie between ASCII white space, with A-Z lower-cased. A text with fewer than `shingle_words`
-    has its whole sequence as one shingle; one that is null or has no words has an empty set and links
-    with nothing, as does a row without an id. Rows with the same id are one document, which links
-    through any of its texts. Columns other than `doc_id` and `text` are ignored.
+    Words lie between ASCII white space, with A-Z lower-cased. A text with fewer than
+    `shingle_words` has its whole sequence as one shingle; one that is null or has no words has an
+    empty set and links with nothing, as does a row without an id. Rows with the same id are one
+    document, which links through any of its texts. Columns other than `doc_id` and `text` are
+    ignored.
 
     Tokens are ordered by a count sketch of the whole corpus. More `sketch_buckets` tell rare tokens
     apart better and so save work, but the result is exact with any number.
@@ -89,7 +90,7 @@ class JaccardJoin:
         return self._verify(self._pairs_across(self._classes.withColumn("part", F.col("class_id"))))
 
     def components(self) -> DataFrame:
-        """For every row `doc_id`, `n_shingles` and `component_id`, the lowest id that links reach."""
+        """For every row `doc_id`, `n_shingles` and `component_id`, the lowest id in reach."""
         copies = self.classes().where("copies > 1").drop("copies")
         central = self._verify(self._central_pairs()).drop("similarity")
         parts = connected_components(copies.union(central))
@@ -127,7 +128,8 @@ class JaccardJoin:
         cells = classes.groupBy("leader", "part").agg(parity)
         postings = cut_lineage(self._postings.join(cells, "leader"))
         tokens = postings.groupBy("token").agg(
-            F.min_by("part", "place").alias("central"), (F.min("part") < F.max("part")).alias("open")
+            F.min_by("part", "place").alias("central"),
+            (F.min("part") < F.max("part")).alias("open"),
         )
         postings = cut_lineage(postings.join(cut_lineage(tokens.where("open")), "token"))
 
@@ -149,7 +151,7 @@ class JaccardJoin:
         return cut_lineage(_unordered(pairs).select("doc_id", "other_id", "part", "other_part"))
 
     def _may_link(self) -> Column:
-        """Whether sets `one` and `other` have enough tokens left, were this the first they share."""
+        """Whether `one` and `other` have enough tokens left, were this the first they share."""
         left = F.least(F.expr("one.size - one.place"), F.expr("other.size - other.place"))
         percent = self._shingling.percent
         return (100 + percent) * left.cast("long") >= percent * _both_sizes()
@@ -168,7 +170,9 @@ class JaccardJoin:
         return both.mapInArrow(self._shingling.verify, LINK)
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
     """Keep, with all its columns, one row of each component: that of its lowest id.
 
     Of rows with the same id, the one with the lowest text stays. Rows without an id all stay.
@@ -177,12 +181,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     copies = cut_lineage(components.where("doc_id != component_id").select("doc_id"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    firsts = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "anti").withColumn("rank", rank)
-    return firsts.where("rank = 1").select("row.*").union(documents.where("doc_id IS NULL"))
+    named = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "anti")
+    firsts = named.withColumn("rank", rank).where("rank = 1")
+    return firsts.select("row.*").union(documents.where("doc_id IS NULL"))
 
 
 def _shared_postings(groups: DataFrame) -> DataFrame:
-    """A row for each `token` and `place` of a group's prefix, unless no other set can meet it there.
+    """A row for each `token` and `place` of a group's prefix, if another set can meet it there.
 
     The list of a token that the sketch shows to be frequent is dealt into `pieces`.
     """

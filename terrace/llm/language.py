@@ -108,8 +108,10 @@ class _Classifier:
             score[rows] = 1 / np.exp((ordered[:, :1] - ordered) / BYTES_PER_NAT).sum(axis=1)
             margin[rows] = 1 - ordered[:, 0] / ordered[:, 1] if len(self.dictionaries) > 1 else 1
         accepted = np.where((margin >= self.min_margin) & (score >= self.min_score), best, -1)
-        columns = [names[best], score, margin, names[accepted]]
-        return pa.StructArray.from_arrays(columns, ["best_lang", "score", "margin", "accepted_lang"])
+        return pa.StructArray.from_arrays(
+            [names[best], score, margin, names[accepted]],
+            ["best_lang", "score", "margin", "accepted_lang"],
+        )
 
     def _sizes(self, texts: pa.Array) -> np.ndarray:
         """The encoded length of each text (row) under each dictionary (column)."""
@@ -123,7 +125,7 @@ class _Classifier:
 
 
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
-    # Words are short, so matches of four bytes count, and the tables must hold the whole dictionary.
+    # Words are short, so matches of four bytes count. The tables are sized for the dictionary.
     settings = zstandard.ZstdCompressionParameters.from_level(
         level, source_size=PIECE_BYTES, dict_size=len(content), min_match=4
     )

@@ -30,9 +30,9 @@ POSITION = "fingerprint long, doc_id long, text_hash int, hashes array<long>, nu
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
     """Delete every run of at least `min_lines` lines that also starts earlier in the corpus.
 
-    Earlier means in a document with a lower `doc_id`, or further up in the same one; runs are judged
-    on the input. Lines end at LF and compare without the white space around them. Blank lines neither
-    count nor interrupt a run, and go only from inside one.
+    Earlier means in a document with a lower `doc_id`, or further up in the same one; runs are
+    judged on the input. Lines end at LF and compare without the white space around them. Blank
+    lines neither count nor interrupt a run, and go only from inside one.
 
     Every row is returned with all its columns, the remaining `text`, and `n_lines` and `n_removed`,
     to which columns of those names give way. A null text has no lines and stays null. A row without
@@ -47,7 +47,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
 
     place = F.struct(*IDENTITY, "start")
     copies = extended.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    later = extended.join(cut_lineage(copies.where("copies > 1")), "run").where(place != F.col("first"))
+    firsts = cut_lineage(copies.where("copies > 1"))
+    later = extended.join(firsts, "run").where(place != F.col("first"))
     removed = (
         later.select(*IDENTITY, F.explode(F.sequence("start", "last")).alias("number"))
         .groupBy(*IDENTITY)

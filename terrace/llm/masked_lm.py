@@ -34,10 +34,10 @@ SCORE_PART = "doc_id long, text_hash int, word long, n_words int, known double"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent `words` by falling count. The other arrays have one more entry, for all the rest.
+    """The frequent `words` by falling count. The other arrays have one more entry, for the rest.
 
-    `inputs` is a word's embedding (0 is the edge of a text), and `log_shares` its share of its class,
-    which for the rest is that of a single occurrence.
+    `inputs` is a word's embedding (0 is the edge of a text), and `log_shares` its share of its
+    class, which for the rest is that of a single occurrence.
     """
 
     words: np.ndarray
@@ -87,12 +87,13 @@ def fit_masked_model(
     frequent_words: int = 1 << 21,
     seed: int = 0,
 ) -> MaskedModel:
-    """Count and learn from every word of every `text`; null texts have none, and copies count again.
+    """Count and learn from every word of every `text`, copies included; null texts have none.
 
-    Words lie between ASCII white space and keep their case and punctuation. A word is frequent if it
-    makes up one in `frequent_words` of the corpus, so no more than that many can be. The commonest
-    `embedded_words` have embeddings of their own, and the others that of their class. An epoch deals
-    the documents into `averagings` lots. The weights depend a little on how the rows are partitioned.
+    Words lie between ASCII white space and keep their case and punctuation. A word is frequent if
+    it makes up one in `frequent_words` of the corpus, so no more than that many can be. The
+    commonest `embedded_words` have embeddings of their own, and the others that of their class. An
+    epoch deals the documents into `averagings` lots. The weights depend a little on how the rows
+    are partitioned.
     """
     texts = documents.select("text")
     partial_counts = texts.mapInArrow(_count_words, "word long, count long")

@@ -37,7 +37,7 @@ class Mix:
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """Every document with its source's figures and the words `taken` from it, repeats counted."""
+        """Every document with its source's figures and its words `taken`, repeats counted."""
         taken = self.schedule.groupBy(*BY_DOCUMENT.columns).agg(F.sum("words").alias("taken"))
         documents = lookup(key_join(self.sizes, taken, BY_DOCUMENT), self.targets, BY_SOURCE)
         return documents.fillna({"taken": 0}).drop("text_hash")
@@ -81,7 +81,7 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Deal a repeating pattern of weights to the sources, in order of their names with null last."""
+    """Deal a repeating pattern of weights to the sources, by name with null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
     return sizes.select("source").distinct().withColumn("weight", weight)

@@ -142,7 +142,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
 
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """The lists as rows of one width: doubles where those multiply exactly, else Python integers."""
+    """The lists as rows of one width: doubles if those multiply exactly, else Python integers."""
     lists = [side.combine_chunks() for side in sides]
     lengths = [side.value_lengths().to_numpy() for side in lists]
     width = max(int(length.max(initial=1)) for length in lengths)

@@ -1,9 +1,9 @@
 """Removing passages that an earlier document has too, by Rabin-Karp hashes of word windows.
 
 Every window is hashed and counted. A row per window would be many times the corpus, so windows
-travel in runs, as in k-mer counting: a window's route is the lowest hash of the short phrases in it.
-Equal windows have equal routes, and so do most neighbours, which then share one row. Two windows
-count as equal when they meet on a route with the same 64-bit hash.
+travel in runs, as in k-mer counting: a window's route is the lowest hash of the short phrases in
+it. Equal windows have equal routes, and so do most neighbours, which then share one row. Two
+windows count as equal when they meet on a route with the same 64-bit hash.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Suffix arrays and longest-previous-factor arrays (Crochemore and Ilie, 2008) of a task's bytes."""
+"""Suffix arrays and longest-previous-factor arrays (Crochemore and Ilie, 2008) within a task."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ suffixes are partitioned by their anchor, the lowest hash of the short strings i
 `min_length` bytes. Suffixes that match that far have the same anchor, and so do most neighbours,
 which form one segment of text.
 
-1. Only the places of segments are shuffled. An anchor that occurs once has no match, and is dropped.
+1. Only the places of segments are shuffled. An anchor that occurs once has no match, and goes.
 2. Identical segments are combined before any bytes move, however many copies there are.
 3. The suffixes of the remaining segments are sorted anchor by anchor, and their longest previous
    factors tell the later copies and where each came from.
@@ -266,7 +266,7 @@ def _repeated(data: np.ndarray, starts: np.ndarray, length: int, keep_first: boo
 
 
 def _parts(data: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
-    """Deal suffixes into parts small enough to sort, with those that start alike in the same part."""
+    """Deal suffixes into parts small enough to sort, keeping those that start alike together."""
     count = -(-len(starts) // SUFFIXES_PER_SORT)
     parts = np.zeros(len(starts), np.uint16)
     for begin in range(0, len(starts) if count > 1 else 0, SUFFIXES_PER_SORT):

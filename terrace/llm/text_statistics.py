@@ -88,7 +88,7 @@ def _of_lines(words: Words, rolling: RollingHash) -> dict[str, np.ndarray]:
 
 
 def _repetition(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the share of its hashes that repeat an earlier one, and that repeat its commonest."""
+    """Per text, the shares of its hashes that repeat any earlier one, and its commonest one."""
     keys = np.sort(owners_of(counts) << 44 | (hashes >> 20).view(np.int64))
     starts, lengths = runs(keys)
     owners, repeats = keys[starts[lengths > 1]] >> 44, lengths[lengths > 1] - 1

@@ -43,11 +43,15 @@ class WindowNetwork:
         bias[:, 0] = np.log(class_counts / class_counts.sum())
         return weights
 
-    def log_chances(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log_chances(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         *_, logits = self._forward(weights, contexts)
         return logits[targets, np.arange(len(targets))] - np.log(np.exp(logits).sum(axis=0))
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the mean negative log-likelihood."""
         _, first, _, second, _ = self._layers(weights)
         embedded, hidden, logits = self._forward(weights, contexts)

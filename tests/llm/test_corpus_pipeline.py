@@ -15,7 +15,8 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     labels = [(n, int(n < 200)) for n in range(300) if n % 5 or n >= 100]
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
-    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    items = frame(spark, [(1, ITEM)], "item_id long, text string")
+    items.write.parquet(f"{path}/benchmark.parquet")
     return path
 
 

@@ -72,6 +72,7 @@ def test_the_sample_matches_a_search_for_every_item(spark):
             yield number, " ".join(re.findall(r"[^\W_]+", text.casefold()))
 
     items = [text for _, text in plain("benchmark", "item_id")]
-    expected = [(n, any(item in text for item in items)) for n, text in plain("documents", "doc_id")]
+    texts = plain("documents", "doc_id")
+    expected = [(n, any(item in text for item in items)) for n, text in texts]
     report = from_exports.contaminated_documents(spark, sample_dir("sf0.01"))
     assert_rows(report.select("doc_id", "contaminated"), expected)

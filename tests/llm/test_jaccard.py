@@ -33,7 +33,8 @@ def brute_components(rows, width, percent):
 
 def mixed_rows():
     base, chain, long = prose(1, 120), prose(2, 400).split(), prose(3, 120_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", base, base.upper(), long, edited(long, 99, 0)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", base, base.upper()]
+    texts += [long, edited(long, 99, 0)]
     texts += [edited(base, 1 + seed % 4, seed) for seed in range(60)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     texts += [prose(seed, 14, "a") for seed in range(100)]

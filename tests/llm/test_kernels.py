@@ -51,14 +51,15 @@ def test_rolling_hashes_depend_on_content_and_not_on_place():
 def test_spans_that_touch_or_overlap_merge():
     kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     spans = pa.array([[(5, 9), (0, 3), (3, 4), (6, 7)], None, [(0, 1)]], kind)
-    assert merged_spans(spans).to_pylist() == pa.array([[(0, 4), (5, 9)], [], [(0, 1)]], kind).to_pylist()
+    expected = pa.array([[(0, 4), (5, 9)], [], [(0, 1)]], kind)
+    assert merged_spans(spans).to_pylist() == expected.to_pylist()
 
 
 @quick
 @given(st.text("ab\x00", min_size=6, max_size=60))
 def test_longest_previous_factors_match_brute_force(text):
     def shared(one, other):
-        return max(size for size in range(7) if text[one : one + size] == text[other : other + size])
+        return max(n for n in range(7) if text[one : one + n] == text[other : other + n])
 
     starts = np.arange(len(text) - 5)
     lengths, sources = longest_previous_factors(np.frombuffer(text.encode(), np.uint8), starts, 6)

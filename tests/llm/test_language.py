@@ -38,14 +38,17 @@ def test_texts_without_a_letter_are_undetermined(spark, dictionaries):
     judged = identify_languages(documents(spark, enumerate(ODD_TEXTS)), dictionaries).collect()
     assert len(judged) == len(ODD_TEXTS)
     for row in judged:
-        lettered = any(character.isalpha() for character in row.text or "")
-        assert (row.best_lang in ALPHABETS) if lettered else (row.best_lang, row.score) == ("und", 0)
+        if any(character.isalpha() for character in row.text or ""):
+            assert row.best_lang in ALPHABETS
+        else:
+            assert (row.best_lang, row.score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark, dictionaries):
     twins = {"y": dictionaries["aa"], "x": dictionaries["aa"]}
     judged = identify_languages(documents(spark, [(1, prose(1, 50))]), twins)
-    assert_rows(judged.select("best_lang", "score", "margin", "accepted_lang"), [("x", 0.5, 0, "und")])
+    verdict = judged.select("best_lang", "score", "margin", "accepted_lang")
+    assert_rows(verdict, [("x", 0.5, 0, "und")])
 
 
 def test_empty_tables_and_a_single_tiny_language(spark, dictionaries):

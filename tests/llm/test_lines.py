@@ -32,7 +32,8 @@ def test_odd_rows_and_common_lines_match_brute_force(spark, as_if_large, length)
     draw, choices = random.Random(0), ["a", "a", " a\r", "b", "c", "d", "é", "", " "]
     texts = ["\n".join(draw.choices(choices, k=draw.randrange(25))) for _ in range(120)]
     long = "\n".join(f"line number {number % 30_000}" for number in range(40_000))
-    rows = [*enumerate([*ODD_TEXTS, *texts, long], -5), (None, texts[0]), *[(900, "p\nq\nr\ns")] * 2]
+    rows = [*enumerate([*ODD_TEXTS, *texts, long], -5), (None, texts[0])]
+    rows += [(900, "p\nq\nr\ns")] * 2
     result = remove_repeated_lines(documents(spark, rows), length)
     assert_rows(result.select(*COLUMNS), brute_force(rows, length))
 

@@ -87,7 +87,7 @@ def test_texts_hold_exactly_the_words_taken(mix, corpus, rows):
 
 def test_unweighted_sources_give_nothing_and_dry_ones_all_they_may(spark):
     sizes = measure(documents(spark, [(1, "a b", "x"), (2, "c", "y"), (3, "d", "z")], SOURCE))
-    weights = frame(spark, [("x", 1.0), ("y", -1.0), ("other", 5.0)], "source string, weight double")
+    weights = frame(spark, [("x", 1.0), ("y", -1.0), ("w", 5.0)], "source string, weight double")
     usage = plan_mix(sizes, weights, budget=100, max_epochs=3).usage()
     assert_rows(usage.select("doc_id", "target", "taken"), [(1, 6, 6), (2, 0, 0), (3, 0, 0)])
 

@@ -20,7 +20,8 @@ def model(spark):
     texts = [prose(seed, 40 + seed * 7 % 300) for seed in range(300)]
     rows = [(n, text if n % 4 else spoiled(text, n)) for n, text in enumerate(texts)]
     marks = [(n, int(n % 4 > 0)) for n in range(300)] + [(None, 0), (1, None), (2, 7), (3, 1)]
-    return fit_quality_model(documents(spark, [*rows, (None, "x"), (999, None)]), labels(spark, marks))
+    corpus = documents(spark, [*rows, (None, "x"), (999, None)])
+    return fit_quality_model(corpus, labels(spark, marks))
 
 
 def test_new_junk_goes_and_new_prose_stays_unchanged(spark, model):

@@ -41,7 +41,8 @@ def test_odd_rows_and_chance_repeats_match_brute_force(spark, window):
 def test_a_passage_in_most_documents_and_very_long_texts(spark, as_if_large):
     passage, long = prose(1, 45), prose(2, 150_000)
     texts = [f"{prose(seed, 4, 'a')} {passage} {prose(-seed, 4, 'a')}" for seed in range(900)]
-    check(spark, list(enumerate([*texts, long, edited(long, 500, 3), "x " * 80_000, "x " * 70_000])), 50)
+    texts += [long, edited(long, 500, 3), "x " * 80_000, "x " * 70_000]
+    check(spark, list(enumerate(texts)), 50)
 
 
 def test_white_space_outside_the_spans_stays(spark):

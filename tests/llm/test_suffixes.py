@@ -33,7 +33,9 @@ def check(spark, rows, length, keep_first, **options):
     assert_rows(found, brute_force(rows, length, keep_first))
 
 
-@pytest.mark.parametrize(("length", "keep_first"), [(2, True), (14, True), (14, False), (40, False)])
+@pytest.mark.parametrize(
+    ("length", "keep_first"), [(2, True), (14, True), (14, False), (40, False)]
+)
 def test_odd_rows_and_chance_repeats_match_brute_force(spark, length, keep_first):
     passage, twice = prose(1, 30, "éàxyz"), prose(2, 30)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed, 40, "ab") for seed in range(30))]
@@ -46,7 +48,8 @@ def test_odd_rows_and_chance_repeats_match_brute_force(spark, length, keep_first
 def test_a_passage_in_most_documents(spark, as_if_large, keep_first, limit):
     passage = prose(1, 12) + "-" * 200
     texts = [f"{prose(seed, 9, 'ab')}{passage}{prose(-seed, 9, 'ab')}" for seed in range(900)]
-    check(spark, list(enumerate(texts + texts[:1] * 300)), 100, keep_first, segments_per_anchor=limit)
+    rows = list(enumerate(texts + texts[:1] * 300))
+    check(spark, rows, 100, keep_first, segments_per_anchor=limit)
 
 
 def test_very_long_texts_also_in_repeated_rows(spark):

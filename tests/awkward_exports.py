@@ -19,6 +19,7 @@ MEMBER_TEXT = ("user_id", "age", "created_date", "updated_date", "salary", "last
 SETTING_TEXT = ("user_id", "updated_date", "plan_name", "newsletter", "playback_speed")
 SCHEMAS = {
     "raw_views": {**dict.fromkeys(VIEW, TEXT), "file_id": LONG, "landed_at": TIME},
+    "view_deliveries": {**dict.fromkeys(VIEW, TEXT), "file_id": LONG, "landed_at": TIME},
     "view_files": {"file_id": LONG, "file_name": TEXT, "body": TEXT, "landed_at": TIME},
     "app_messages": {"line_id": LONG, "payload": TEXT, "landed_at": TIME},
     "player_views": {
@@ -101,6 +102,7 @@ BODIES = {
     "short.csv": "timestamp,user_id\n2025-05-10,di,tv,1,2\n",
     "anonymous.csv": "timestamp,platform\n2025-05-10,tv\n",
     "headless.csv.gz": "2025-05-10,ed,tv,1,2\n2025-05-11,ed,tv,1,2\n",
+    "ragged.csv": f'{HEADER}\n2025-05-10,"fy\rweb",tv\n2025,g\ra\n\t\n2025,wide{",x" * 21_000}\n',
     "bare.csv": HEADER,
     "blank.csv": "\N{BOM} \r\n\n",
     "empty.csv": "",
@@ -154,6 +156,11 @@ def _tables(chance: random.Random) -> dict[str, list[tuple]]:
     for file_id, content in {6: resent, 7: resent[::-1], 8: resent * 2, 9: resent}.items():
         views += [(*row, file_id, LANDINGS[-1 if file_id < 9 else 0]) for row in content]
 
+    # One name is sent again unchanged, and another corrected at the same size and then restored.
+    redelivered = [(*row, 10, at) for at in LANDINGS[::2] for row in resent]
+    for user, at in zip(("ab", "ba", "ab"), (LANDINGS[0], *LANDINGS[4:])):
+        redelivered.append(("2025-05-10", user, None, "1", "1", 11, at))
+
     device_ids = [None, ""] * 40 + [f"d{number}" for number in range(400)]
     devices = [None] * 40 + [{"device_id": name, "model": None} for name in device_ids]
     wide_ids = [None, 1, 2, 3, 2**40, 2**41]
@@ -167,6 +174,7 @@ def _tables(chance: random.Random) -> dict[str, list[tuple]]:
     setting = ([*USERS[:8], "new"], DATES, PLANS, [None, "", " T ", "no", "on"], NUMBERS, LANDINGS)
     return {
         "raw_views": views,
+        "view_deliveries": views + redelivered,
         "view_files": [(number, *file, LANDINGS[0]) for number, file in enumerate(BODIES.items())],
         "app_messages": [(number, text, LANDINGS[0]) for number, text in enumerate(payloads)],
         "player_views": reports,

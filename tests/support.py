@@ -20,6 +20,7 @@ from terrace.sql import TYPED_EXPORTS
 EXPORTS = (
     "raw_views",
     "view_files",
+    "view_deliveries",
     "app_messages",
     "player_views",
     "raw_members",
@@ -32,6 +33,9 @@ VIEW_SCHEMA = "timestamp timestamp, user_id string, platform string, course_id i
 
 
 def local_session(scratch: Path) -> SparkSession:
+    """The process's one session; only the first call's scratch folder is used."""
+    if running := SparkSession.getActiveSession():
+        return running
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",

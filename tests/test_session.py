@@ -21,8 +21,9 @@ def test_a_users_own_settings_are_kept(spark, set_conf):
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert new_workspace(spark).startswith(folder) and new_workspace(spark) != new_workspace(spark)
-    assert cut_lineage(spark.range(3)).count() == 3
-    assert folder in spark.sparkContext.getCheckpointDir()
+    stored = cut_lineage(spark.range(3))
+    assert stored.count() == 3 and stored.inputFiles()
+    assert all(f"{folder}/" in file for file in stored.inputFiles())
 
 
 def test_only_a_single_machine_may_fall_back_to_a_temporary_folder(monkeypatch, tmp_path):

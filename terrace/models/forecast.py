@@ -5,15 +5,16 @@ Most groups are too small to show a weekly rhythm of their own, so the model poo
     views = typical total on that weekday * the group's share of the total
 
 The typical total is the weekday's median. Days far from it, such as a campaign or an outage, are
-left out when the shares are fitted, and recent days weigh more so that the level follows a trend.
+left out when the shares are fitted. All history counts, but recent days weigh more, so that the
+level follows a trend and the stray days of wrong clocks have no say.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,11 @@ from terrace.operators.columns import PART_OF_DAY, with_part_of_day, with_values
 from terrace.session import cut_lineage
 
 WEEK = 7
-FITTED_DAYS = 12 * WEEK
 HALF_LIFE_DAYS = 28
 # A day is ordinary if its total is within this factor of what is typical for it.
 ORDINARY_FACTOR = 1.25
+# How much the median of all days counts towards a weekday's, which matters if it has none lately.
+POOLED_WEIGHT = 0.01
 
 
 def forecast_traffic(views: DataFrame, first_day: date | None = None) -> DataFrame:
@@ -37,17 +39,15 @@ def forecast_traffic(views: DataFrame, first_day: date | None = None) -> DataFra
     start = F.lit(first_day or utc_second().date())
     age = F.datediff(start, F.to_date("timestamp"))
     past = with_part_of_day(with_values(views, "platform").where(F.col("timestamp") < start))
-    # Older days only say which groups exist, so they are lumped together.
-    fitted_age = F.when(age <= FITTED_DAYS, age).alias("age")
-    daily = cut_lineage(past.groupBy("platform", PART_OF_DAY, fitted_age).count())
-    totals = dict(with_values(daily, "age").groupBy("age").sum("count").collect())
-    typical, weights = _fit_rhythm(totals)
+    daily = cut_lineage(past.groupBy("platform", PART_OF_DAY, age.alias("age")).count())
+    totals = daily.groupBy("age").agg(F.sum("count").alias("total")).toArrow().sort_by("age")
+    typical, weights = _fit_rhythm(totals["age"].to_numpy(), totals["total"].to_numpy())
+    by_age = views.sparkSession.createDataFrame(pa.table({"age": totals["age"], "weight": weights}))
 
     count, ahead = F.col("count"), F.col("ahead")
     last_week = [F.sum(F.when(F.col("age") == n, count).otherwise(0)) for n in range(WEEK, 0, -1)]
-    share = F.sum(count * F.get(F.lit(weights), F.col("age") - 1))
-    groups = daily.groupBy("platform", PART_OF_DAY).agg(
-        F.coalesce(share, F.lit(0.0)).alias("share"), F.array(*last_week).alias("last_week")
+    groups = daily.join(by_age, "age").groupBy("platform", PART_OF_DAY).agg(
+        F.sum(count * F.col("weight")).alias("share"), F.array(*last_week).alias("last_week")
     )
     return groups.select("*", F.posexplode("last_week").alias("ahead", "last_week_views")).select(
         "platform",
@@ -58,19 +58,28 @@ def forecast_traffic(views: DataFrame, first_day: date | None = None) -> DataFra
     )
 
 
-def _fit_rhythm(totals: Mapping[int, int]) -> tuple[list[float], list[float]]:
-    """From the total views by age in days: each coming day's typical total, and a weight per age.
+def _fit_rhythm(ages: np.ndarray, totals: np.ndarray) -> tuple[list[float], np.ndarray]:
+    """From the days with views, by rising age: each coming day's typical total, and their weights.
 
     A group's share is the weighted sum of its daily views.
     """
-    ages = np.arange(1, max([WEEK, *totals]) + 1)
-    actual = np.array([totals.get(age, 0) for age in ages], float)
-    weekday = -ages % WEEK
-    typical = np.array([np.median(actual[weekday == day]) for day in range(WEEK)])
-    expected = typical[weekday]
+    if not len(ages):
+        return [0.0] * WEEK, np.zeros(0)
+    recency, weekday = 0.5 ** ((ages - ages[0]) / HALF_LIFE_DAYS), -ages % WEEK
+    pooled = _weighted_median(totals, recency)
+    typical = [
+        _weighted_median(np.append(totals[days], pooled), np.append(recency[days], POOLED_WEIGHT))
+        for days in (weekday == day for day in range(WEEK))
+    ]
+    expected = np.array(typical)[weekday]
     # Judging a day against the weeks around it keeps steady growth from looking like a peak.
-    ratio = actual / np.maximum(expected, 1)
-    level = np.array([np.median(ratio[abs(ages - age) <= WEEK]) for age in ages])
+    ratio = totals / expected
+    around = zip(np.searchsorted(ages, ages - WEEK), np.searchsorted(ages, ages + WEEK, "right"))
+    level = np.array([np.median(ratio[start:end]) for start, end in around])
     ordinary = (ratio <= level * ORDINARY_FACTOR) & (ratio >= level / ORDINARY_FACTOR)
-    weights = ordinary * 0.5 ** (ages / HALF_LIFE_DAYS)
-    return typical.tolist(), (weights / (weights @ expected or 1)).tolist()
+    weights = ordinary * recency
+    return typical, weights / (weights @ expected or 1)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))

@@ -22,14 +22,15 @@ from terrace.session import cut_lineage
 RECENT_DAYS = 28
 HORIZON_DAYS = 14
 PLANS = ("trial", "annual", "family")
-# With fewer examples of either outcome, everybody gets the overall rate instead of a fitted score.
-MIN_EXAMPLES = 10
+# Days before the recent ones fade, so they weigh alike at both cutoffs however long history is.
+HALF_LIFE_DAYS = 14
 
 
 def lapse_scores(views: DataFrame, members: DataFrame, cutoff: datetime | None = None) -> DataFrame:
     """For each user with `recent_views`, the chance of no view in the two weeks from the cutoff.
 
-    Only views timestamped, and member records landed, before the cutoff (by default now) count.
+    Only views timestamped, and member records landed, before the cutoff (by default now) count. If
+    the past holds only one outcome there is nothing to tell apart, and all get its smoothed rate.
     """
     cutoff = utc_second(cutoff)
     profiles = cut_lineage(
@@ -41,7 +42,7 @@ def lapse_scores(views: DataFrame, members: DataFrame, cutoff: datetime | None =
     known, current = (examples.where(F.col("shift") == shift) for shift in (HORIZON_DAYS, 0))
 
     total, lapsed = known.agg(F.count("*"), F.count_if(F.col("lapsed") == 1)).first()
-    if min(lapsed, total - lapsed) < MIN_EXAMPLES:
+    if lapsed in (0, total):
         scored = current.withColumn("lapse_score", F.lit((lapsed + 1) / (total + 2)))
     else:
         logistic = GeneralizedLinearRegression(
@@ -74,21 +75,21 @@ def _at_both_cutoffs(rows: DataFrame) -> DataFrame:
 
 def _activity(views: DataFrame, cutoff: datetime) -> DataFrame:
     ago = _days_before(cutoff, "timestamp")
-    earliest = cutoff - timedelta(days=HORIZON_DAYS + 2 * RECENT_DAYS)
     daily = (
         with_values(views, "user_id")
-        .where((F.col("timestamp") >= earliest) & (F.col("timestamp") < cutoff))
+        .where(F.col("timestamp") < cutoff)
         .groupBy("user_id", F.ceil(ago).alias("day"))
         .agg(F.count("*").alias("views"), F.min(ago).alias("ago"))
     )
     day = F.col("day") - F.col("shift")
     recent = day.between(1, RECENT_DAYS)
+    faded = F.when(day > RECENT_DAYS, F.pow(0.5, (day - RECENT_DAYS) / HALF_LIFE_DAYS))
     activity = _at_both_cutoffs(daily).groupBy("user_id", "shift").agg(
         F.sum(F.when(recent, F.col("views"))).alias("recent_views"),
         F.min(F.when(recent, F.col("ago") - F.col("shift"))).alias("idle_days"),
         F.count_if(recent).alias("active_days"),
         F.count_if(day.between(1, 7)).alias("active_last_week"),
-        F.count_if(day.between(RECENT_DAYS + 1, 2 * RECENT_DAYS)).alias("active_earlier"),
+        F.zeroifnull(F.sum(faded)).alias("active_earlier"),
         F.every(day > 0).cast("double").alias("lapsed"),
     )
     return with_values(activity, "recent_views")

@@ -1,25 +1,21 @@
 """Connected components and PageRank on edge tables.
 
-Both iterate, and keep each iteration's result in the shared folder so that losing an executor
-costs at most one iteration.
+Both iterate, and keep their state in the shared folder so that losing an executor costs few steps.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.columns import with_values
 from terrace.operators.joins import Key, lookup
 from terrace.operators.kernels import collapse_to_stars
-from terrace.session import cached, cut_lineage
+from terrace.session import cut_lineage
 
-# Up to this many nodes and edges (some 20 MB), scheduling an iteration costs more than doing it.
-SMALL_GRAPH = 1_000_000
+STEPS_PER_CUT = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,60 +60,45 @@ def _hook(stars: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    small_graph: int = SMALL_GRAPH,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """The weighted PageRank `score` of each `node`, from edges (`source`, `target`, `weight`).
 
     A walk follows an edge with probability `damping` and otherwise jumps to any node, as it always
     does from a node without edges. Scores sum to 1, and their errors to at most `tolerance`.
+
+    How much jumps decides only the scale of the limit. So it is held fixed for several steps, each
+    one join and one aggregation, and measured again when their result is stored.
     """
-    with cached(nodes), cached(edges):
-        node_count = nodes.count()
-        if node_count == 0:
-            return nodes.withColumn("score", F.lit(0.0))
-        iterations = math.ceil(math.log(tolerance / 2) / math.log(damping))
-        if node_count + edges.count() <= small_graph:
-            return _rank_small_graph(nodes, edges, damping, iterations)
-        return _rank_large_graph(nodes, edges, node_count, damping, iterations, tolerance)
-
-
-def _rank_small_graph(
-    nodes: DataFrame, edges: DataFrame, damping: float, iterations: int
-) -> DataFrame:
-    names = nodes.toArrow()["node"].sort()
-    links = edges.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
-    weight, size = links["weight"].to_numpy(), len(names)
-    chance = damping * weight / np.bincount(source, weight, size)[source]
-    score = np.full(size, 1 / size)
-    for _ in range(iterations):
-        followed = np.bincount(target, score[source] * chance, size)
-        score = followed + (1 - followed.sum()) / size
-    return nodes.sparkSession.createDataFrame(pa.table({"node": names, "score": score}))
-
-
-def _rank_large_graph(
-    nodes: DataFrame, edges: DataFrame, size: int, damping: float, iterations: int, tolerance: float
-) -> DataFrame:
-    by_source = Key.of("source")
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    steps = cut_lineage(lookup(edges, totals, by_source).select("source", "target", chance))
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(iterations):
-        arriving = (
-            lookup(steps, scores.toDF("source", "score"), by_source)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("chance")).alias("followed"))
-        )
-        both = cut_lineage(scores.join(arriving, "node", "left").fillna({"followed": 0.0}))
-        score = F.col("followed") + (1 - both.agg(F.sum("followed")).first()[0]) / size
-        moved = both.agg(F.sum(F.abs(score - F.col("score")))).first()[0]
-        scores = both.select("node", score.alias("score"))
-        if moved * damping / (1 - damping) <= tolerance:
-            break
-    return scores
+    moves = lookup(edges, totals, Key.of("source")).select("source", "target", chance)
+    # An edge from each node to itself keeps it in the result, and carries the share that jumps.
+    stays = nodes.select(F.col("node").alias("source")).join(totals, "source", "left")
+    jumping = F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("jumping")
+    stays = stays.select("source", F.col("source").alias("target"), jumping)
+    links = cut_lineage(moves.unionByName(stays, allowMissingColumns=True).hint("rebalance"))
+
+    score, total, error = F.col("score"), 1.0, math.inf
+    scores = with_values(links, "jumping").select(
+        F.col("source").alias("node"), F.lit(1.0).alias("score"), "jumping"
+    )
+    jump = scores.agg(F.avg("jumping")).first()[0]
+    while jump is not None and error > tolerance:
+        for _ in range(STEPS_PER_CUT):
+            scores = _walk(scores, links, jump)
+        scores = cut_lineage(scores)
+        total, jump, moved = scores.agg(
+            F.sum(score), F.avg(score * F.col("jumping")), F.sum(F.abs(score - F.col("previous")))
+        ).first()
+        error = 2 * moved / total * damping / (1 - damping)
+    return scores.select("node", (score / total).alias("score"))
+
+
+def _walk(scores: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+    leaving = links.join(scores.select(F.col("node").alias("source"), "score"), "source")
+    return leaving.groupBy(F.col("target").alias("node")).agg(
+        (F.zeroifnull(F.sum(F.col("score") * F.col("chance"))) + jump).alias("score"),
+        F.max(F.when(F.isnotnull("jumping"), F.col("score"))).alias("previous"),
+        F.max("jumping").alias("jumping"),
+    )

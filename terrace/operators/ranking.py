@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.operators.joins import Key, key_join
+
 
 def top_k(rows: DataFrame, by: str, order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
@@ -20,29 +22,38 @@ def top_k(rows: DataFrame, by: str, order: Sequence[Column], k: int, rank: str)
 def lower_median(
     histogram: DataFrame, by: str, value: str, weight: str, band_width: float
 ) -> DataFrame:
-    """The exact median of `value` per group; of two middle values the lower.
+    """The exact median of `value` per group; of two middle values the lower."""
+    return exact_percentiles(histogram, by, value, weight, band_width, [50]).select(by, value)
+
+
+def exact_percentiles(
+    histogram: DataFrame, by: str, value: str, weight: str, band_width: float, wanted: Sequence[int]
+) -> DataFrame:
+    """Per group and `percentile`, the lowest `value` that reaches it, and the group's `total`.
 
     `histogram` has one row per group and value, which occurs `weight` times. A first pass adds the
-    weights up in bands of `band_width` and finds the band with the middle value; a second orders
-    that band alone. Null values are ignored, and a group with no others has no row.
+    weights up in bands of `band_width` and finds each percentile's band; a second orders that band
+    alone. Null values are ignored, and a group with no others has no row.
     """
     banded = histogram.where(F.col(value).isNotNull()).select(
         by, value, F.col(weight).alias("weight"), F.floor(F.col(value) / band_width).alias("band")
     )
     group = Window.partitionBy(by)
-    middle = F.call_function("div", F.sum("weight").over(group) + 1, F.lit(2))
-    below = F.sum("weight").over(group.orderBy("band")) - F.col("weight")
-    middle_bands = (
+    chosen_bands = (
         banded.groupBy(by, "band")
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("place", middle - below)
+        .withColumn("total", F.sum("weight").over(group))
+        .withColumn("below", F.sum("weight").over(group.orderBy("band")) - F.col("weight"))
+        .withColumn("percentile", F.explode(F.lit(list(wanted))))
+        .withColumn("place", F.expr("greatest((total * percentile + 99) div 100, 1) - below"))
         .where(F.col("place").between(1, F.col("weight")))
-        .drop("weight")
+        .drop("weight", "below")
     )
+    in_band = Window.partitionBy(by, "percentile").orderBy(value)
     return (
-        banded.join(middle_bands, [by, "band"])
-        .withColumn("reached", F.sum("weight").over(group.orderBy(value)))
+        key_join(banded, chosen_bands, Key.of(by, "band", null_safe=True), "inner")
+        .withColumn("reached", F.sum("weight").over(in_band))
         .where(F.col("reached") >= F.col("place"))
-        .groupBy(by)
+        .groupBy(by, "percentile", "total")
         .agg(F.min(value).alias(value))
     )

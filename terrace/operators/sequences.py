@@ -24,12 +24,15 @@ def value_changes(
     ties: Sequence[str],
     value: str,
     with_first: bool = False,
-    slot: timedelta = timedelta(hours=1),
+    slot: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """The rows whose `value` differs from the entity's row before: entity, time, `previous`, value.
 
     Rows are ordered by `time`, then by `ties` with nulls first. Rows without an entity, time or
     value are left out. `with_first` adds each entity's first row, whose `previous` is null.
+
+    A task holds an entity's rows of one `slot`, or two rows of each of its slots. With minutes,
+    both stay near a million rows even for an entity with half a trillion rows a year.
     """
     in_slot = Window.partitionBy(entity, "_slot").orderBy(time, *ties)
     marked = (

@@ -1,4 +1,4 @@
-"""Figures from mergeable sketches, whose size doesn't grow with the group that they describe."""
+"""Figures from sketches and histograms, whose size doesn't grow with the group they describe."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from terrace.functions.times import week_start
 from terrace.operators.columns import with_values
+from terrace.operators.ranking import exact_percentiles
 
 # 2^13 registers: at most about 4 KB per sketch, for a standard error of 1.2 percent.
 AUDIENCE_PRECISION = 13
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2000
+DELAY_BAND_SECONDS = 86_400
 # Tracking this many accounts per course keeps counts within 0.25 percent of the course's views.
 TRACKED_ACCOUNTS = 1500
+# Sketches merge within teams of this many tasks first, so no task gets one from every other.
+TASKS_PER_MERGE = 1024
 
 
 def daily_audience_sketches(views: DataFrame) -> DataFrame:
@@ -42,20 +44,17 @@ def audience_estimates(sketches: DataFrame) -> DataFrame:
 def arrival_delays(rows: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Percentiles per platform of the whole seconds from a typed row's time to its `landed_at`.
 
-    They show how far back a job must look to catch a given share of late views.
+    They show how far back a job must look to catch a given share of late views. Rows are counted
+    per second of delay, so the calendar bounds what is shuffled, and the percentiles are exact.
     """
     delay = F.unix_micros("landed_at") - F.unix_micros("timestamp")
     second = F.lit(1_000_000)
     seconds = F.call_function("div", delay - F.pmod(delay, second), second)
-    fractions = [percentile / 100 for percentile in percentiles]
-    timed = _in_few_tasks(with_values(rows, "timestamp"))
-    summaries = timed.groupBy("platform").agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx(seconds, fractions, PERCENTILE_ACCURACY).alias("delays"),
-    )
-    pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "delays"))
-    listed = summaries.select("platform", "row_count", pairs.alias("percentile", "delay_seconds"))
-    return listed.select("platform", "percentile", "row_count", "delay_seconds")
+    timed = with_values(rows, "timestamp", "landed_at")
+    counts = timed.groupBy("platform", seconds.alias("delay_seconds")).count()
+    return exact_percentiles(
+        counts, "platform", "delay_seconds", "count", DELAY_BAND_SECONDS, percentiles
+    ).withColumnRenamed("total", "row_count")
 
 
 def heavy_viewers(views: DataFrame, share: float = 0.05) -> DataFrame:
@@ -64,26 +63,19 @@ def heavy_viewers(views: DataFrame, share: float = 0.05) -> DataFrame:
     One frequent-items sketch per course stands in for a count per course and account. The bar is
     a tenth below `share`, so that the sketch's error never hides an account that reaches it.
     """
-    bar = 0.9 * share
-    leaders = F.call_function(
-        "approx_top_k", F.col("user_id"), F.lit(int(1 / bar) + 1), F.lit(TRACKED_ACCOUNTS)
-    )
+    bar, tracked = 0.9 * share, F.lit(TRACKED_ACCOUNTS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / bar) + 1))
     per_course = (
-        _in_few_tasks(with_values(views, "user_id", "course_id"))
+        with_values(views, "user_id", "course_id")
+        .withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        .groupBy("course_id", "team")
+        .agg(sketch.alias("sketch"), F.count("*").alias("views"))
         .groupBy("course_id")
-        .agg(leaders.alias("leaders"), F.count("*").alias("course_views"))
+        .agg(leaders.alias("leaders"), F.sum("views").alias("course_views"))
     )
     listed = per_course.select(
         "course_id", F.inline("leaders").alias("user_id", "approx_views"), "course_views"
     )
     return listed.where(F.col("approx_views") >= bar * F.col("course_views"))
-
-
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Tie the number of tasks to the cluster's size instead of the input's.
-
-    One task merges all of a group's sketches, and there is a sketch from every task before it.
-    """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))

@@ -140,6 +140,29 @@ def test_forecast_beats_repeating_last_week(spark, spring):
     assert fitted < 0.9 * naive
 
 
+def views_days_ago(spark, *views):
+    """Views from tuples (days before the cutoff, user, platform), which may stop short."""
+    return make_views(spark, *((f"{CUTOFF - timedelta(days):%F}", *rest) for days, *rest in views))
+
+
+def test_the_forecast_uses_old_history_and_shrugs_off_wrong_clocks(spark):
+    daily = [(days, "ann", "web" if days < 100 else "tv") for days in range(1, 120)] * 10
+    wrong = [(20_000 + days, "ann", "web") for days in range(200)]
+    forecast = forecast_traffic(views_days_ago(spark, *daily, *wrong), CUTOFF.date())
+    means = dict(forecast.groupBy("platform").avg("predicted_views").collect())
+    assert 0.1 < means["tv"] < 1 and means["web"] + means["tv"] == pytest.approx(10)
+
+
+def test_five_lapsers_are_enough_to_learn_from_and_old_views_count(spark, awkward_dir):
+    lapsers = [(days, f"gone{n}") for n in range(5) for days in (20 + n, 40)]
+    regulars = [(days, f"here{n}") for n in range(20) for days in range(1 + n % 3, 60, 3)]
+    twins = [(5, "new"), (5, "old"), (90, "old")]
+    views = views_days_ago(spark, *lapsers, *regulars, *twins)
+    scored = lapse_scores(views, read_member_records(spark, awkward_dir), CUTOFF)
+    scores = dict(scored.select("user_id", "lapse_score").collect())
+    assert scores["gone0"] > 0.5 > scores["here0"] and scores["old"] < scores["new"]
+
+
 def test_what_happens_after_the_cutoff_changes_nothing(spark):
     data_dir = sample_dir("sf0.001")
     views, members = read_views(spark, data_dir), read_member_records(spark, data_dir)

@@ -65,6 +65,15 @@ def test_value_changes_are_found_within_and_across_slots(spark, chance):
     assert_rows(value_changes(events, "who", "at", ["v"], "v"), expected)
 
 
+def test_one_accounts_busy_hour_spreads_over_the_tasks(spark):
+    who, at = F.lit("kiosk").alias("who"), F.timestamp_millis(F.col("id") * 100).alias("at")
+    events = spark.range(36_000).select(who, at, (F.col("id") % 2).alias("v"))
+    changes = value_changes(events, "who", "at", ["v"], "v")
+    rows = changes.select(F.spark_partition_id(), F.unix_millis("at"), "previous").collect()
+    assert sorted(row[1:] for row in rows) == [(n * 100, 1 - n % 2) for n in range(1, 36_000)]
+    assert max(Counter(row[0] for row in rows).values()) < 12_000
+
+
 @pytest.mark.parametrize(("tile_size", "wide_members"), [(100, 63), (59, 63), (8, 63), (8, 2)])
 def test_most_similar_items_equal_comparing_all_pairs(
     spark, monkeypatch, chance, tile_size, wide_members
@@ -102,8 +111,7 @@ def test_components_span_long_chains_and_hubs(spark, chance):
     assert_rows(connected_components(links), expected)
 
 
-@pytest.mark.parametrize("small_graph", [0, 1000])
-def test_page_rank_solves_its_linear_system(spark, small_graph):
+def test_page_rank_solves_its_linear_system(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 1), (2, 3, 2), (1, 0, 1)]
     walk = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -112,6 +120,6 @@ def test_page_rank_solves_its_linear_system(spark, small_graph):
     walk /= walk.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(5) - 0.85 * walk.T, np.full(5, 0.15 / 5))
     links = frame(spark, edges, "source bigint, target bigint, weight bigint")
-    scores = page_rank(spark.range(5).toDF("node"), links, tolerance=1e-4, small_graph=small_graph)
-    assert sum(abs(score - exact[node]) for node, score in scores.collect()) <= 1e-4
+    scores = page_rank(spark.range(5).toDF("node"), links, tolerance=1e-7)
+    assert sum(abs(score - exact[node]) for node, score in scores.collect()) <= 1e-7
     assert scores.count() == 5

@@ -37,6 +37,9 @@ class Key:
     def has_null(self) -> Column:
         return reduce(or_, (column(name).isNull() for name in self.columns))
 
+    def can_match(self) -> Column:
+        return F.lit(True) if self.null_safe else ~self.has_null()
+
 
 def key_join(left: DataFrame, right: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join on the key, keeping the left side's key columns and column order."""
@@ -57,6 +60,20 @@ def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def is_small_change(rows: DataFrame, stored: DataFrame) -> bool:
+    """Whether cached rows are few enough to broadcast their keys, and so spare `stored` a shuffle.
+
+    They are counted only if `stored` is large enough for that to matter.
+    """
+    return not _will_be_broadcast(stored) and rows.count() <= MAX_BROADCAST_ROWS
+
+
+def keys_to_find(rows: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
+    """The keys of cached rows for a semi or anti join of `stored`, broadcast if a small change."""
+    keys = rows.select(*map(column, key.columns))
+    return F.broadcast(keys) if is_small_change(rows, stored) else keys
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: Key) -> DataFrame:
     """Left-join facts to a dimension that has one row per key, whatever its size and their skew.
 

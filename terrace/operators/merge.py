@@ -59,7 +59,7 @@ def stack(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: Key) -> DataFrame:
     """The keys that occur more than once and could match, with their number of `source_rows`."""
-    matchable = rows if key.null_safe else rows.where(~key.has_null())
+    matchable = rows.where(key.can_match())
     counted = matchable.groupBy(*map(column, key.columns)).agg(F.count("*").alias("source_rows"))
     return counted.where(F.col("source_rows") > 1)
 
@@ -70,29 +70,39 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, key: Key) -> DataFrame:
     return key_join(repeated, _keys(target, key).distinct(), key, "left_semi")
 
 
-def upsert_rows(target: DataFrame, source: DataFrame, key: Key, unique: bool = False) -> DataFrame:
+def upsert_rows(
+    target: DataFrame, source: DataFrame, key: Key, unique: bool = False, few: bool = False
+) -> DataFrame:
     """The target after merging the source into it. The source must not be ambiguous.
 
-    `unique` promises that neither side repeats a key. No key can then be hot, and a source that
-    has every column simply displaces the rows it matches, which takes a single anti join.
+    `unique` promises that neither side repeats a key. No key can then be hot, and one join does: an
+    anti join if the source has every column and simply displaces the rows it matches, else a full
+    outer join. `few` promises that the source's keys are few enough to broadcast.
     """
     source = conform(source, target.schema)
     if unique and set(target.columns) <= set(source.columns):
-        return stack(key_join(target, _keys(source, key), key, "left_anti"), source)
+        keys = F.broadcast(_keys(source, key)) if few else _keys(source, key)
+        return stack(key_join(target, keys, key, "left_anti"), source)
 
-    attach = key_join if unique else lookup
-    whole_row = F.first(F.struct(*map(column, source.columns))).alias("_arriving")
-    arriving = source.groupBy(*map(column, key.columns)).agg(whole_row)
+    widened = stack(target, source.limit(0))
+    whole_row = F.struct(*map(column, source.columns)).alias("_arriving")
+    arriving = source.select(*map(column, key.columns), whole_row)
     matched = F.col("_arriving").isNotNull()
     updates = {
         name: F.when(matched, F.col("_arriving")[name]).otherwise(column(name))
         for name in source.columns
     }
-    widened = stack(target, source.limit(0))
-    updated = attach(widened, arriving, key).withColumns(updates).drop("_arriving")
-
+    if unique:
+        # Keys that can't match may repeat, and would otherwise all meet in one task.
+        salt = F.when(key.can_match(), 0).otherwise(F.spark_partition_id())
+        sides = (side.withColumn("_salt", salt) for side in (widened, arriving))
+        joined = key_join(*sides, Key((*key.columns, "_salt"), key.null_safe), "full_outer")
+        return joined.withColumns(updates).drop("_arriving", "_salt")
+
+    # The source repeats no stored key, so this join multiplies no row, and Spark can split it.
+    updated = key_join(widened, arriving, key).withColumns(updates).drop("_arriving")
     known = _keys(target, key).distinct().withColumn("_known", F.lit(True))
-    inserted = attach(source, known, key).where(F.col("_known").isNull()).drop("_known")
+    inserted = lookup(source, known, key).where(F.col("_known").isNull()).drop("_known")
     return stack(updated, inserted)
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from terrace.operators.columns import with_values
 from terrace.operators.dedupe import keep_latest
+from terrace.operators.joins import Key, key_join, keys_to_find
 from terrace.session import cached
 from terrace.tables.history import changes_between, unseen_versions
 from terrace.tables.table import Table
 from terrace.tables.writes import append, replace_groups, upsert_combining
 
 TRACKED = ("plan_name", "time_zone")
+MEMBER = Key.of("user_id")
 MEMBER_DAY = ("user_id", "updated_date")
 
 
@@ -52,9 +54,9 @@ def update_member_history(
     usable = with_values(records, *MEMBER_DAY).select(*MEMBER_DAY, "record_id", *tracked)
     with cached(usable):
         upsert_combining(daily, usable, MEMBER_DAY, newest_per_day)
-        users = usable.select("user_id").distinct()
-        periods = validity_periods(daily.read().join(users, "user_id", "left_semi"), tracked)
-        replace_groups(dimension, periods, ["user_id"], users)
+        users, stored = usable.select("user_id").distinct(), daily.read()
+        touched = key_join(stored, keys_to_find(users, stored, MEMBER), MEMBER, "left_semi")
+        replace_groups(dimension, validity_periods(touched, tracked), ["user_id"], users)
 
 
 def row_changes(

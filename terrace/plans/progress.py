@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.columns import with_values
-from terrace.operators.joins import Key, key_join
+from terrace.operators.joins import Key, key_join, keys_to_find
 from terrace.session import cut_lineage
 from terrace.tables.table import Table
 from terrace.tables.writes import upsert
@@ -28,10 +28,9 @@ def update_progress(progress: Table, views: DataFrame, chapters: DataFrame) -> N
     times = {"first_view": F.col("timestamp"), "last_view": F.col("timestamp")}
     visits = _per_chapter(counted.withColumns(times))
     if progress.exists():
-        visits = cut_lineage(visits)
-        touched = visits.select(*ENROLMENT.columns).distinct()
-        stored = key_join(progress.read(), touched, ENROLMENT, "left_semi")
-        visits = _per_chapter(visits.unionByName(_visits_behind(stored)))
+        visits, stored = cut_lineage(visits), progress.read()
+        touched = key_join(stored, keys_to_find(visits, stored, ENROLMENT), ENROLMENT, "left_semi")
+        visits = _per_chapter(visits.unionByName(_visits_behind(touched)))
     upsert(progress, _summarise(visits, chapters), ENROLMENT, unique=True)
 
 

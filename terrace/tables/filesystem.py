@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,21 @@ class Folder:
         entries = self._files.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def entries(self, name: str = "") -> Iterator[tuple[str, bool]]:
+        """Each name in a subfolder of any size, one at a time, and whether it is a folder."""
+        listing = self._files.listStatusIterator(self._resolve(name))
+        while listing.hasNext():
+            entry = listing.next()
+            yield entry.getPath().getName(), entry.isDirectory()
+
+    def count_files(self, name: str = "") -> int:
+        """How many files a subfolder holds, at any depth."""
+        return self._files.getContentSummary(self._resolve(name)).getFileCount()
+
+    def modified_at(self, name: str) -> datetime:
+        milliseconds = self._files.getFileStatus(self._resolve(name)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:
@@ -43,21 +59,22 @@ class Folder:
         finally:
             stream.close()
 
-    def create_once(self, name: str, text: str) -> bool:
+    def create_once(self, name: str, text: str, beside: Mapping[str, str] | None = None) -> bool:
         """Create a file in a folder of its own, unless another writer has; say whether ours stands.
 
-        The folder is filled elsewhere and renamed into place, so nobody sees half a file. Renaming
-        a folder, unlike a file, never replaces one that is already there.
+        The folder is filled elsewhere, also with the files `beside`, and renamed into place, so
+        nobody sees half of it. Renaming a folder, unlike a file, never replaces one that is there.
         """
         folder, file_name = posixpath.split(name)
         if self.exists(name):
             return False
         draft = f"_drafts/{uuid.uuid4().hex}"
-        stream = self._files.create(self._resolve(f"{draft}/{file_name}"), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        for each_name, content in {file_name: text, **(beside or {})}.items():
+            stream = self._files.create(self._resolve(f"{draft}/{each_name}"), False)
+            try:
+                stream.write(content.encode())
+            finally:
+                stream.close()
         self._files.mkdirs(self._resolve(posixpath.dirname(folder)))
         self._files.rename(self._resolve(draft), self._resolve(folder))
         return self.read_text(name) == text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from terrace.operators.columns import select_columns
 from terrace.operators.joins import Key, key_join
 from terrace.operators.merge import stack
 from terrace.tables.snapshot import Batch, Snapshot
-from terrace.tables.table import Table, TableNotFoundError
+from terrace.tables.table import DATA, Table, TableNotFoundError
 
 UPSTREAM = "table "
 
@@ -45,6 +46,7 @@ class Changes:
 
 
 def changes_between(table: Table, earlier: int, later: int) -> Changes:
+    table.require_readable(earlier or later)
     old, new = table.snapshot(earlier), table.snapshot(later)
     after = table.scan(new, sorted(set(new.folders) - set(old.folders)))
     before = table.scan(old, sorted(set(old.folders) - set(new.folders)))
@@ -88,24 +90,41 @@ def roll_back(table: Table, version: int) -> Snapshot:
     earlier = table.snapshot(version)
     if not earlier.exists:
         raise TableNotFoundError(f"{table.path} has no version {version}")
+    table.require_readable(version)
     followed = {name: at for name, at in earlier.progress.items() if name.startswith(UPSTREAM)}
     restored = replace(earlier, operation=f"rollback to {version}", progress=followed)
     return table.commit(lambda _: restored)
 
 
-def expired_folders(table: Table, keep_versions: int) -> list[str]:
-    """The data folders that only versions older than the newest `keep_versions` use.
+def seal_history(table: Table) -> Snapshot:
+    """Close every version before the newest to readers and rollbacks, and let its folders expire.
 
-    Nothing here removes them; hand the list to the storage's own retention process. Folders of a
-    write that is still under way are never listed.
+    Tables that follow this one must have caught up first, or else be built anew.
+    """
+    return table.commit(lambda base: replace(base, operation="seal", readable_from=base.version))
+
+
+def expired_folders(
+    table: Table, keep_versions: int, abandoned_after: timedelta = timedelta(days=7)
+) -> list[str]:
+    """The data folders that none of the newest `keep_versions` readable versions uses.
+
+    Nothing here removes them; hand the list to the storage's own retention process. The folder of a
+    write that never became a version is listed once it is `abandoned_after` old, which must be
+    longer than any write takes.
     """
     if keep_versions < 1:
         raise ValueError("the newest version must be kept")
-    newest = table.version()
+    written = table.folder.names(DATA) if table.folder.exists(DATA) else []
+    newest = table.snapshot()
+    oldest_kept = max(newest.version - keep_versions + 1, newest.readable_from)
     old: set[str] = set()
     kept: set[str] = set()
-    for version in range(1, newest + 1):
-        (kept if version > newest - keep_versions else old).update(table.snapshot(version).folders)
+    for version in range(1, newest.version + 1):
+        (kept if version >= oldest_kept else old).update(table.snapshot(version).folders)
+    unpublished = set(written) - {folder.partition("/")[0] for folder in old | kept}
+    deadline = datetime.now(UTC) - abandoned_after
+    old |= {name for name in unpublished if table.folder.modified_at(f"{DATA}/{name}") < deadline}
     return [table.data_path(folder) for folder in sorted(old - kept)]
 
 

@@ -64,6 +64,7 @@ class Snapshot:
 
     `table_id` tells the table from an earlier one at the same path. `unique_key` is a key known to
     be shared by no two stored rows, and `progress` the last batch number taken from each origin.
+    Versions before `readable_from` may no longer be read.
     """
 
     table_id: str = ""
@@ -75,6 +76,7 @@ class Snapshot:
     partitioning: Partitioning | None = None
     unique_key: Key | None = None
     progress: Mapping[str, int] = field(default_factory=dict)
+    readable_from: int = 0
 
     @property
     def exists(self) -> bool:

@@ -1,37 +1,45 @@
 """A Parquet table that is written beside its readers and switched over in one step.
 
-    <path>/data/_write_id=<id>/[<partition>=<date>/]part-*.parquet
+    <path>/_data/_write_id=<id>/[<partition>=<date>/]part-*.parquet
     <path>/_versions/<number>/snapshot.json
+    <path>/_versions/<number>/files.json
 
 Spark writes every change to a new folder, and a small numbered file then lists the folders that
 make up the table. Nothing is overwritten or removed. So a stopped write is invisible, a reader
 keeps the version it opened, earlier versions stay readable, and partitions that a write doesn't
 touch keep their files.
+
+`files.json` appears in the same step, and tells other applications the version's columns and files.
+Reading the whole path instead would mix versions, so a file that is no Parquet makes that fail.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import secrets
 from bisect import bisect
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.casts import find_field
 from terrace.functions.text import column
 from terrace.functions.times import utc_second
 from terrace.operators.columns import no_rows
-from terrace.operators.joins import Key
+from terrace.operators.joins import Key, key_join
 from terrace.session import configure
 from terrace.tables.filesystem import Folder, literal_paths
-from terrace.tables.snapshot import Batch, Partitioning, Snapshot
+from terrace.tables.snapshot import NULL_PARTITION, Batch, Partitioning, Snapshot
 
 log = logging.getLogger(__name__)
 
-WRITE_ID = "_write_id"
+DATA, WRITE_ID = "_data", "_write_id"
+GUARD = "versioned-table/read-the-newest-files-json-under-_versions.parquet"
 COMMIT_ATTEMPTS = 10
 
 
@@ -101,25 +109,36 @@ class Table:
         snapshot = self.snapshot(version)
         if not snapshot.exists:
             raise TableNotFoundError(f"there is no table at {self.path}")
+        if version is not None:
+            self.require_readable(version)
         return self.scan(snapshot, snapshot.folders, with_partition)
 
     def scan(
         self, snapshot: Snapshot, folders: Collection[str], with_partition: bool = False
     ) -> DataFrame:
         """Some folders of a version. Columns that are newer than a folder read as null."""
-        schema, hidden = T.StructType(list(snapshot.schema)), [WRITE_ID]
-        schema.add(WRITE_ID, T.StringType())
-        if snapshot.partitioning:
-            schema.add(snapshot.partitioning.name, T.DateType())
-            if not with_partition:
-                hidden.append(snapshot.partitioning.name)
-        if not folders:
-            return no_rows(self.spark, schema).drop(*hidden)
-        reader = self.spark.read.schema(schema).option("basePath", self.data_path())
-        return reader.parquet(*literal_paths(map(self.data_path, folders))).drop(*hidden)
+        rows, layout = self._scan_with_folders(snapshot, folders), snapshot.partitioning
+        return rows.drop(WRITE_ID, *([layout.name] if layout and not with_partition else []))
+
+    def folders_holding(
+        self, snapshot: Snapshot, folders: Collection[str], keys: DataFrame, key: Key
+    ) -> tuple[str, ...]:
+        """Those of the folders in which a row has one of these keys. Only key columns are read."""
+        parts = [F.lit(f"{WRITE_ID}="), F.col(WRITE_ID)]
+        if layout := snapshot.partitioning:
+            label = F.coalesce(column(layout.name).cast("string"), F.lit(NULL_PARTITION))
+            parts += [F.lit(f"/{layout.name}="), label]
+        matches = key_join(self._scan_with_folders(snapshot, folders), keys, key, "left_semi")
+        found = {row[0] for row in matches.select(F.concat(*parts)).distinct().collect()}
+        return tuple(folder for folder in folders if unquote(folder) in found)
+
+    def require_readable(self, version: int) -> None:
+        """Raise TableNotFoundError for a version that `seal_history` has closed."""
+        if 0 < version < (oldest := self.snapshot().readable_from):
+            raise TableNotFoundError(f"the versions of {self.path} before {oldest} are sealed")
 
     def data_path(self, folder: str = "") -> str:
-        return f"{self.path}/data/{folder}"
+        return f"{self.path}/{DATA}/{folder}"
 
     def write(self, plan: Callable[[Snapshot], Rewrite], batch: Batch | None = None) -> Snapshot:
         """Store what `plan` makes of the newest version as the next version."""
@@ -145,6 +164,7 @@ class Table:
                 table_id=base.table_id or secrets.token_hex(8),
                 version=base.version + 1,
                 written_at=utc_second().isoformat(),
+                readable_from=max(base.readable_from, stepped.readable_from),
                 progress={**base.progress, **stepped.progress, **taken},
             )
             if self.publish(proposed):
@@ -154,9 +174,21 @@ class Table:
 
     def publish(self, snapshot: Snapshot) -> bool:
         """Make a version visible; false if its number is taken."""
-        return self.folder.create_once(_snapshot_file(snapshot.version), snapshot.to_json())
+        listed = {"files.json": _file_list(snapshot)}
+        return self.folder.create_once(_snapshot_file(snapshot.version), snapshot.to_json(), listed)
+
+    def _scan_with_folders(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
+        schema = T.StructType(list(snapshot.schema)).add(WRITE_ID, T.StringType())
+        if snapshot.partitioning:
+            schema.add(snapshot.partitioning.name, T.DateType())
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path())
+        return reader.parquet(*literal_paths(map(self.data_path, folders)))
 
     def _store(self, base: Snapshot, rewrite: Rewrite) -> Snapshot:
+        if not base.exists:
+            self.folder.create_once(GUARD, "This folder holds several versions of one table.\n")
         written = self._write_files(rewrite)
         replaced = set(rewrite.replaces)
         stored = Snapshot(
@@ -188,9 +220,24 @@ class Table:
         rows.write.partitionBy(*partition).parquet(self.data_path(folder))
         if layout is None:
             return [folder]
-        names = self.folder.names(f"data/{folder}")
+        names = self.folder.names(f"{DATA}/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith(f"{layout.name}=")]
 
 
 def _snapshot_file(version: int) -> str:
     return f"_versions/{version:010d}/snapshot.json"
+
+
+def _file_list(snapshot: Snapshot) -> str:
+    """A version for readers without this library. The partition column is in the folder names."""
+    types = {field.name: field.dataType.simpleString() for field in snapshot.schema}
+    if snapshot.partitioning:
+        types[snapshot.partitioning.name] = "date"
+    return json.dumps(
+        {
+            "version": snapshot.version,
+            "columns": [{"name": name, "type": kind} for name, kind in types.items()],
+            "base": DATA,
+            "files": [f"{DATA}/{folder}/*.parquet" for folder in snapshot.folders],
+        }
+    )

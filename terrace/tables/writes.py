@@ -1,8 +1,9 @@
 """The ways to write a table. Each makes one new version, or none if it fails.
 
-Where a table is partitioned on one of the key's columns, a keyed write reads and rewrites only the
-partitions that its rows fall in, so its cost follows the delivery and not the table. A write that
-carries a `Batch` happens at most once.
+Where a table is partitioned on one of the key's columns, a keyed write reads only the partitions
+that its rows fall in, so its cost follows the delivery and not the table. The keys of a small
+delivery are broadcast, so that stored rows aren't shuffled to meet them. A write that carries a
+`Batch` happens at most once.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from terrace.operators.columns import require_columns, select_columns
 from terrace.operators.dedupe import drop_duplicates
-from terrace.operators.joins import Key, key_join
+from terrace.operators.joins import Key, is_small_change, key_join, keys_to_find
 from terrace.operators.merge import ambiguous_keys, conform, repeated_keys, stack, upsert_rows
 from terrace.session import cached
 from terrace.tables.snapshot import Batch, Snapshot
@@ -67,7 +69,7 @@ def upsert(
 
     A table that doesn't exist is created from the rows as they are. Otherwise the upsert raises
     AmbiguousUpsertError if several of them match one stored row. `unique` promises that the rows
-    don't repeat a key, which saves checking.
+    don't repeat a key, which saves checking. Only folders that hold a matching row are rewritten.
     """
     require_columns(rows, key.columns)
 
@@ -75,15 +77,20 @@ def upsert(
         if not base.exists:
             return Rewrite("create", rows, base.partitioning, unique_key=key if unique else None)
         source = resources.enter_context(cached(conform(rows, base.schema)))
-        folders = base.folders_matching(source, key.columns)
+        keys = select_columns(source.where(key.can_match()), key.columns)
+        folders = base.folders_matching(keys, key.columns)
         stored = table.scan(base, folders)
+        few = is_small_change(source, stored)
+        if folders and (base.partitioning or len(folders) > 1):
+            folders = table.folders_holding(base, folders, F.broadcast(keys) if few else keys, key)
+            stored = table.scan(base, folders)
         # Converting a key to the stored type can make different keys equal.
         promised = unique and _key_types(rows, key) == _key_types(source, key)
         distinct = promised or repeated_keys(source, key).isEmpty()
         if not distinct:
             _refuse_if_ambiguous(table, stored, source, key)
         stays_unique = distinct and base.unique_key == key
-        merged = upsert_rows(stored, source, key, stays_unique)
+        merged = upsert_rows(stored, source, key, stays_unique, few)
         return Rewrite("upsert", merged, base.partitioning, folders, key if stays_unique else None)
 
     with ExitStack() as resources:
@@ -121,14 +128,22 @@ def upsert_combining(
     """Upsert by a rule: `combine` reduces the stored and arriving rows to one per key.
 
     It serves for adding counts, keeping the newest record and the like, in one aggregation.
+    `combine` must leave a lone stored row as it is, since those that no row joins may bypass it.
     """
 
     def plan(base: Snapshot) -> Rewrite:
-        source = rows
-        if base.exists and base.partitioning:
-            source = resources.enter_context(cached(conform(rows, base.schema)))
+        if not base.exists:
+            return Rewrite("combine", combine(rows), base.partitioning)
+        source = resources.enter_context(cached(conform(rows, base.schema)))
         folders = base.folders_matching(source, key_columns)
-        combined = combine(stack(table.scan(base, folders), source))
+        stored = table.scan(base, folders)
+        if is_small_change(source, stored):
+            key = Key.of(*key_columns, null_safe=True)
+            keys = F.broadcast(select_columns(source, key_columns))
+            touched, kept = (key_join(stored, keys, key, how) for how in ("left_semi", "left_anti"))
+            combined = stack(kept, combine(stack(touched, source)))
+        else:
+            combined = combine(stack(stored, source))
         return Rewrite("combine", combined, base.partitioning, folders)
 
     with ExitStack() as resources:
@@ -152,15 +167,30 @@ def replace_groups(
             return Rewrite("create", rows, base.partitioning)
         source = resources.enter_context(cached(rows)) if groups is None else rows
         named = select_columns(source if groups is None else groups, by).distinct()
+        named, key = resources.enter_context(cached(named)), Key.of(*by, null_safe=True)
         folders = base.folders_matching(named, by)
         stored = table.scan(base, folders)
-        kept = key_join(stored, named, Key.of(*by, null_safe=True), "left_anti")
+        kept = key_join(stored, keys_to_find(named, stored, key), key, "left_anti")
         return Rewrite("replace", stack(kept, source), base.partitioning, folders)
 
     with ExitStack() as resources:
         return table.write(plan, batch)
 
 
+def delete_keys(table: Table, rows: DataFrame, key: Key) -> Snapshot:
+    """Drop every stored row whose key is among the rows', rewriting only folders that hold one."""
+
+    def plan(base: Snapshot) -> Rewrite:
+        folders = base.folders_matching(rows, key.columns)
+        keys = keys_to_find(rows, table.scan(base, folders), key)
+        folders = table.folders_holding(base, folders, keys, key)
+        kept = key_join(table.scan(base, folders), keys, key, "left_anti")
+        return Rewrite("delete", kept, base.partitioning, folders, base.unique_key)
+
+    with cached(rows):
+        return table.write(plan)
+
+
 def _key_types(rows: DataFrame, key: Key) -> list[str]:
     return [type_name for _, type_name in select_columns(rows, key.columns).dtypes]
 

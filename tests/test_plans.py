@@ -7,9 +7,11 @@ import pytest
 from terrace.operators.joins import Key
 from terrace.operators.merge import upsert_rows
 from terrace.plans.incremental import distinct_views_table, record_views
-from terrace.reports import activity, courses, journeys, members
+from terrace.reports import activity, courses, estimates, journeys, members
 from terrace.sources.backfill import TWO_RUNS
 from terrace.sources.exports import VIEW_COLUMNS, read_export, read_member_records, read_view_rows
+from terrace.tables.table import Table
+from terrace.tables.writes import replace_groups, upsert, upsert_combining
 from tests.support import make_views, physical_plan
 
 
@@ -35,6 +37,36 @@ def test_a_small_delivery_is_merged_without_shuffling_the_table(spark, stored_vi
     assert shuffles(upsert_rows(stored_views, arriving, Key(VIEW_COLUMNS), unique=True)) == 0
 
 
+def test_a_widening_upsert_scans_the_table_once_for_one_join(spark, as_if_large, stored_views):
+    arriving = make_views(spark, ("2025-05-01",)).withColumnRenamed("platform", "device")
+    plan = physical_plan(upsert_rows(stored_views, arriving, Key.of("timestamp"), unique=True))
+    assert plan.count("FileScan") == 1 and len(re.findall(r"\w+Join\b", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda table, rows: upsert(table, rows, Key.of("id"), unique=True),
+        lambda table, rows: upsert_combining(table, rows, ["id"], lambda both: both.distinct()),
+        lambda table, rows: replace_groups(table, rows, ["id"]),
+    ],
+)
+def test_a_small_batch_shuffles_no_stored_row_that_it_leaves(spark, as_if_large, lake, write):
+    table, plans = Table(spark, lake), []
+    upsert(table, spark.range(1000), Key.of("id"), unique=True)
+    write_files = table._write_files
+    table._write_files = lambda new: plans.append(physical_plan(new.rows)) or write_files(new)
+    write(table, spark.range(998, 1002))
+    assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti.*\n.*\n.*FileScan", plans[0])
+    assert "SortMergeJoin" not in plans[0] and table.read().count() == 1002
+
+
+def test_sketches_and_histograms_keep_the_splits_of_their_scan(spark, awkward_dir):
+    rows = read_view_rows(spark, awkward_dir)
+    for report in estimates.arrival_delays(rows), estimates.heavy_viewers(rows):
+        assert "Coalesce" not in physical_plan(report)
+
+
 def test_a_runs_period_reaches_the_scan(spark, awkward_dir):
     first_run = TWO_RUNS[0].rows_of(read_view_rows(spark, awkward_dir))
     assert "LessThan(landed_at" in physical_plan(first_run)

@@ -12,6 +12,7 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from terrace.plans.archive import archive_consumed_files
+from terrace.plans.erasure import Erasures
 from terrace.plans.followers import FOLLOWERS, follow
 from terrace.plans.gold import run_gold
 from terrace.plans.refresh import RefreshError, refresh
@@ -21,6 +22,7 @@ from terrace.plans.specs import SilverSpec, SpecError, read_gold_spec, read_silv
 from terrace.quality.files import audit_headers
 from terrace.session import build_session
 from terrace.sources.csv_files import read_file_bodies
+from terrace.sources.feed import read_table
 from terrace.streaming.silver import start_silver_stream
 from terrace.tables.compaction import compact
 from terrace.tables.history import expired_folders, roll_back
@@ -117,6 +119,20 @@ def _rollback(spark: SparkSession, arguments: Arguments) -> None:
     roll_back(Table(spark, arguments.table), arguments.version)
 
 
+def _erase(spark: SparkSession, arguments: Arguments) -> None:
+    """Erase the requested accounts from silver tables and recompute gold tables without them."""
+    erasures = Erasures(Table(spark, arguments.requests))
+    gold = [read_gold_spec(path, dict(arguments.var)) for path in arguments.gold]
+
+    def correct_gold() -> None:
+        for spec in gold:
+            run_gold(spark, spec, full=True)
+
+    if arguments.add:
+        erasures.request(read_table(spark, arguments.add))
+    erasures.carry_out([Table(spark, path) for path in arguments.tables], correct_gold)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite a table's fragmented partitions, or with --full all of it, as few sorted files."""
     table = Table(spark, arguments.table)
@@ -124,7 +140,7 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _expired(spark: SparkSession, arguments: Arguments) -> None:
-    """List the folders that only a table's old versions use."""
+    """List the folders of a table's old versions and abandoned writes."""
     for folder in expired_folders(Table(spark, arguments.table), arguments.keep):
         print(folder)
 
@@ -149,11 +165,12 @@ def _export_job(text: str) -> Callable:
 
 
 def _parser() -> argparse.ArgumentParser:
-    spec, stamp, full, table, rows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    spec.add_argument("spec", help="path of the YAML spec")
-    spec.add_argument(
+    values, stamp, full, table, rows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    values.add_argument(
         "--var", type=_variable, action="append", default=[], help="NAME=VALUE for ${NAME} in specs"
     )
+    spec = argparse.ArgumentParser(add_help=False, parents=[values])
+    spec.add_argument("spec", help="path of the YAML spec")
     stamp.add_argument("--at", type=datetime.fromisoformat, help="time to stamp (default: now)")
     full.add_argument("--full", action="store_true", help="rebuild the whole table")
     table.add_argument("table", help="path of the table")
@@ -188,6 +205,11 @@ def _parser() -> argparse.ArgumentParser:
     add("show", _show, table, rows).add_argument("--version", type=int)
     add("history", _history, table)
     add("rollback", _rollback, table).add_argument("version", type=int)
+    erasing = add("erase", _erase, values)
+    erasing.add_argument("requests", help="path of the table that keeps the requests")
+    erasing.add_argument("tables", nargs="+", help="paths of the silver tables")
+    erasing.add_argument("--add", help="path of a table whose user_id column holds new requests")
+    erasing.add_argument("--gold", action="append", default=[], help="a gold spec to run in full")
     add("compact", _compact, table, full).add_argument("cluster_by", nargs="+")
     add("expired", _expired, table).add_argument("--keep", type=int, default=7, help="versions")
     return parser

@@ -31,7 +31,18 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(line, QUOTED, ""), ","))
 
 
+def split_fields(line: Column) -> Column:
+    """A line's fields, split at commas outside double quotes and without their enclosing quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        return F.when(enclosed, inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
 def header_names(line: Column) -> Column:
     """A header's column names: unquoted, trimmed and in lower case."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
-    return F.transform(fields, lambda name: fold_label(F.regexp_replace(name, r'^"(.*)"\z', "$1")))
+    return F.transform(split_fields(line), fold_label)

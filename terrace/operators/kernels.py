@@ -57,6 +57,15 @@ def collapse_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
 
+def opens_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each number differs from the one before it in its partition."""
+    last = None
+    for batch in batches:
+        values = batch.to_numpy()
+        yield pa.array(np.append(values[:1] != last, values[1:] != values[:-1]))
+        last = values[-1] if len(values) else last
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of bounded length in which both tiles stay the same."""
     for batch in batches:

@@ -12,10 +12,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from terrace.operators.columns import LOAD_STAMP, empty_to_null, with_values
+from terrace.operators.columns import LOAD_STAMP, empty_to_null, no_rows, with_values
 from terrace.operators.dedupe import keep_latest
 from terrace.operators.joins import Key
+from terrace.operators.merge import stack
+from terrace.plans.followers import follow
 from terrace.plans.gold import run_gold
 from terrace.plans.incremental import (
     BY_VIEW_MONTH,
@@ -38,11 +41,16 @@ from terrace.sources.exports import (
     read_view_rows,
     read_views,
 )
-from terrace.tables.history import roll_back
+from terrace.sources.published import read_published
+from terrace.tables.history import roll_back, version_that_took
 from terrace.tables.table import Table
 from terrace.tables.writes import overwrite, upsert
 
 DAILY_GOLD = ("users_platforms", "most_viewed_courses")
+FOLLOWED_GOLD = (
+    "gold_table string, dimension string, part_of_the_day string, view_date date, "
+    "session_start timestamp, session_end timestamp, views_count bigint, distinct_users bigint"
+)
 
 
 def backfill_layers(
@@ -89,6 +97,20 @@ def silver_partitions(
     )
 
 
+def published_views(
+    spark: SparkSession, data_dir: str, lake: str | None = None, runs: Sequence[Run] = TWO_RUNS
+) -> DataFrame:
+    """What an application without this library reads from silver `after_run` each run."""
+    lake, readings = lake or new_workspace(spark), []
+    for run in runs:
+        path = backfill_layers(spark, data_dir, [], lake, [run])["views"].path
+        number = F.lit(run.number).alias("after_run")
+        readings.append(
+            read_published(spark, path).select(number, *VIEW_COLUMNS, "view_date", LOAD_STAMP)
+        )
+    return reduce(DataFrame.union, readings)
+
+
 def counts_around_parallel_loads(
     spark: SparkSession, data_dir: str, lake: str | None = None, runs: Sequence[Run] = THREE_RUNS
 ) -> DataFrame:
@@ -171,6 +193,39 @@ def restated_daily_activity(
     return gold.read()
 
 
+def gold_after_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    lake: str | None = None,
+    runs: Sequence[Run] = THREE_RUNS,
+    bad_run: int = 2,
+) -> DataFrame:
+    """The counts, days and sessions that follow silver, stacked, when one run is taken back.
+
+    The repair is the ordinary update: each table takes in silver's step back like any other change.
+    """
+    lake = lake or new_workspace(spark)
+    views = distinct_views_table(spark, f"{lake}/silver/distinct_views")
+    followers = {"counts": "course_counts", "days": "daily_activity", "sessions": "sessions"}
+    updates = {
+        name: partial(follow, spark, job, views.path, f"{lake}/gold/{job}")
+        for name, job in followers.items()
+    }
+    rows = read_view_rows(spark, data_dir)
+    for run in runs:
+        record_views(views, run.rows_of(rows), run.batch)
+        gold = results_of(spark, updates)
+        if run.number == bad_run and version_that_took(views, run.batch) == views.version():
+            roll_back(views, views.version() - 1)
+            gold = results_of(spark, updates)
+
+    stacked = no_rows(spark, T.StructType.fromDDL(FOLLOWED_GOLD))
+    for name, dimension in zip(followers, ("course_id", "platform", "user_id")):
+        labels = {"gold_table": F.lit(name), "dimension": F.col(dimension)}
+        stacked = stack(stacked, gold[name].read().withColumns(labels)).select(*stacked.columns)
+    return stacked
+
+
 def course_progress(
     spark: SparkSession, data_dir: str, lake: str | None = None, runs: Sequence[Run] = TWO_RUNS
 ) -> DataFrame:

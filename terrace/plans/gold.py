@@ -31,6 +31,7 @@ class GoldJob:
 GOLD_JOBS: Mapping[str, GoldJob] = {
     "users_platforms": GoldJob(activity.platform_counts, ("platform", PART_OF_DAY)),
     "most_viewed_courses": GoldJob(activity.course_counts, ("course_id", PART_OF_DAY)),
+    "daily_course_views": GoldJob(activity.daily_course_counts),
     "fact_views": GoldJob(members.fact_views, stamped=False),
     "platform_users": GoldJob(activity.platform_users),
     "activity_cube": GoldJob(activity.activity_cube),

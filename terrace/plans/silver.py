@@ -23,6 +23,7 @@ from terrace.operators.columns import require_columns
 from terrace.operators.merge import stack
 from terrace.operators.quarantine import split_unusable
 from terrace.operators.steps import apply_steps, declared_types
+from terrace.plans.erasure import Erasures
 from terrace.plans.run_log import idle_run, log_run, measure_run
 from terrace.plans.specs import SilverSpec, SpecError
 from terrace.session import cached
@@ -32,6 +33,7 @@ from terrace.tables import writes
 from terrace.tables.filesystem import Folder
 from terrace.tables.history import version_that_took
 from terrace.tables.snapshot import Batch
+from terrace.tables.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +61,7 @@ class SilverLoad:
         """
         at = utc_second(at)
         feeds = self.spec.feeds
-        if feeds[0].is_table:
+        if all(feed.names_table(self.spark) for feed in feeds):
             self.store(_stack_all(feed.read_all(self.spark, at) for feed in feeds), at, afresh=full)
             return []
 
@@ -96,6 +98,8 @@ class SilverLoad:
     ) -> None:
         """Take rows that were read from the feeds through the steps and into the tables."""
         spec = self.spec
+        if spec.erasure_requests:
+            raw = Erasures(Table(self.spark, spec.erasure_requests)).screen(raw)
         usable, unusable = raw, None
         if spec.quarantine_nulls:
             types = declared_types(spec.steps)

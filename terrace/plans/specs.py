@@ -6,6 +6,7 @@ from the variables given, so one spec serves every environment. The README lists
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,10 +22,12 @@ from terrace.plans.targets import WRITER_ALIASES, Target
 from terrace.sources.feed import Feed
 from terrace.tables.snapshot import Partitioning
 
+log = logging.getLogger(__name__)
+
 SHIPPED_SPECS = Path(__file__).parent.parent / "specs"
 
 FEED_KEYS = ("source_path", "file_type")
-FEED_OPTIONS = ("columns", "options", "bind_by_name", "required_headers", "path_columns")
+FEED_OPTIONS = ("columns", "options", "untidy", "bind_by_name", "required_headers", "path_columns")
 TARGET_KEYS = ("write_path", "table_name")
 TARGET_OPTIONS = ("writer_type", "primary_key", "null_safe", "partition_by", "order_by")
 
@@ -38,6 +41,7 @@ class SilverSpec:
     """Feeds, the steps that their stacked rows go through, and the table that they end in.
 
     A row in which one of the columns `quarantine_nulls` is null once typed is set aside.
+    Rows of the accounts in the table at the path `erasure_requests` are not stored.
     """
 
     feeds: tuple[Feed, ...]
@@ -45,6 +49,7 @@ class SilverSpec:
     target: Target
     quarantine_nulls: tuple[str, ...] = ()
     run_log: bool = False
+    erasure_requests: str | None = None
 
     def __post_init__(self) -> None:
         if len({feed.is_table for feed in self.feeds}) != 1:
@@ -101,14 +106,16 @@ def parse_silver_spec(
     variables: Mapping[str, str] | None = None,
     custom_steps: Mapping[str, StepFunction] | None = None,
 ) -> SilverSpec:
-    own = ("transformers", "quarantine_nulls", "run_log")
+    own = ("transformers", "quarantine_nulls", "run_log", "erasure_requests")
     sections = _source_sections(document, ("write_config",), own)
+    requests = document.get("erasure_requests")
     return SilverSpec(
         feeds=tuple(_feed(section, variables, custom_steps) for section in sections.values()),
         steps=resolve_steps(_list(document, "transformers"), custom_steps),
         target=_target(document["write_config"], variables),
         quarantine_nulls=_list(document, "quarantine_nulls"),
         run_log=bool(document.get("run_log")),
+        erasure_requests=requests and _path(requests, variables),
     )
 
 
@@ -157,6 +164,7 @@ def _feed(
         file_type=section["file_type"],
         columns=columns,
         options=_map(section, "options"),
+        untidy=bool(section.get("untidy")),
         bind_by_name=bool(section.get("bind_by_name")),
         required_headers=_list(section, "required_headers"),
         path_columns=_map(section, "path_columns"),
@@ -170,6 +178,8 @@ def _target(section: Any, variables: Mapping[str, str] | None) -> Target:
     if layout is not None:
         _check_keys(layout, "partition_by", ("name", "source"), ("grain",))
     writer = str(section.get("writer_type", "merge"))
+    if writer in WRITER_ALIASES:
+        log.warning("%s: %s writes versioned Parquet, not Delta", section["table_name"], writer)
     return Target(
         folder=_path(section["write_path"], variables),
         name=str(section["table_name"]),

@@ -25,6 +25,14 @@ def course_counts(views: DataFrame) -> DataFrame:
     return count_by_part_of_day(views, "course_id", "views_count")
 
 
+def daily_course_counts(views: DataFrame) -> DataFrame:
+    """Rows per `view_date`, course and part of the day, of views that bring their own date."""
+    groups = with_part_of_day(views).groupBy(
+        F.col("view_date").cast("date").alias("view_date"), "course_id", PART_OF_DAY
+    )
+    return groups.agg(F.count("*").alias("views_count"))
+
+
 def stack_counts(platforms: DataFrame, courses: DataFrame) -> DataFrame:
     """Both stamped gold tables of counts as one, for a dashboard; `gold_table` tells them apart."""
 

@@ -1,20 +1,29 @@
-"""Reading CSV files with a header, every column as text."""
+"""Reading CSV files with a header, every column as text.
+
+Spark's CSV reader serves feeds of any dialect. It ends a line at a lone CR, skips lines of only
+tabs and fails on very wide ones, so untidy files from outside are read as text and split here.
+Either way a large file is read by several tasks, unless the option `multiLine` is set.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrace.functions.csv_lines import has_text, header_names
-from terrace.operators.joins import Key, key_join, lookup
+from terrace.functions.csv_lines import has_text, header_names, split_fields
+from terrace.functions.text import null_if_empty
+from terrace.operators.joins import Key, broadcast_if_few, key_join, lookup
+from terrace.operators.kernels import opens_run
 from terrace.session import cut_lineage
 from terrace.sources.extract import PROVENANCE, SOURCE_FILE, Extract, rejects, with_provenance
 
 # A file's layout takes a few hundred bytes, most of them its path.
 MAX_BROADCAST_LAYOUTS = 50_000
+BY_FILE = Key.of(SOURCE_FILE)
 
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
@@ -38,39 +47,60 @@ def read_csv(
     return with_provenance(reader.csv(paths))
 
 
+def read_multiline_csv(
+    spark: SparkSession, files: list[str], columns: Sequence[str], options: Mapping[str, object]
+) -> Extract:
+    """Read files whose quoted fields may hold line breaks, as `read_csv` does.
+
+    An unclosed quote would swallow the lines after it, so a file whose quotes can't pair up is
+    rejected whole.
+    """
+    broken = cut_lineage(_with_unpaired_quotes(spark, files, options))
+    rows = read_csv(spark, files, columns, options)
+    return Extract(
+        key_join(rows, broadcast_if_few(broken.select(SOURCE_FILE)), BY_FILE, "left_anti"),
+        rejects(broken, F.lit("unclosed quote"), F.col("line")),
+    )
+
+
+def read_untidy_csv(
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str]
+) -> DataFrame:
+    """Read comma-separated files by position, one row for every line that follows the header.
+
+    Only LF and CRLF end a line, and only empty and all-space lines are skipped. Missing and empty
+    fields are null, and any number of extra ones is dropped.
+    """
+    picked = [_field(F.lit(index)).alias(name) for index, name in enumerate(columns)]
+    return _data_fields(_lines(spark, paths)).select(*picked, *PROVENANCE)
+
+
 def read_csv_by_name(
-    spark: SparkSession,
-    files: list[str],
-    columns: Sequence[str],
-    required: Sequence[str] = (),
-    options: Mapping[str, object] | None = None,
+    spark: SparkSession, files: list[str], columns: Sequence[str], required: Sequence[str] = ()
 ) -> Extract:
-    """Read comma-separated files, binding each file's fields by the names in its own header.
+    """Read lines as `read_untidy_csv` does, binding each file's fields by the names in its header.
 
     Names match whatever their case and surrounding spaces. A column that a header lacks is null,
     unless it is `required`: then the file is rejected. However many different headers there are,
-    the files are read by position in one scan, and each row then picks its fields.
+    the files are split in one scan, and each row then picks its fields.
     """
-    headers = cut_lineage(_first_lines(spark, files))
-    names = header_names(F.col("header"))
+    lines = _lines(spark, files)
+    headers = cut_lineage(lines.where("is_header").select(SOURCE_FILE, "line"))
+    names = header_names(F.col("line"))
     places = F.array(*(F.array_position(names, name.lower()).cast("int") for name in columns))
     lacking = F.array_except(F.lit([name.lower() for name in required]), names)
-    layouts = headers.where(F.size(lacking) == 0).select(SOURCE_FILE, places.alias("_places"))
-
-    width = layouts.agg(F.max(F.array_max("_places"))).first()[0] or 1
-    positional = [f"_field_{index}" for index in range(width)]
-    lines = read_csv(spark, files, positional, options)
+    layouts = headers.where(F.size(lacking) == 0).select(SOURCE_FILE, places.alias("places"))
     if len(files) <= MAX_BROADCAST_LAYOUTS:
-        placed = key_join(lines, F.broadcast(layouts), Key.of(SOURCE_FILE))
+        placed = key_join(_data_fields(lines), F.broadcast(layouts), BY_FILE)
     else:
-        placed = lookup(lines, layouts, Key.of(SOURCE_FILE))
+        placed = lookup(_data_fields(lines), layouts, BY_FILE)
 
-    fields, place = F.array(*positional), F.col("_places")
-    picked = [F.get(fields, place[index] - 1).alias(name) for index, name in enumerate(columns)]
+    place = F.col("places")
+    picked = [_field(place[index] - 1).alias(name) for index, name in enumerate(columns)]
     reason = F.concat(F.lit("header lacks "), F.array_join(lacking, ", "))
     return Extract(
         placed.where(place.isNotNull()).select(*picked, *PROVENANCE),
-        rejects(headers.where(F.size(lacking) > 0), reason, F.col("header")),
+        rejects(headers.where(F.size(lacking) > 0), reason, F.col("line")),
     )
 
 
@@ -84,13 +114,55 @@ def read_file_bodies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
-    # A file's first split is read by one task, in order, so row ids follow its lines.
-    first_splits = spark.read.text(files).where(F.col("_metadata.file_block_start") == 0)
+def option_value(options: Mapping[str, object], name: str, default: str) -> str:
+    """A reader option as text. Like Spark, this ignores the case of its name."""
+    return {key.lower(): str(value) for key, value in options.items()}.get(name.lower(), default)
+
+
+def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each `line` with text, its provenance, and whether it `is_header`.
+
+    A task reads each split in order, so the header is the first line of a file's first split.
+    Seeing that takes no shuffle, only a number per line that tells the splits apart.
+    """
+    text, file = F.col("value"), F.col("_metadata")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    opens_split = F.arrow_udf(opens_run, "boolean").asNondeterministic()
+    first = opens_split(F.xxhash64(file.file_path, file.file_block_start))
     return (
-        with_provenance(first_splits)
-        .where(has_text(F.col("value")))
-        .withColumn("_line", F.monotonically_increasing_id())
-        .groupBy(SOURCE_FILE)
-        .agg(F.min_by("value", "_line").alias("header"))
+        with_provenance(spark.read.text(paths, lineSep="\n"))
+        .withColumn("line", line)
+        .where(has_text(F.col("line")))
+        .select("line", *PROVENANCE, (first & (file.file_block_start == 0)).alias("is_header"))
+    )
+
+
+def _data_fields(lines: DataFrame) -> DataFrame:
+    fields = split_fields(F.col("line")).alias("fields")
+    return lines.where(~F.col("is_header")).select(fields, *PROVENANCE)
+
+
+def _field(index: Column) -> Column:
+    return null_if_empty(F.get("fields", index))
+
+
+def _with_unpaired_quotes(
+    spark: SparkSession, files: list[str], options: Mapping[str, object]
+) -> DataFrame:
+    """The files whose unescaped quotes can't be half opening a field and half closing one."""
+    quote = option_value(options, "quote", '"')
+    mark, escape = re.escape(quote), re.escape(option_value(options, "escape", "\\"))
+    comma = re.escape(option_value(options, "sep", option_value(options, "delimiter", ",")))
+    bare = F.regexp_replace("value", f"{escape}(?:{mark}|{escape})", "")
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(bare, F.lit(pattern))
+
+    lines = with_provenance(spark.read.text(files)).where(F.col("value").contains(quote))
+    counted = lines.groupBy(SOURCE_FILE).agg(
+        F.sum(count(mark)).alias("quotes"),
+        F.sum(count(f"(?:^|{comma}) *{mark}")).alias("opening"),
+        F.sum(count(f"{mark} *(?:{comma}|$)")).alias("closing"),
+        F.min(F.when(count(mark) % 2 == 1, F.col("value"))).alias("line"),
     )
+    return counted.where("quotes % 2 = 1 OR 2 * least(opening, closing) < quotes")

@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 from terrace.functions.text import null_if_empty
 from terrace.operators.columns import no_rows, times_as_instants
 from terrace.operators.steps import Step, apply_steps
-from terrace.sources.csv_files import read_csv, read_csv_by_name, text_schema
-from terrace.sources.extract import PROVENANCE, SOURCE_FILE, SOURCE_TIME, Extract, with_provenance
+from terrace.sources.csv_files import (
+    option_value,
+    read_csv,
+    read_csv_by_name,
+    read_multiline_csv,
+    read_untidy_csv,
+    text_schema,
+)
+from terrace.sources.extract import PROVENANCE, SOURCE_FILE, SOURCE_TIME, Extract
 from terrace.sources.json_lines import read_json_lines
 from terrace.sources.landing import list_landed, pending_folder
+from terrace.sources.parquet_files import read_parquet_files
 from terrace.tables.filesystem import literal_paths
-from terrace.tables.table import Table
+from terrace.tables.table import GUARD, Table
 
 FILE_TYPES = ("csv", "json", "parquet")
 TABLE_TYPES = ("table", "delta")
@@ -38,6 +46,7 @@ class Feed:
     file_type: str
     columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, object] = field(default_factory=dict)
+    untidy: bool = False
     bind_by_name: bool = False
     required_headers: tuple[str, ...] = ()
     path_columns: Mapping[str, str] = field(default_factory=dict)
@@ -47,30 +56,43 @@ class Feed:
         known = (*FILE_TYPES, *TABLE_TYPES)
         if self.file_type not in known:
             raise ValueError(f"unknown file_type {self.file_type!r}; the types are {known}")
-        if not self.columns and (self.file_type == "json" or self.bind_by_name):
-            raise ValueError("JSON files, and CSV files bound by name, need declared columns")
+        if not self.columns and (self.file_type == "json" or self.is_split_as_text):
+            raise ValueError("JSON files, untidy and bind_by_name need declared columns")
+        if self.is_split_as_text and self.options:
+            raise ValueError("untidy and bind_by_name read comma-separated lines, without options")
+
+    @property
+    def is_split_as_text(self) -> bool:
+        return self.untidy or self.bind_by_name
 
     @property
     def is_table(self) -> bool:
         return self.file_type in TABLE_TYPES
 
+    def names_table(self, spark: SparkSession) -> bool:
+        """Whether this is a table, or a versioned one lies where Parquet files were expected."""
+        return self.is_table or (self.file_type == "parquet" and Table(spark, self.path).exists())
+
     def read_files(self, spark: SparkSession, files: Sequence[str]) -> Extract:
         """Read exactly these files."""
         paths, names = literal_paths(files), list(self.columns)
         if self.file_type == "json":
             extract = read_json_lines(spark, paths, self.columns)
         elif self.file_type == "parquet":
-            scan = spark.read.options(**{"mergeSchema": True, **self.options}).parquet(*paths)
-            extract = Extract(times_as_instants(with_provenance(scan)))
+            extract = Extract(read_parquet_files(spark, self.path, files, self.options))
         elif self.bind_by_name:
-            extract = read_csv_by_name(spark, paths, names, self.required_headers, self.options)
+            extract = read_csv_by_name(spark, paths, names, self.required_headers)
+        elif self.untidy:
+            extract = Extract(read_untidy_csv(spark, paths, names))
+        elif option_value(self.options, "multiLine", "false").lower() == "true":
+            extract = read_multiline_csv(spark, paths, names, self.options)
         else:
             extract = Extract(read_csv(spark, paths, names, self.options))
         return Extract(self.with_path_columns(extract.rows), extract.rejected)
 
     def read_all(self, spark: SparkSession, at: datetime | None = None) -> DataFrame:
         """The table's current rows, or those of every landed file, after the feed's steps."""
-        if self.is_table:
+        if self.names_table(spark):
             return apply_steps(read_table(spark, pending_folder(spark, self.path)), self.steps, at)
         listing = list_landed(spark, self.path, everything=True)
         files = [row.path for row in listing.select("path").collect()]
@@ -98,8 +120,13 @@ class Feed:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a stored table. A Delta table needs that connector on the cluster."""
+    """The current rows of a versioned table, a Delta table or a plain folder of Parquet files.
+
+    A plain folder keeps the columns in its `name=value` subfolders. Delta needs that connector.
+    """
     table = Table(spark, path)
     if table.is_delta():
         return spark.read.format("delta").load(path)
+    if table.folder.exists() and not table.folder.exists(GUARD):
+        return times_as_instants(spark.read.parquet(*literal_paths([table.path])))
     return table.read()

@@ -4,6 +4,9 @@ Landed files are never moved. A run first claims its files in the ledger, then w
 and only then marks the files consumed. Files that arrive meanwhile wait for the next run, and a run
 that stops is taken up again with the same files and the same number, which lets each table
 recognise a write that it already has.
+
+A file under a consumed name is loaded again only if its content differs from what was last loaded
+under that name, so touching or restoring a landing folder replays nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +26,7 @@ from pyspark.sql import types as T
 
 from terrace.functions.csv_lines import is_hidden
 from terrace.operators.columns import add_constants, no_rows
+from terrace.session import new_workspace
 from terrace.tables.filesystem import Folder, literal_paths
 from terrace.tables.snapshot import Batch, Snapshot
 from terrace.tables.table import ConcurrentWriteError, Rewrite, Table
@@ -30,11 +35,13 @@ from terrace.tables.writes import overwrite
 log = logging.getLogger(__name__)
 
 PENDING_FOLDER, LOADED_FOLDER = "unprocessed", "processed"
-# A file that is delivered again under its old name differs in these, and so counts as new.
+# A file that the ledger knows in all of these is not opened again.
 FILE_IDENTITY = ["path", "size", "modified_at"]
 LISTING_SCHEMA = "path string, size bigint, modified_at timestamp"
-CLAIM_SCHEMA = f"{LISTING_SCHEMA}, feed int, run_number int, full boolean"
+CLAIM_SCHEMA = f"{LISTING_SCHEMA}, feed int, run_number int, full boolean, digest string"
 CLAIMED, CONSUMED = "claimed", "consumed"
+FILES_PER_LISTING = 100_000
+MAX_LEDGER_FOLDERS = 16
 
 # Lists one feed's files as `list_landed` does, given whether `everything` is wanted.
 Lister = Callable[[bool], DataFrame]
@@ -53,15 +60,41 @@ def pending_folder(spark: SparkSession, folder: str) -> str:
 def list_landed(spark: SparkSession, folder: str, everything: bool = False) -> DataFrame:
     """The files now in a landing folder, at any depth, without hidden and zero-length ones.
 
-    Files outside its `pending_folder` are listed only when `everything` is asked for.
+    Files outside its `pending_folder` are listed only when `everything` is asked for. A long
+    history is listed page by page into the shared folder, so that it is never in memory at once.
     """
-    path = folder if everything else pending_folder(spark, folder)
-    if not Folder(spark, path).exists():
-        log.warning("nothing has landed at %s", path)
+    root = Folder(spark, folder if everything else pending_folder(spark, folder))
+    if not root.exists():
+        log.warning("nothing has landed at %s", root.path)
         return no_rows(spark, T.StructType.fromDDL(LISTING_SCHEMA))
+    pages = _pages(root)
+    first, second = next(pages), next(pages, None)
+    if second is None:
+        return _listing(spark, first)
+    stored = new_workspace(spark)
+    for page in chain([first, second], pages):
+        _listing(spark, page).hint("rebalance").write.mode("append").parquet(stored)
+    return spark.read.schema(LISTING_SCHEMA).parquet(stored)
+
+
+def content_digests(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """A `digest` for each `path`, equal for files that have the same lines in any order.
+
+    It is a sum of the lines' hashes, so a large file is digested by several tasks.
+    """
+    lines = spark.read.text(literal_paths(files), lineSep="\n")
+    total = F.sum(F.xxhash64("value").cast("decimal(28,0)"))
+    digests = lines.groupBy(F.col("_metadata.file_path").alias("uri")).agg(
+        F.concat_ws(" ", F.count("*"), total).alias("digest")
+    )
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return digests.select(path.alias("path"), "digest")
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return (
-        reader.load(literal_paths([path]))
+        reader.load(literal_paths(paths))
         .where(~is_hidden(F.col("_metadata.file_name")))
         .select(
             "path",
@@ -71,6 +104,28 @@ def list_landed(spark: SparkSession, folder: str, everything: bool = False) -> D
     )
 
 
+def _pages(root: Folder) -> Iterator[list[str]]:
+    """Lists of folders and files that cover the root, none with over `FILES_PER_LISTING` files."""
+
+    def pieces(name: str, is_folder: bool) -> Iterator[tuple[str, int]]:
+        files = root.count_files(name) if is_folder else 1
+        if files <= FILES_PER_LISTING:
+            yield f"{root.path}{name}", files
+            return
+        for child, holds_more in root.entries(name):
+            if not child.startswith(("_", ".")):
+                yield from pieces(f"{name}/{child}", holds_more)
+
+    page, held = [], 0
+    for path, files in pieces("", True):
+        if held + files > FILES_PER_LISTING:
+            yield page
+            page, held = [], 0
+        page.append(path)
+        held += files
+    yield page
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The files that one run loads: a list for each feed. A `full` delivery is all files."""
@@ -103,16 +158,14 @@ class FileLedger:
         if last > state.position(CONSUMED):
             stopped = self._renew_claim(state, landed(everything=True))
             if stopped.num_rows and not full:
-                yield self._delivery(last, stopped, len(feeds))
+                yield self._delivery(last, stopped, len(feeds), stopped["full"][0].as_py())
 
-        pending = landed(everything=full)
-        if not full:
-            pending = pending.join(self._claims(self.table.snapshot()), FILE_IDENTITY, "left_anti")
         # Only one run's file names are collected, which Spark needs anyway to plan their scan.
-        claim = add_constants(pending, {"run_number": last + 1, "full": full}).toArrow()
-        if claim.num_rows:
-            self._record_claim(last + 1, claim)
-            yield self._delivery(last + 1, claim, len(feeds))
+        listing = landed(everything=full)
+        files = listing.toArrow() if full else self._new_files(listing)
+        if files.num_rows:
+            self._record_claim(last + 1, files, full)
+            yield self._delivery(last + 1, files, len(feeds), full)
 
     def mark_consumed(self, delivery: Delivery) -> None:
         batch = Batch(CONSUMED, delivery.number)
@@ -126,14 +179,51 @@ class FileLedger:
     def _claims(self, state: Snapshot) -> DataFrame:
         if not state.exists:
             return no_rows(self.table.spark, T.StructType.fromDDL(CLAIM_SCHEMA))
-        return self.table.read(state.version)
+        return self.table.scan(state, state.folders)
 
-    def _record_claim(self, number: int, claim: pa.Table) -> None:
-        rows = self.table.spark.createDataFrame(claim).coalesce(1)
-        ours = Rewrite(f"claim {uuid.uuid4().hex}", rows, None)
-        if self.table.write(lambda _: ours, Batch(CLAIMED, number)).operation != ours.operation:
+    def _new_files(self, listing: DataFrame) -> pa.Table:
+        """The files with content to load. Of the others, a new time is noted in the ledger."""
+        state = self.table.snapshot()
+        claims, name = self._claims(state), ["feed", "path"]
+        last_load = F.max_by(F.struct("size", "run_number", "full", "digest"), "run_number")
+        loaded = claims.groupBy(*name).agg(
+            last_load.alias("last"), F.collect_set(F.struct("size", "modified_at")).alias("seen")
+        )
+        known = F.array_contains("seen", F.struct("size", "modified_at")).eqNullSafe(True)
+        suspect = F.col("last.size").eqNullSafe(F.col("size")).alias("suspect")
+        unknown = listing.join(loaded, name, "left").where(~known)
+        files = unknown.select(*FILE_IDENTITY, "feed", "last", suspect).toArrow()
+        suspects = files.filter(pc.field("suspect"))
+        if suspects.num_rows:
+            same = self._with_digests(suspects).where(F.col("digest") == F.col("last.digest"))
+            touched = same.select(*FILE_IDENTITY, "feed", "last.run_number", "last.full", "digest")
+            if (touched := touched.toArrow()).num_rows:
+                self.table.write(partial(self._adding, "touch", self._frame(touched)))
+                return files.drop_columns("last").join(touched, name, join_type="left anti")
+        return files
+
+    def _record_claim(self, number: int, files: pa.Table, full: bool) -> None:
+        claim = self._with_digests(files.select([*FILE_IDENTITY, "feed"]))
+        claim = add_constants(claim, {"run_number": number, "full": full})
+        ours = f"claim {uuid.uuid4().hex}"
+        plan = partial(self._adding, ours, claim)
+        if self.table.write(plan, Batch(CLAIMED, number)).operation != ours:
             raise ConcurrentWriteError(f"another process began run {number} of {self.table.path}")
 
+    def _adding(self, operation: str, rows: DataFrame, base: Snapshot) -> Rewrite:
+        """Append rows, and now and then merge the ledger's small folders into one."""
+        if len(base.folders) < MAX_LEDGER_FOLDERS:
+            return Rewrite(operation, self._claims(base).limit(0).unionByName(rows), None)
+        merged = self._claims(base).unionByName(rows).hint("rebalance")
+        return Rewrite(operation, merged, None, base.folders)
+
+    def _with_digests(self, files: pa.Table) -> DataFrame:
+        digests = content_digests(self.table.spark, files["path"].unique().to_pylist())
+        return self._frame(files).join(digests, "path", "left")
+
+    def _frame(self, files: pa.Table) -> DataFrame:
+        return self.table.spark.createDataFrame(files).coalesce(len(files) // FILES_PER_LISTING + 1)
+
     def _renew_claim(self, state: Snapshot, landed: DataFrame) -> pa.Table:
         """A stopped run's files. Any that were taken away or changed since are released."""
         claims, unfinished = self._claims(state), F.col("run_number") > state.position(CONSUMED)
@@ -143,10 +233,10 @@ class FileLedger:
             overwrite(self.table, claims.where(~unfinished).unionByName(still_there))
         return files
 
-    def _delivery(self, number: int, claim: pa.Table, feeds: int) -> Delivery:
+    def _delivery(self, number: int, claim: pa.Table, feeds: int, full: bool) -> Delivery:
         files = tuple(
             sorted(claim.filter(pc.field("feed") == feed)["path"].to_pylist())
             for feed in range(feeds)
         )
         batch = Batch(f"ledger {self.table.snapshot().table_id}", number)
-        return Delivery(number, files, claim["full"][0].as_py(), batch)
+        return Delivery(number, files, full, batch)

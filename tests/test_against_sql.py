@@ -7,7 +7,8 @@ import pytest
 from terrace.sql import PACKAGE, statement
 from tests.support import assert_matches_sql
 
-STATEMENTS = sorted(PACKAGE.glob("*/*.sql"))
+# The corpus operators read other tables, and their own tests compare them with their SQL.
+STATEMENTS = sorted(path for path in PACKAGE.glob("*/*.sql") if path.parent.name != "llm")
 
 
 @pytest.mark.parametrize("path", STATEMENTS, ids=lambda path: path.stem)

@@ -12,6 +12,7 @@ from terrace.plans import archive
 from terrace.plans.silver import SilverLoad, run_silver
 from terrace.plans.spec_folder import load_spec_folder, summarise_outcomes
 from terrace.plans.specs import SHIPPED_SPECS, parse_silver_spec, shipped_silver_spec
+from terrace.sources import landing
 from terrace.tables.table import ConcurrentWriteError
 from tests.support import (
     VIEW_HEADER,
@@ -85,6 +86,35 @@ def test_a_new_file_under_an_old_name_is_loaded(lake, raw_rows):
     assert users(raw_rows) == ["ann", "bo"]
 
 
+def test_a_touched_file_is_skipped_but_no_correction_of_equal_size(monkeypatch, lake, raw_rows):
+    monkeypatch.setattr(landing, "MAX_LEDGER_FOLDERS", 2)
+    for second, (user, deliveries) in enumerate([("ann", 1), ("ann", 0), ("amy", 1), ("ann", 1)]):
+        os.utime(land_views_file(lake, "é+50% [1].csv", ANN.replace("ann", user)), (0, second + 1))
+        assert len(raw_rows.run()) == deliveries
+    assert users(raw_rows) == ["amy", "ann", "ann"]
+    assert len(raw_rows.ledger.table.snapshot().folders) <= 2
+
+
+def test_an_unclosed_quote_spoils_only_its_line_and_a_large_file_is_split(set_conf, lake, views):
+    set_conf("spark.sql.files.maxPartitionBytes", "10k")
+    lines = [ANN.replace("ann", f'"u{n}' if n == 2 else f"u{n}") for n in range(1000)]
+    file = land_views_file(lake, "1.csv", *lines)
+    views.run()
+    assert views.read().count() == 1000
+    assert views.spec.feeds[0].read_files(views.spark, [file]).rows.rdd.getNumPartitions() > 2
+
+
+def test_with_line_breaks_in_values_a_file_with_an_unclosed_quote_is_rejected(spark, lake):
+    unclosed, sound = ANN.replace("ann", '"ann'), ANN.replace("ann", '"a""\n,b\n"')
+    files = {"one": [unclosed, BO], "two": [unclosed, BO, unclosed], "sound": [sound]}
+    for name, lines in files.items():
+        write_file(f"{lake}/bronze/partner_views/{name}", VIEW_HEADER, *lines)
+    load = run_silver(spark, shipped_silver_spec("partner_views", lake))
+    assert users(load) == ['a"\n,b\n']
+    rejected = {Path(row.source_file).name: row.content for row in load.rejected.read().collect()}
+    assert rejected == {"one": unclosed, "two": unclosed}
+
+
 @pytest.mark.parametrize(
     ("part", "method"),
     [

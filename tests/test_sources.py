@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from terrace.quality.files import audit_headers
-from terrace.sources import csv_files
-from terrace.sources.csv_files import read_csv, read_csv_by_name, read_file_bodies
+from terrace.sources import csv_files, landing
+from terrace.sources.csv_files import read_csv, read_csv_by_name, read_file_bodies, read_untidy_csv
 from terrace.sources.extract import PROVENANCE
-from terrace.sources.feed import Feed
+from terrace.sources.feed import Feed, read_table
 from terrace.sources.json_lines import read_json_lines
 from terrace.sources.landing import list_landed
 from tests.support import assert_rows, utc, write_file
@@ -55,6 +55,37 @@ def test_a_header_holds_for_all_splits_of_a_large_file(spark, set_conf, lake):
     assert_rows(rows.select("x", "y"), [(str(number), f"y{number}") for number in range(500)])
 
 
+def test_untidy_files_give_one_row_for_every_line_that_the_audit_counts(spark, lake):
+    lines = ['"a\rb",c\r', "d\re", "\t", "wide" + ",x" * 21_000, '"say ""hi""",""', "x,y"]
+    file = write_file(f"{lake}/a.csv", "\N{BOM}\r", "  ", "x,y", *lines)
+    expected = [("a\rb", "c"), ("d\re", None), ("\t", None), ("wide", "x"), ('say "hi"', None)]
+    by_name = read_csv_by_name(spark, [file], ["x", "y"]).rows
+    for rows in read_untidy_csv(spark, lake, ["x", "y"]), by_name:
+        assert_rows(rows.select("x", "y"), [*expected, ("x", "y")])
+    assert audit_headers(read_file_bodies(spark, lake), ["x", "y"]).first().data_lines == len(lines)
+
+
+def test_a_plain_parquet_folder_keeps_its_partition_columns(spark, lake):
+    rows = spark.sql("SELECT * FROM VALUES (1, 7), (2, NULL) AS rows(id, site)")
+    rows.write.partitionBy("site").parquet(f"{lake}/unprocessed")
+    assert_rows(read_table(spark, f"{lake}/unprocessed"), [(1, 7), (2, None)])
+    rows.write.partitionBy("site").parquet(f"{lake}/processed")
+    assert_rows(Feed(lake, "parquet").read_all(spark), [(1, 7), (2, None)] * 2)
+
+
+def test_a_long_history_is_listed_in_bounded_pages(spark, monkeypatch, lake):
+    pages, listing = [], landing._listing
+    monkeypatch.setattr(landing, "FILES_PER_LISTING", 3)
+    monkeypatch.setattr(
+        landing, "_listing", lambda *page: pages.append(listing(*page)) or pages[-1]
+    )
+    names = [f"{folder}{number}.csv" for folder in ("loose", "big/big") for number in range(4)]
+    for name in *names, "small/one.csv", "_part.csv", "_temporary/part.csv":
+        write_file(f"{lake}/{name}", "x")
+    assert names_in(list_landed(spark, lake)) == {"one.csv", *(Path(name).name for name in names)}
+    assert max(len(page.inputFiles()) for page in pages) == 3
+
+
 def test_json_lines_give_text_as_written_and_keep_what_is_broken(spark, lake):
     sound = {
         '{"id":1e2,"app":{"version":4.10}}': ("1e2", "4.10"),

@@ -2,19 +2,23 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import duckdb
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from terrace.operators.joins import Key
 from terrace.session import results_of
+from terrace.sources.feed import Feed
+from terrace.sources.published import read_published
 from terrace.tables.compaction import compact
 from terrace.tables.filesystem import Folder
 from terrace.tables.history import changes_between, expired_folders, roll_back
@@ -141,6 +145,42 @@ def test_expired_folders_are_those_of_old_versions_alone(spark, table):
     assert expired == table.data_path(first.folders[0]) and Path(expired).exists()
 
 
+def test_the_folder_of_a_stopped_write_expires_once_it_is_old(spark, table):
+    append(table, spark.range(1))
+    with pytest.raises(Stopped):
+        append(table, spark.range(5, 7), audit=stop)
+    assert expired_folders(table, 1) == []
+    (abandoned,) = expired_folders(table, 1, abandoned_after=timedelta(0))
+    assert ids(spark.read.parquet(abandoned)) == [5, 6]
+
+
+def test_other_applications_get_the_current_rows_or_an_error(spark, daily):
+    upsert(daily, make_views(spark, ("2025-05-02", "ann", "tv")), WHO_AND_WHEN, unique=True)
+    current = [(date(2025, 5, 1), "web"), (date(2025, 5, 2), "tv"), (None, "web")]
+    lists = f"SELECT arg_max(files, version) FROM '{daily.path}/_versions/*/files.json'"
+    files = [f"{daily.path}/{pattern}" for pattern in duckdb.sql(lists).fetchall()[0][0]]
+    scan = f"read_parquet({files}, hive_partitioning = true)"
+    rows = duckdb.sql(f"SELECT TRY_CAST(view_date AS DATE), platform FROM {scan}").fetchall()
+    assert Counter(rows) == Counter(current)
+    assert_rows(read_published(spark, daily.path).select("view_date", "platform"), current)
+    assert rows_of(Feed(daily.path, "parquet").read_all(spark)) == rows_of(daily.read())
+    with pytest.raises(duckdb.Error):
+        duckdb.sql(f"FROM '{daily.path}/**/*.parquet'").fetchall()
+    with pytest.raises(ValueError, match="Parquet"):
+        pd.read_parquet(daily.path)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        spark.read.parquet(daily.path).collect()
+
+
+def test_an_upsert_keeps_the_folders_in_which_nothing_matches(spark, daily):
+    before, key = set(daily.read().inputFiles()), Key.of("timestamp", "user_id")
+    arriving = [("2025-05-01", "bo"), ("2025-05-02", "ann", "tv"), (None, "ann", "tv")]
+    upsert(daily, make_views(spark, *arriving), key, unique=True)
+    (replaced,) = before - set(daily.read().inputFiles())
+    assert "view_date=2025-05-02" in replaced
+    assert rows_of(daily.read()) == rows_of(make_views(spark, ("2025-05-01",), (None,), *arriving))
+
+
 def test_an_upsert_leaves_the_files_of_other_partitions(spark, daily):
     before = set(daily.read().inputFiles())
     arriving = make_views(spark, ("2025-05-02", "ann", "tv"), (None, "ann", "tv"), ("1500-01-01",))

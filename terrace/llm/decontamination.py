@@ -26,7 +26,7 @@ from terrace.llm.latent import (
     LatentIndex,
     Passages,
     fit_index,
-    inverse_frequencies,
+    measure_rarity,
 )
 from terrace.llm.words import Words, blocks
 from terrace.operators.joins import Key, broadcast_if_few, key_join
@@ -54,13 +54,15 @@ LEAK = pa.schema(
 class Evidence:
     """What makes a passage a leak.
 
-    It is retrieved from `min_cosine`, and the text around it must hold `min_coverage` of the item's
-    words, weighed by rarity. It is a copy if `copy_overlap` of the words appear in order. It is a
+    It is retrieved from `min_cosine`, and is a quotation if the text around it has `quoted_words`
+    of the item's in a row. Otherwise that text must hold `min_coverage` of the item's words,
+    weighed by rarity. It is then a copy if `copy_overlap` of the words appear in order. It is a
     paraphrase with only `paraphrase_overlap`, given `paraphrase_coverage` and the answer, of which
     `answer_overlap` must appear in order.
     """
 
     min_cosine: float = 0.25
+    quoted_words: int = 13
     min_coverage: float = 0.5
     copy_overlap: float = 0.65
     paraphrase_overlap: float = 0.3
@@ -87,12 +89,12 @@ def find_leaks(
     """
     valid = F.make_valid_utf8("text").alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), text_hash(), valid)
-    idf = inverse_frequencies(texts.select("text"))
+    rarity = measure_rarity(texts.select("text"))
     leaks = documents.sparkSession.createDataFrame(LEAK.empty_table())
     for items in _item_blocks(benchmark, block_bytes):
-        if probes := list(_probes(items, idf)):
+        if probes := list(_probes(items, rarity.idf)):
             sought = Passages.whole([probe.words for probe in probes])
-            index = fit_index(texts.select("text"), idf, sought, rank)
+            index = fit_index(texts.select("text"), rarity, sought, rank)
             search = partial(_search, index=index, probes=probes, evidence=evidence)
             found = texts.mapInArrow(search, from_arrow_schema(LEAK))
             leaks = leaks.union(cut_lineage(found.dropDuplicates([*IDENTITY, "item_id"])))
@@ -141,17 +143,23 @@ class _Probe:
 
     def judge(self, region: list[int], evidence: Evidence) -> dict | None:
         coverage = sum(self.shares[word] for word in self.shares.keys() & region)
-        if coverage < evidence.min_coverage:
+        common, width = common_subsequence(self.words, region), evidence.quoted_words
+        quoted = common >= width and bool(_runs(self.words, width) & _runs(region, width))
+        if coverage < evidence.min_coverage and not quoted:
             return None
-        overlap = common_subsequence(self.words, region) / len(self.words)
+        overlap = common / len(self.words)
         answered = common_subsequence(self.answer, region) / len(self.answer)
         answer_found = answered >= evidence.answer_overlap
         alike = overlap >= evidence.paraphrase_overlap and coverage >= evidence.paraphrase_coverage
-        if overlap >= evidence.copy_overlap or (alike and answer_found):
+        if quoted or overlap >= evidence.copy_overlap or (alike and answer_found):
             return {"item_id": self.item_id, "overlap": overlap, "answer_found": answer_found}
         return None
 
 
+def _runs(words: list[int], width: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[start:] for start in range(width))))
+
+
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     answer = F.col("answer") if ("answer", "string") in benchmark.dtypes else F.lit("")
     items = benchmark.select(

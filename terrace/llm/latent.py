@@ -20,8 +20,11 @@ from terrace.llm.words import Words, blocks
 
 TERM_BITS = 20
 PASSAGE_WORDS = 32
-# A probe's key terms are its rarest: this share of them, and no fewer than this many.
-KEY_SHARE, MIN_KEY_TERMS = 0.4, 6
+# A probe's key terms are the rarest few of each stretch, so that any part of it can be found.
+KEY_TERMS, STRETCH_WORDS = 6, 16
+# Terms seen less often than this are equally rare, or the rarest would be just those that haven't
+# leaked.
+MIN_COUNT = 10
 OVERSAMPLING = 8
 ENTRIES_PER_PRODUCT = 2048
 PASSAGES_PER_PRODUCT = 1024
@@ -86,6 +89,14 @@ class SparseMatrix:
         return total
 
 
+@dataclass(frozen=True)
+class Rarity:
+    """The inverse passage frequency of every term, and its root mean square over the corpus."""
+
+    idf: np.ndarray
+    usual: float
+
+
 @dataclass(frozen=True)
 class Weighting:
     """The `idf` of every term, and its column in the matrix or -1."""
@@ -94,11 +105,22 @@ class Weighting:
     columns: np.ndarray
 
     @classmethod
-    def for_probes(cls, idf: np.ndarray, probes: Passages) -> Weighting:
-        is_key = np.zeros(len(idf), bool)
-        for terms in map(np.unique, np.split(probes.terms, probes.offsets[1:-1])):
-            wanted = max(round(KEY_SHARE * len(terms)), MIN_KEY_TERMS)
-            is_key[terms[np.argsort(-idf[terms], kind="stable")[:wanted]]] = True
+    def for_probes(cls, rarity: Rarity, probes: Passages) -> Weighting:
+        """Choose the key terms.
+
+        A probe that is all over the corpus makes its own words common. They are raised to the usual
+        weight, or the more it had leaked, the better the words around it would hide it.
+        """
+        idf, is_key = rarity.idf.copy(), np.zeros(len(rarity.idf), bool)
+
+        def rarest(terms: np.ndarray) -> np.ndarray:
+            return terms[rarity.idf[terms] >= np.sort(rarity.idf[terms])[-KEY_TERMS:][0]]
+
+        for probe in np.split(probes.terms, probes.offsets[1:-1]):
+            stretches = np.array_split(probe, max(round(len(probe) / STRETCH_WORDS), 1))
+            keys = np.concatenate([rarest(np.unique(stretch)) for stretch in stretches])
+            raised = rarity.idf[keys] * rarity.usual / np.sqrt(np.mean(rarity.idf[keys] ** 2))
+            idf[keys], is_key[keys] = np.maximum(idf[keys], raised), True
         return cls(idf, np.where(is_key, np.cumsum(is_key) - 1, -1).astype(np.int32))
 
     def matrix(self, passages: Passages) -> SparseMatrix:
@@ -151,8 +173,8 @@ class LatentIndex:
             yield from zip(some[row[near]].tolist(), probe[near].tolist(), cosines[near].tolist())
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The smoothed inverse passage frequency of every term, counted over all texts."""
+def measure_rarity(texts: DataFrame) -> Rarity:
+    """Count the passages of all texts in which each term occurs."""
 
     def count(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for block in blocks(batches):
@@ -164,18 +186,20 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
             total[-1] += len(lengths)
 
     counts = sum_over_partitions(texts, count, (1 << TERM_BITS) + 1, np.int64)
-    return np.log((counts[-1] + 2) / np.maximum(counts[:-1], 1)).astype(np.float32)
+    counts, passages = counts[:-1], counts[-1]
+    idf = np.log((passages + 2 * MIN_COUNT) / np.maximum(counts, MIN_COUNT))
+    return Rarity(idf.astype(np.float32), ((counts * idf**2).sum() / max(counts.sum(), 1)) ** 0.5)
 
 
 def fit_index(
-    texts: DataFrame, idf: np.ndarray, probes: Passages, rank: int, passes: int = 2, seed: int = 0
+    texts: DataFrame, rarity: Rarity, probes: Passages, rank: int, passes: int = 2, seed: int = 0
 ) -> LatentIndex:
     """Factor the passages of all texts together with the probes, in `passes` scans of the texts.
 
     The probes weigh as much as the whole corpus, which would otherwise fill the space with its own
     commonest terms and leave no room to tell them apart.
     """
-    weighting = Weighting.for_probes(idf, probes)
+    weighting = Weighting.for_probes(rarity, probes)
     probe_matrix, count = weighting.unit_matrix(probes), len(probes.rows)
     terms = int(weighting.columns.max()) + 1
     sketch = np.random.default_rng(seed).standard_normal((terms, rank + OVERSAMPLING))

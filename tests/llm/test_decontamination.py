@@ -40,13 +40,27 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, block_bytes):
 
 
 def test_a_reordered_question_leaks_only_with_its_answer(spark):
-    question = paraphrased(ITEMS[20], 4)
+    words = ITEMS[20].split()
+    question = " ".join(words[24:] + words[12:24] + words[:12])
     rows = [(1, hidden(f"{question} forty two", 1001)), (2, hidden(question, 1002))]
     items = benchmark(spark, [(7, ITEMS[20], "Forty-two")], ", answer string")
     leaks = find_leaks(documents(spark, rows), items)
     assert_rows(leaks.select("doc_id", "item_id", "answer_found"), [(1, 7, True)])
 
 
+def test_a_long_quotation_from_an_item_is_a_leak(spark):
+    words = ITEMS[38].split()
+    rows = [(count, hidden(" ".join(words[10 : 10 + count]), 1000 + count)) for count in (8, 22)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(7, ITEMS[38])]))
+    assert_rows(leaks.select("doc_id", "item_id"), [(22, 7)])
+
+
+def test_an_item_in_half_of_all_documents_is_found_in_each(spark):
+    rows = [(n, hidden(ITEMS[39] if n % 2 else "", n + 1000)) for n in range(3000)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(ITEMS)))
+    assert_rows(leaks.select("doc_id", "item_id"), [(n, 39) for n in range(1, 3000, 2)])
+
+
 def test_long_texts_long_items_null_ids_and_repeated_rows(spark):
     essay = prose(-999, 400)
     leaking = [(1, f"{prose(1001, 150_000)} {ITEMS[0]}"), (None, ITEMS[0]), (2, essay[500:1400])]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from terrace.llm.arrays import RollingHash, mix, owners_of, ranges, runs, sliding, sums_between
-from terrace.llm.documents import SPAN, identified, merged_spans, span_rows, with_spans
+from terrace.llm.documents import IDENTITY, SPAN, identified, merged_spans, span_rows, with_spans
 from terrace.llm.tasks import sum_over_partitions
 from terrace.llm.words import Words, binaries, blocks, bytes_of, without
 from terrace.operators.joins import SHUFFLE_PARTITIONS
@@ -41,7 +41,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     unchanged. Rows with the same id aren't earlier than each other. Other columns are ignored.
     """
     texts = identified(documents)
-    routed = texts.mapInArrow(partial(_runs, window=window, busy=_busy_routes(texts, window)), RUN)
+    route = partial(_runs, window=window, busy=_busy_routes(texts, window))
+    # In a fixed order, a task that runs again after a lost executor settles the same windows.
+    routed = texts.sortWithinPartitions(*IDENTITY).mapInArrow(route, RUN)
     gathered = routed.repartition("route").sortWithinPartitions("route", "doc_id")
     spans = gathered.mapInArrow(partial(_repeats, window=window), SPAN)
     return with_spans(documents, spans).mapInArrow(_cut, RESULT)

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 from statistics import median
 
 import numpy as np
@@ -19,6 +20,10 @@ def counting(seed, count=300):
     return [f"w{(seed + place) % 20}" for place in range(count)]
 
 
+def is_stutter(words):
+    return 2 * sum(word == following for word, following in pairwise(words)) > len(words)
+
+
 def test_held_out_texts_in_order_beat_the_same_words_shuffled(spark):
     corpus = documents(spark, [(seed, " ".join(counting(seed, 200 + seed))) for seed in range(900)])
     words = counting(7, 150)
@@ -82,5 +87,5 @@ def test_noise_in_the_sample_is_unlikelier_than_prose_and_repetition_likelier(sp
     good = median(perplexity[n] for n, quality in truth.items() if quality == 1)
     bad = [(perplexity[n], text) for n, text in texts if truth.get(n) == 0]
     noisy = median(value for value, text in bad if text.count("###") > 10)
-    repetitive = median(v for v, text in bad if 5 * len(set(text.split())) < len(text.split()))
+    repetitive = median(v for v, text in bad if is_stutter(text.split()))
     assert 2 * repetitive < good < noisy / 2

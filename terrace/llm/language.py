@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.arrays import offsets_of, ranges, sums_between
+from terrace.llm.arrays import offsets_of, owners_of, ranges, runs, sums_between
 from terrace.llm.tasks import text_function
 from terrace.llm.words import Words
 from terrace.operators.ranking import top_k
@@ -64,11 +64,11 @@ def identify_languages(
     dictionaries: Mapping[str, bytes],
     min_margin: float = 0.01,
     min_score: float = 0.8,
-    level: int = 3,
 ) -> DataFrame:
     """Add the language of each whole `text`; columns of these names give way.
 
-    - `best_lang`: the language with the shortest encoding; of equals, the first by name.
+    - `best_lang`: the language with the shortest encoding; of equals, that with the larger
+      dictionary, and then the first by name.
     - `score`: its chance from 0 to 1, taking encoded lengths as log-likelihoods.
     - `margin`: its lead as a share of the runner-up's length.
     - `accepted_lang`: `best_lang`, or `und` where the margin or the score is under its minimum.
@@ -76,7 +76,7 @@ def identify_languages(
     Every row is kept and judged by its text alone, without a shuffle. A text that is null or has no
     letter is `und` with a score of 0, and so is every text if there are no dictionaries.
     """
-    classifier = _Classifier(dictionaries, min_margin, min_score, level)
+    classifier = _Classifier(dictionaries, min_margin, min_score)
     judged = documents.withColumn("best_lang", text_function(classifier, VERDICT)("text"))
     fields = judged.schema["best_lang"].dataType.names
     return judged.withColumns({name: F.col("best_lang")[name] for name in fields})
@@ -86,14 +86,14 @@ class _Classifier:
     """Judges blocks of texts. A task indexes the dictionaries once, when it first needs them."""
 
     def __init__(
-        self, dictionaries: Mapping[str, bytes], min_margin: float, min_score: float, level: int
+        self, dictionaries: Mapping[str, bytes], min_margin: float, min_score: float
     ) -> None:
-        self.dictionaries = dict(sorted(dictionaries.items()))
-        self.min_margin, self.min_score, self.level = min_margin, min_score, level
+        self.dictionaries = dict(sorted(dictionaries.items(), key=lambda d: (-len(d[1]), d[0])))
+        self.min_margin, self.min_score = min_margin, min_score
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:
-        return [_compressor(content, self.level) for content in self.dictionaries.values()]
+        return [_compressor(content) for content in self.dictionaries.values()]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         names = np.array([*self.dictionaries, UNDETERMINED], object)
@@ -124,10 +124,11 @@ class _Classifier:
         return np.column_stack([sums_between(row, offsets_of(counts)) for row in np.array(sizes)])
 
 
-def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
-    # Words are short, so matches of four bytes count. The tables are sized for the dictionary.
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        level, source_size=PIECE_BYTES, dict_size=len(content), min_match=4
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # This strategy stores literals as they are. Were they entropy-coded, a short match could cost
+    # more than its letters, and the wrong dictionary would win by having no matches at all.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, window_log=22, hash_log=18
     )
     dictionary = zstandard.ZstdCompressionDict(content.rjust(8), zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -135,9 +136,13 @@ def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
 
 
 def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as lower-case words with a space after each, and their offsets."""
+    """The texts as lower-case words with a space after each, and their offsets.
+
+    A word that is said again at once tells nothing new, and is left out.
+    """
     words = Words.folded(texts)
-    lengths = words.ends - words.starts + 1
-    data, offsets = words.data[ranges(words.starts, lengths)], offsets_of(lengths)
+    said, _ = runs(words.hashes(), owners_of(words.counts))
+    lengths = (words.ends - words.starts + 1)[said]
+    data, offsets = words.data[ranges(words.starts[said], lengths)], offsets_of(lengths)
     data[offsets[1:] - 1] = ord(" ")
-    return data, offsets[words.offsets]
+    return data, offsets[np.searchsorted(said, words.offsets)]

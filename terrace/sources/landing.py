@@ -222,7 +222,9 @@ class FileLedger:
         return self._frame(files).join(digests, "path", "left")
 
     def _frame(self, files: pa.Table) -> DataFrame:
-        return self.table.spark.createDataFrame(files).coalesce(len(files) // FILES_PER_LISTING + 1)
+        # Spark stops reading an Arrow table at its first empty chunk, which a filter may leave.
+        rows = self.table.spark.createDataFrame(files.combine_chunks())
+        return rows.coalesce(len(files) // FILES_PER_LISTING + 1)
 
     def _renew_claim(self, state: Snapshot, landed: DataFrame) -> pa.Table:
         """A stopped run's files. Any that were taken away or changed since are released."""

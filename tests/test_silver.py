@@ -95,6 +95,14 @@ def test_a_touched_file_is_skipped_but_no_correction_of_equal_size(monkeypatch,
     assert len(raw_rows.ledger.table.snapshot().folders) <= 2
 
 
+def test_touched_files_are_skipped_among_changed_ones(lake, raw_rows):
+    for second, lines in enumerate([(ANN, ANN, ANN, ANN), (BO, BO, ANN, ANN)]):
+        for number, line in enumerate(lines):
+            os.utime(land_views_file(lake, f"{number}.csv", line), (0, second + 1))
+        raw_rows.run()
+    assert users(raw_rows) == ["ann"] * 4 + ["bo"] * 2
+
+
 def test_an_unclosed_quote_spoils_only_its_line_and_a_large_file_is_split(set_conf, lake, views):
     set_conf("spark.sql.files.maxPartitionBytes", "10k")
     lines = [ANN.replace("ann", f'"u{n}' if n == 2 else f"u{n}") for n in range(1000)]

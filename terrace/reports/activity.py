@@ -26,10 +26,9 @@ def course_counts(views: DataFrame) -> DataFrame:
 
 
 def daily_course_counts(views: DataFrame) -> DataFrame:
-    """Rows per `view_date`, course and part of the day, of views that bring their own date."""
-    groups = with_part_of_day(views).groupBy(
-        F.col("view_date").cast("date").alias("view_date"), "course_id", PART_OF_DAY
-    )
+    """Rows per `view_date`, course and part of the day. The date is the source's own, if any."""
+    day = F.col("view_date" if "view_date" in views.columns else "timestamp").cast("date")
+    groups = with_part_of_day(views).groupBy(day.alias("view_date"), "course_id", PART_OF_DAY)
     return groups.agg(F.count("*").alias("views_count"))
 
 

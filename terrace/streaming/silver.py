@@ -47,7 +47,7 @@ def start_silver_stream(
     """
     feed = spec.feeds[0]
     if len(spec.feeds) > 1 or feed.file_type != "csv" or feed.is_split_as_text or not feed.columns:
-        raise ValueError("a stream needs one tidy CSV source with columns declared by position")
+        raise ValueError("a stream needs one CSV source, not untidy, with columns by position")
     load = SilverLoad(spark, spec)
     schema, options = text_schema(list(feed.columns)), {"header": True, **feed.options}
     files = read_file_stream(spark, pending_folder(spark, feed.path), "csv", schema, options)

@@ -99,10 +99,11 @@ class Rarity:
 
 @dataclass(frozen=True)
 class Weighting:
-    """The `idf` of every term, and its column in the matrix or -1."""
+    """Every term's `idf`, in half precision as it goes to every task, and the matrix's columns."""
 
     idf: np.ndarray
-    columns: np.ndarray
+    is_key: np.ndarray
+    keys: np.ndarray
 
     @classmethod
     def for_probes(cls, rarity: Rarity, probes: Passages) -> Weighting:
@@ -121,22 +122,22 @@ class Weighting:
             keys = np.concatenate([rarest(np.unique(stretch)) for stretch in stretches])
             raised = rarity.idf[keys] * rarity.usual / np.sqrt(np.mean(rarity.idf[keys] ** 2))
             idf[keys], is_key[keys] = np.maximum(idf[keys], raised), True
-        return cls(idf, np.where(is_key, np.cumsum(is_key) - 1, -1).astype(np.int32))
+        return cls(idf.astype(np.float16), is_key, np.flatnonzero(is_key))
 
     def matrix(self, passages: Passages) -> SparseMatrix:
         """Rows of sqrt(count) * idf that would have length 1 with all the passage's words."""
         terms = passages.terms
-        weights, columns = self.idf[terms], self.columns[terms]
+        weights = self.idf[terms].astype(np.float32)
         energy = np.append(0, np.cumsum(weights * weights, dtype=np.float64))
         norms = np.sqrt(energy[passages.afters] - energy[passages.firsts])
-        known = np.flatnonzero(columns >= 0)
+        known = np.flatnonzero(self.is_key[terms])
         first, after = (np.searchsorted(known, end) for end in (passages.firsts, passages.afters))
         cells = owners_of(after - first) << 32 | terms[known[ranges(first, after - first)]]
         cells.sort()
         starts, counts = runs(cells)
         rows, terms = cells[starts] >> 32, cells[starts] & 0xFFFFFFFF
         values = (np.sqrt(counts) * self.idf[terms] / norms[rows]).astype(np.float32)
-        return SparseMatrix(rows, self.columns[terms].astype(np.int64), values)
+        return SparseMatrix(rows, np.searchsorted(self.keys, terms), values)
 
     def unit_matrix(self, probes: Passages) -> SparseMatrix:
         """Rows that have length 1 in the key terms alone."""
@@ -201,7 +202,7 @@ def fit_index(
     """
     weighting = Weighting.for_probes(rarity, probes)
     probe_matrix, count = weighting.unit_matrix(probes), len(probes.rows)
-    terms = int(weighting.columns.max()) + 1
+    terms = len(weighting.keys)
     sketch = np.random.default_rng(seed).standard_normal((terms, rank + OVERSAMPLING))
     for _ in range(passes):
         basis = np.ascontiguousarray(np.linalg.qr(sketch).Q, np.float32)

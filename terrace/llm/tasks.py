@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.words import text_slices
 
-STRIPE_BYTES = 1 << 20
+MIN_STRIPES, MAX_STRIPE_BYTES = 32, 1 << 17
 TASKS_PER_SUM = 1024
 STRIPES = "stripe int, team int, values binary"
 
@@ -42,7 +42,8 @@ def sum_over_partitions(
     Executors sum it in stripes, first within teams of tasks and then across them, so only the
     finished array is collected, however many partitions there are.
     """
-    width = STRIPE_BYTES // np.dtype(dtype).itemsize
+    size = int(np.prod(shape))
+    width = min(-(-size // MIN_STRIPES), MAX_STRIPE_BYTES // np.dtype(dtype).itemsize)
 
     def row(stripe: int, team: int, values: np.ndarray) -> pa.RecordBatch:
         numbers = [pa.array([number], pa.int32()) for number in (stripe, team)]
@@ -56,7 +57,7 @@ def sum_over_partitions(
         array = np.zeros(shape, dtype)
         add(array, batches)
         team = TaskContext.get().partitionId() // TASKS_PER_SUM
-        for start in range(0, array.size, width):
+        for start in range(0, size, width):
             if (values := array.ravel()[start : start + width]).any():
                 yield row(start // width, team, values)
 

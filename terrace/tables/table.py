@@ -21,7 +21,6 @@ import secrets
 from bisect import bisect
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +30,14 @@ from terrace.functions.casts import find_field
 from terrace.functions.text import column
 from terrace.functions.times import utc_second
 from terrace.operators.columns import no_rows
-from terrace.operators.joins import Key, key_join
+from terrace.operators.joins import Key
 from terrace.session import configure
 from terrace.tables.filesystem import Folder, literal_paths
 from terrace.tables.snapshot import NULL_PARTITION, Batch, Partitioning, Snapshot
 
 log = logging.getLogger(__name__)
 
-DATA, WRITE_ID = "_data", "_write_id"
+DATA, WRITE_ID, FOLDER = "_data", "_write_id", "_folder"
 GUARD = "versioned-table/read-the-newest-files-json-under-_versions.parquet"
 COMMIT_ATTEMPTS = 10
 
@@ -120,17 +119,13 @@ class Table:
         rows, layout = self._scan_with_folders(snapshot, folders), snapshot.partitioning
         return rows.drop(WRITE_ID, *([layout.name] if layout and not with_partition else []))
 
-    def folders_holding(
-        self, snapshot: Snapshot, folders: Collection[str], keys: DataFrame, key: Key
-    ) -> tuple[str, ...]:
-        """Those of the folders in which a row has one of these keys. Only key columns are read."""
-        parts = [F.lit(f"{WRITE_ID}="), F.col(WRITE_ID)]
+    def scan_by_folder(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
+        """As `scan`, with each row's folder in the column `FOLDER`; a filter on it skips files."""
+        rows, parts = self._scan_with_folders(snapshot, folders), [F.lit(f"{WRITE_ID}="), WRITE_ID]
         if layout := snapshot.partitioning:
             label = F.coalesce(column(layout.name).cast("string"), F.lit(NULL_PARTITION))
             parts += [F.lit(f"/{layout.name}="), label]
-        matches = key_join(self._scan_with_folders(snapshot, folders), keys, key, "left_semi")
-        found = {row[0] for row in matches.select(F.concat(*parts)).distinct().collect()}
-        return tuple(folder for folder in folders if unquote(folder) in found)
+        return rows.select(*map(column, snapshot.schema.names), F.concat(*parts).alias(FOLDER))
 
     def require_readable(self, version: int) -> None:
         """Raise TableNotFoundError for a version that `seal_history` has closed."""

@@ -20,7 +20,7 @@ from terrace.operators.joins import Key, is_small_change, key_join, keys_to_find
 from terrace.operators.merge import ambiguous_keys, conform, repeated_keys, stack, upsert_rows
 from terrace.session import cached
 from terrace.tables.snapshot import Batch, Snapshot
-from terrace.tables.table import Rewrite, Table
+from terrace.tables.table import FOLDER, Rewrite, Table
 
 KEYS_IN_MESSAGE = 5
 
@@ -79,11 +79,11 @@ def upsert(
         source = resources.enter_context(cached(conform(rows, base.schema)))
         keys = select_columns(source.where(key.can_match()), key.columns)
         folders = base.folders_matching(keys, key.columns)
-        stored = table.scan(base, folders)
+        nearby = table.scan_by_folder(base, folders)
+        stored = nearby.drop(FOLDER)
         few = is_small_change(source, stored)
         if folders and (base.partitioning or len(folders) > 1):
-            folders = table.folders_holding(base, folders, F.broadcast(keys) if few else keys, key)
-            stored = table.scan(base, folders)
+            folders, stored = _folders_holding(nearby, F.broadcast(keys) if few else keys, key)
         # Converting a key to the stored type can make different keys equal.
         promised = unique and _key_types(rows, key) == _key_types(source, key)
         distinct = promised or repeated_keys(source, key).isEmpty()
@@ -181,16 +181,23 @@ def delete_keys(table: Table, rows: DataFrame, key: Key) -> Snapshot:
     """Drop every stored row whose key is among the rows', rewriting only folders that hold one."""
 
     def plan(base: Snapshot) -> Rewrite:
-        folders = base.folders_matching(rows, key.columns)
-        keys = keys_to_find(rows, table.scan(base, folders), key)
-        folders = table.folders_holding(base, folders, keys, key)
-        kept = key_join(table.scan(base, folders), keys, key, "left_anti")
+        nearby = table.scan_by_folder(base, base.folders_matching(rows, key.columns))
+        keys = keys_to_find(rows, nearby, key)
+        folders, stored = _folders_holding(nearby, keys, key)
+        kept = key_join(stored, keys, key, "left_anti")
         return Rewrite("delete", kept, base.partitioning, folders, base.unique_key)
 
     with cached(rows):
         return table.write(plan)
 
 
+def _folders_holding(nearby: DataFrame, keys: DataFrame, key: Key) -> tuple[list[str], DataFrame]:
+    """The folders in which a row has one of the keys, and all rows of those folders."""
+    matches = key_join(nearby, keys, key, "left_semi").select(FOLDER).distinct()
+    folders = [row[0] for row in matches.collect()]
+    return folders, nearby.where(F.col(FOLDER).isin(folders)).drop(FOLDER)
+
+
 def _key_types(rows: DataFrame, key: Key) -> list[str]:
     return [type_name for _, type_name in select_columns(rows, key.columns).dtypes]
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from terrace.llm.arrays import offsets_of, owners_of, ranges, runs, sums_between
 from terrace.llm.tasks import text_function
 from terrace.llm.words import Words
-from terrace.operators.ranking import top_k
 from terrace.session import cut_lineage
 
 UNDETERMINED = "und"
@@ -36,23 +35,23 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """One dictionary per `lang`, from a sample of at most `excerpts` of its texts.
 
-    Each sampled `text` gives `excerpt_length` characters. Texts and places are chosen by their
-    hash, so the same rows always give the same dictionaries. Rows without a language or without a
-    letter are ignored, and copies count once.
+    Each sampled `text` gives `excerpt_length` characters. Excerpts are dealt into slots by their
+    hash, and each slot keeps its lowest. So no task sees a whole language, copies count once, and
+    the same rows always give the same dictionaries. Rows without a language or a letter are
+    ignored.
     """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_length + 1, F.lit(1))) + 1
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_length))
-    offered = (
-        examples.where(F.col("lang").isNotNull())
+    sample = cut_lineage(
+        examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", excerpt.alias("text"))
-        .distinct()
-        .where(F.col("text").rlike(r"\p{L}"))
+        .groupBy("lang", F.pmod(draw, excerpts).alias("slot"))
+        .agg(F.min_by("text", draw).alias("text"))
     )
-    sample = cut_lineage(top_k(offered, "lang", [draw, F.col("text")], excerpts, "rank"))
     if (sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_MODEL_BYTES:
         raise ValueError("the dictionaries are too large for a task; take fewer excerpts")
-    table = sample.toArrow().sort_by([("lang", "ascending"), ("rank", "descending")])
+    table = sample.toArrow().sort_by([("lang", "ascending"), ("slot", "ascending")])
     return {
         lang: _plain(table.filter(pc.field("lang") == lang)["text"].combine_chunks())[0].tobytes()
         for lang in table["lang"].unique().to_pylist()

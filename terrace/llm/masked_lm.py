@@ -28,7 +28,8 @@ from terrace.llm.words import Words, blocks
 from terrace.session import cut_lineage
 
 WORDS_PER_COUNT = 1 << 22
-WORDS_PER_STEP = 2048
+# A step's activations fit the processor's cache, where rows of a power of two would collide.
+WORDS_PER_STEP = 1000
 SCORE_PART = "doc_id long, text_hash int, word long, n_words int, known double"
 
 

@@ -1,23 +1,34 @@
 """Exact top-k inner-product search by MaxScore (Turtle and Flood, 1995).
 
-Every dimension is a term, and its posting list holds the vectors' integer components. The vectors
-are dealt into shards and the queries into blocks, both of bounded size; a task searches one shard
-for one block, and the shards' results are merged.
+Every dimension is a term, and its posting list holds the vectors' integer components. Each
+partition of the stored vectors is a shard, and is searched where it lies. The queries come to it in
+blocks of bounded size, and only each shard's best matches are shuffled, to be merged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.arrays import owners_of, ranges, runs
 from terrace.operators.ranking import top_k
-from terrace.session import cut_lineage
+from terrace.session import cut_lineage, new_workspace
 
-FIRST_STRETCH, LONGEST_STRETCH = 64, 512
+FIRST_STRETCH, LONGEST_STRETCH = 32, 1024
+QUERIES_PER_PRODUCT = 256
+# Non-essential terms may together reach the threshold divided by this. With all of it, half of the
+# vectors of a signed embedding would stay competitive, and a probe costs far more than a traversal.
+THRESHOLD_DIVISOR = 8
 LONG_RANGE = (-(1 << 63), (1 << 63) - 1)
+MATCH = "query_id long, vec_id long, score long, size double"
+RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -36,11 +47,7 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def top_matches(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int = 10,
-    shard_rows: int = 8192,
-    block_rows: int = 2048,
+    queries: DataFrame, vectors: DataFrame, k: int = 10, block_values: int = 1 << 22
 ) -> DataFrame:
     """The `k` vectors with the highest inner product for each query, both as from `quantise`.
 
@@ -48,18 +55,24 @@ def top_matches(
     no match for the query of its own id, and with fewer than `k` vectors all are returned. Shorter
     vectors count as padded with zeros. Ranks are exact for any values; a score that doesn't fit a
     long is reported as the nearest that does. Without queries or vectors the result is empty.
+
+    A block of queries and their matches holds about `block_values` numbers. Each block scans the
+    vectors once, and its result is stored before the next begins.
     """
-    shards, blocks = -(-vectors.count() // shard_rows) or 1, -(-queries.count() // block_rows) or 1
-    found = (
-        _dealt(queries, "block", blocks, "shard", shards)
-        .cogroup(_dealt(vectors, "shard", shards, "block", blocks))
-        .applyInArrow(
-            lambda asked, shard: _search_shard(asked, shard, k),
-            "query_id long, vec_id long, score long, size double",
-        )
-    )
+    if k < 1:
+        raise ValueError("at least one match must be asked for")
+    spark, paths = vectors.sparkSession, []
+    shards = vectors.select("vec_id", "vector").sortWithinPartitions("vec_id")
     order = [F.desc("score"), F.desc("size"), F.asc("vec_id")]
-    return top_k(found, "query_id", order, k, "rank").select("query_id", "rank", "vec_id", "score")
+    for block in _query_blocks(queries.select("vec_id", "vector"), k, block_values):
+        asked = spark.sparkContext.broadcast(block)
+        found = shards.mapInArrow(partial(_search_shard, asked=asked, k=k), MATCH)
+        paths.append(new_workspace(spark))
+        top_k(found, "query_id", order, k, "rank").drop("size").write.parquet(paths[-1])
+        asked.destroy()
+    if not paths:
+        return spark.createDataFrame([], RESULT)
+    return spark.read.schema(RESULT).parquet(*paths)
 
 
 def max_score(
@@ -68,7 +81,7 @@ def max_score(
     """The (query, vector, score) of all pairs whose score is above the query's threshold.
 
     `weights` has a row per query and `postings` a row per term. Embeddings have nearly every term,
-    so a list is stored densely, with 0 for no posting. The terms whose bounds together can't beat
+    so a list is stored densely, with 0 for no posting. Terms whose bounds together stay well under
     the threshold are non-essential: their lists are never traversed, only probed, from the highest
     bound down, for the vectors that could still beat it.
     """
@@ -77,7 +90,7 @@ def max_score(
     order = np.argsort(bounds, axis=1, kind="stable")
     reach = np.cumsum(np.take_along_axis(bounds, order, axis=1), axis=1)
     essential = np.empty(order.shape, bool)
-    np.put_along_axis(essential, order, reach > thresholds[:, None], axis=1)
+    np.put_along_axis(essential, order, THRESHOLD_DIVISOR * reach > thresholds[:, None], axis=1)
     reach = np.column_stack([np.zeros(len(weights), reach.dtype), reach])
 
     unread = (~essential).sum(axis=1)
@@ -97,58 +110,96 @@ def max_score(
     return query[won], vector[won], score[won]
 
 
-def _dealt(rows: DataFrame, part: str, parts: int, other: str, others: int) -> GroupedData:
-    """Deal the rows into parts, and copy each part for every part of the other side."""
-    return rows.select(
-        F.col("vec_id").alias("id"),
-        F.col("vector").alias("values"),
-        F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias(part),
-        F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
-    ).groupBy("shard", "block")
+def _query_blocks(queries: DataFrame, k: int, block_values: int) -> Iterator[pa.Table]:
+    """The queries, dealt into blocks by the hash of their distinct ids."""
+    rows, width = queries.agg(F.count("*"), F.zeroifnull(F.max(F.array_size("vector")))).first()
+    count = min(-(-rows * (width + 2 * k) // block_values), rows)
+    for number in range(count):
+        if block := queries.where(F.pmod(F.xxhash64("vec_id"), count) == number).toArrow():
+            yield block.combine_chunks()
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], asked: Broadcast[pa.Table], k: int
+) -> Iterator[pa.RecordBatch]:
     """Walk the shard in id order, raising each query's threshold after every stretch.
 
     In this order a vector that only ties with the k-th best has lost, so copies are pruned too.
     """
-    shard = shard.sort_by("id")
-    query_ids, vec_ids = queries["id"].to_numpy(), shard["id"].to_numpy()
-    weights, vectors = _matrices(queries["values"], shard["values"])
-    thresholds = np.full(len(weights), -np.inf).astype(weights.dtype)
-    query, vector, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0, weights.dtype)
-    start = 0
-    while start < len(vectors):
-        end = start + min(max(start, FIRST_STRETCH), LONGEST_STRETCH)
-        asking, match, value = max_score(weights, vectors[start:end].T.copy(), thresholds)
-        other = query_ids[asking] != vec_ids[start + match]
-        query, vector = np.append(query, asking[other]), np.append(vector, start + match[other])
-        score = np.append(score, value[other])
+    width = max(pc.max(pc.list_value_length(asked.value["vector"])).as_py(), 1)
+    groups = [_Best(group, width, k) for group in asked.value.to_batches(QUERIES_PER_PRODUCT)]
+    for stretch in _stretches(batches):
+        vec_ids, postings = stretch["vec_id"].to_numpy(), _matrix(stretch["vector"], width).T.copy()
+        peak = np.abs(postings).max()
+        for best in groups:
+            best.offer(vec_ids, postings, peak)
+    return (best.matches() for best in groups)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices that are short at first, while the thresholds are still too low to prune."""
+    seen = 0
+    for batch in batches:
+        while len(batch):
+            length = min(max(seen, FIRST_STRETCH), LONGEST_STRETCH, len(batch))
+            yield batch[:length]
+            batch, seen = batch[length:], seen + length
+
+
+class _Best:
+    """The `k` best matches so far of a few queries, as a row each; empty places score -inf."""
+
+    def __init__(self, queries: pa.RecordBatch, width: int, k: int) -> None:
+        self.query_ids = queries["vec_id"].to_numpy()
+        self.weights = _matrix(queries["vector"], width)
+        self.gain = np.abs(self.weights).sum(axis=1).max()
+        self.scores = np.full((len(queries), k), -np.inf)
+        self.vec_ids = np.zeros((len(queries), k), np.int64)
+
+    def offer(self, vec_ids: np.ndarray, postings: np.ndarray, peak: float) -> None:
+        """Take in vectors with higher ids than all before, and no component beyond `peak`."""
+        operands = self.weights, postings, self.scores[:, -1]
+        if self.gain * peak < 2.0**51:
+            operands = (operand.astype(np.float64, copy=False) for operand in operands)
+        else:
+            operands, self.scores = map(_integers, operands), _integers(self.scores)
+        query, vector, score = max_score(*operands)
+        other = self.query_ids[query] != vec_ids[vector]
+        if other.any():
+            self._merge(query[other], vec_ids[vector[other]], score[other])
+
+    def matches(self) -> pa.RecordBatch:
+        query, place = np.nonzero(self.scores > -np.inf)
+        score = self.scores[query, place]
+        return pa.record_batch(
+            {
+                "query_id": self.query_ids[query],
+                "vec_id": self.vec_ids[query, place],
+                "score": score.clip(*LONG_RANGE).astype(np.int64),
+                "size": score.astype(np.float64),
+            }
+        )
 
+    def _merge(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
+        """The sorts are stable and the held matches come first, so ties go to the lower id."""
+        rows, k = np.unique(query), self.scores.shape[1]
+        query = np.append(np.repeat(rows, k), query)
+        vec_id, score = np.append(self.vec_ids[rows], vec_id), np.append(self.scores[rows], score)
         order = np.argsort(-score, kind="stable")
         order = order[np.argsort(query[order], kind="stable")]
-        rank = ranges(1, runs(query[order])[1])
-        thresholds[query[order[rank == k]]] = score[order[rank == k]]
-        query, vector, score = (column[order[rank <= k]] for column in (query, vector, score))
-        start = end
-    return pa.table(
-        {
-            "query_id": query_ids[query],
-            "vec_id": vec_ids[vector],
-            "score": score.clip(*LONG_RANGE).astype(np.int64),
-            "size": score.astype(np.float64),
-        }
-    )
-
-
-def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """The lists as rows of one width: doubles if those multiply exactly, else Python integers."""
-    lists = [side.combine_chunks() for side in sides]
-    lengths = [side.value_lengths().to_numpy() for side in lists]
-    width = max(int(length.max(initial=1)) for length in lengths)
-    matrices = [np.zeros((len(side), width)) for side in lists]
-    for matrix, side, length in zip(matrices, lists, lengths):
-        matrix[owners_of(length), ranges(0, length)] = side.flatten().to_numpy()
-    if width * np.prod([np.abs(matrix).max(initial=1.0) for matrix in matrices]) < 2.0**52:
-        return matrices
-    return [np.frompyfunc(int, 1, 1)(matrix) for matrix in matrices]
+        best = order[runs(query[order])[0][:, None] + np.arange(k)]
+        self.vec_ids[rows], self.scores[rows] = vec_id[best], score[best]
+
+
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The lists as rows of one width. Components beyond the widest query would meet only zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    row, term = owners_of(lengths), ranges(0, lengths)
+    matrix, inside = np.zeros((len(vectors), width)), term < width
+    matrix[row[inside], term[inside]] = vectors.flatten().to_numpy()[inside]
+    return matrix
+
+
+def _integers(values: np.ndarray) -> np.ndarray:
+    """Python integers, for products too large for a double to hold exactly."""
+    return np.frompyfunc(lambda value: value if value == -np.inf else int(value), 1, 1)(values)

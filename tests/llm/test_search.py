@@ -25,13 +25,13 @@ def brute_force(rows, k):
             yield query_id, rank, vec_id, min(max(scores[vec_id], LONG_RANGE[0]), LONG_RANGE[1])
 
 
-def check(spark, rows, k, **options):
+def check(spark, rows, k, shards=1, **options):
     vectors = quantise(with_clashes(frame(spark, rows, "vec_id long, embedding array<double>")))
-    found = top_matches(vectors.where("vec_id % 10 = 0"), vectors, k, **options)
+    found = top_matches(vectors.where("vec_id % 10 = 0"), vectors.repartition(shards), k, **options)
     assert_rows(found, brute_force(rows, k))
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_rows": 300, "block_rows": 50}])
+@pytest.mark.parametrize("options", [{}, {"shards": 4, "block_values": 1500}])
 def test_ties_copies_and_odd_vectors_match_brute_force(spark, options):
     draw = random.Random(0)
     vectors = [[draw.randint(-9, 9) / 3000 for _ in range(6)] for _ in range(700)]
@@ -45,6 +45,14 @@ def test_large_components_rank_exactly_and_few_vectors_all_return(spark):
     check(spark, [*rows, (4, [2.0**80]), (5, [2.0**90])], 10)
 
 
+def test_a_huge_vector_amid_ordinary_ones_leaves_every_rank_exact(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    draw = random.Random(1)
+    vectors = [[draw.uniform(-1, 1) for _ in range(4)] for _ in range(3000)]
+    vectors[101], vectors[1501] = [2.0**40, 1.0, 0.0, 0.0, 5.0], [2.0**40, 1.0 + 2.0**-10]
+    check(spark, list(enumerate(vectors)), 3)
+
+
 @pytest.mark.parametrize("rows", [[], [(10, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_without_queries_or_other_vectors_there_is_no_row(spark, rows):
     check(spark, rows, 10)

@@ -47,16 +47,15 @@ def read_csv(
     return with_provenance(reader.csv(paths))
 
 
-def read_multiline_csv(
-    spark: SparkSession, files: list[str], columns: Sequence[str], options: Mapping[str, object]
+def reject_unclosed_quotes(
+    rows: DataFrame, files: list[str], options: Mapping[str, object]
 ) -> Extract:
-    """Read files whose quoted fields may hold line breaks, as `read_csv` does.
+    """Sort out rows that were read from `files` whose quoted fields may hold line breaks.
 
     An unclosed quote would swallow the lines after it, so a file whose quotes can't pair up is
     rejected whole.
     """
-    broken = cut_lineage(_with_unpaired_quotes(spark, files, options))
-    rows = read_csv(spark, files, columns, options)
+    broken = cut_lineage(_with_unpaired_quotes(rows.sparkSession, files, options))
     return Extract(
         key_join(rows, broadcast_if_few(broken.select(SOURCE_FILE)), BY_FILE, "left_anti"),
         rejects(broken, F.lit("unclosed quote"), F.col("line")),

@@ -17,8 +17,8 @@ from terrace.sources.csv_files import (
     option_value,
     read_csv,
     read_csv_by_name,
-    read_multiline_csv,
     read_untidy_csv,
+    reject_unclosed_quotes,
     text_schema,
 )
 from terrace.sources.extract import PROVENANCE, SOURCE_FILE, SOURCE_TIME, Extract
@@ -65,6 +65,10 @@ class Feed:
     def is_split_as_text(self) -> bool:
         return self.untidy or self.bind_by_name
 
+    @property
+    def has_line_breaks(self) -> bool:
+        return option_value(self.options, "multiLine", "false").lower() == "true"
+
     @property
     def is_table(self) -> bool:
         return self.file_type in TABLE_TYPES
@@ -84,8 +88,9 @@ class Feed:
             extract = read_csv_by_name(spark, paths, names, self.required_headers)
         elif self.untidy:
             extract = Extract(read_untidy_csv(spark, paths, names))
-        elif option_value(self.options, "multiLine", "false").lower() == "true":
-            extract = read_multiline_csv(spark, paths, names, self.options)
+        elif self.has_line_breaks:
+            rows = read_csv(spark, paths, names, self.options)
+            extract = reject_unclosed_quotes(rows, paths, self.options)
         else:
             extract = Extract(read_csv(spark, paths, names, self.options))
         return Extract(self.with_path_columns(extract.rows), extract.rejected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from terrace.plans.incremental import record_views
 from terrace.plans.silver import SilverLoad
 from terrace.plans.specs import SilverSpec
 from terrace.session import cached
-from terrace.sources.csv_files import text_schema
+from terrace.sources.csv_files import reject_unclosed_quotes, text_schema
 from terrace.sources.exports import type_members, type_views
-from terrace.sources.extract import SOURCE_FILE, with_provenance
+from terrace.sources.extract import SOURCE_FILE, Extract, with_provenance
 from terrace.sources.landing import pending_folder
 from terrace.streaming.runner import checkpoint_of, read_file_stream, start_stream
+from terrace.tables.filesystem import literal_paths
 from terrace.tables.snapshot import Batch
 from terrace.tables.table import Table
 from terrace.tables.writes import append, upsert_combining
@@ -43,7 +45,8 @@ def start_silver_stream(
     """Run a silver spec on a stream of its landing folder, stamping each batch with the real time.
 
     The spec needs one CSV source with declared columns. With `null_safe` set, the table doesn't
-    depend on how the files fall into batches.
+    depend on how the files fall into batches. As in a batch load, a `multiLine` file with an
+    unclosed quote goes to the rejected table.
     """
     feed = spec.feeds[0]
     if len(spec.feeds) > 1 or feed.file_type != "csv" or feed.is_split_as_text or not feed.columns:
@@ -53,9 +56,13 @@ def start_silver_stream(
     files = read_file_stream(spark, pending_folder(spark, feed.path), "csv", schema, options)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        now = utc_second()
-        files_read = rows.select(SOURCE_FILE).distinct().count() if spec.run_log else 0
-        load.store(apply_steps(rows, feed.steps, now), now, batch, files_read=files_read)
+        now, extract, names = utc_second(), Extract(rows), rows.select(SOURCE_FILE).distinct()
+        # Only one batch's file names are collected, which the file source holds anyway.
+        if feed.has_line_breaks and (paths := [unquote(uri) for (uri,) in names.collect()]):
+            extract = reject_unclosed_quotes(rows, literal_paths(paths), feed.options)
+        files_read = names.count() if spec.run_log else 0
+        raw = apply_steps(extract.rows, feed.steps, now)
+        load.store(raw, now, batch, rejected=extract.rejected, files_read=files_read)
 
     stream = feed.with_path_columns(with_provenance(files))
     return start_stream(stream, store, f"{load.ledger.table.path}_stream", every)

@@ -18,7 +18,16 @@ from terrace.sources import exports
 from terrace.streaming import gold, silver
 from terrace.streaming.runner import read_file_stream
 from terrace.tables.table import Table
-from tests.support import assert_rows, frame, land_views_file, rows_of, stop, utc
+from tests.support import (
+    VIEW_HEADER,
+    assert_rows,
+    frame,
+    land_views_file,
+    rows_of,
+    stop,
+    utc,
+    write_file,
+)
 
 
 def in_three_batches(spark, rows, lake, schema=exports.RAW_VIEW_SCHEMA):
@@ -109,6 +118,17 @@ def test_a_spec_runs_as_a_stream_and_takes_files_of_any_age_once(spark, lake):
     assert_rows(load.run_log.read().select("files_read", "table_rows"), [(1, 1), (1, 2)])
 
 
+def test_a_stream_rejects_a_file_whose_unclosed_quote_would_swallow_lines(spark, lake):
+    spec, folder = shipped_silver_spec("partner_views", lake), f"{lake}/bronze/partner_views"
+    unclosed = '2025-05-01,"ann,web,1,1'
+    write_file(f"{folder}/a+b 1.csv", VIEW_HEADER, unclosed, "2025-05-01,bo,web,1,1")
+    write_file(f"{folder}/sound.csv", VIEW_HEADER, '2025-05-01,"c\ny",web,1,1')
+    silver.start_silver_stream(spark, spec).awaitTermination()
+    load = SilverLoad(spark, spec)
+    assert_rows(load.read().select("user_id"), [("c\ny",)])
+    assert_rows(load.rejected.read().select("reason", "content"), [("unclosed quote", unclosed)])
+
+
 def test_a_spec_that_cannot_stream_says_so(spark, lake):
     with pytest.raises(ValueError, match="one CSV source"):
         silver.start_silver_stream(spark, shipped_silver_spec("site_views", lake))

@@ -28,11 +28,18 @@ from terrace.llm.shingles import (
 )
 from terrace.llm.tasks import sum_over_partitions
 from terrace.operators.graphs import connected_components
-from terrace.operators.joins import broadcast_if_few
+from terrace.operators.joins import (
+    PIECES_PER_PARTITION,
+    SHUFFLE_PARTITIONS,
+    Key,
+    broadcast_if_few,
+    lookup,
+)
 from terrace.session import cut_lineage, results_of
 
 POSTINGS_PER_PIECE = 256
-MAX_BROADCAST_IDS = 1_000_000
+PAIRS_PER_PIECE = 32
+MAX_BROADCAST_PAIRS = 1_000_000
 LINK = "doc_id long, other_id long, similarity double"
 
 
@@ -162,12 +169,17 @@ class JaccardJoin:
         return (100 + percent) * F.zeroifnull(apart) <= (100 - percent) * _both_sizes()
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """Fetch the texts of stored pairs, which are smaller than their sets, and compare them."""
-        pairs = pairs.select("doc_id", "other_id")
-        ids = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-        texts = self._texts.join(broadcast_if_few(ids, MAX_BROADCAST_IDS), "doc_id", "semi")
-        both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
-        return both.mapInArrow(self._shingling.verify, LINK)
+        """Fetch the texts of stored pairs, which are smaller than their sets, and compare them.
+
+        A hub's text travels once for each piece of its pairs, and each piece is compared by itself.
+        """
+        dealt = cut_lineage(_around_hubs(pairs.select("doc_id", "other_id")))
+        pieces = cut_lineage(dealt.select("other_id", "piece").distinct())
+        spokes = self._texts.join(broadcast_if_few(dealt, MAX_BROADCAST_PAIRS), "doc_id")
+        hubs = self._texts.toDF("other_id", "other_text")
+        hubs = hubs.join(broadcast_if_few(pieces, MAX_BROADCAST_PAIRS), "other_id")
+        both = spokes.join(hubs, ["other_id", "piece"])
+        return _unordered(both.mapInArrow(self._shingling.verify, LINK))
 
 
 def drop_near_duplicates(
@@ -208,6 +220,26 @@ def _shared_postings(groups: DataFrame) -> DataFrame:
     )
 
 
+def _around_hubs(pairs: DataFrame) -> DataFrame:
+    """Turn each pair so that `other_id` is its hub, the end with more pairs, and give it a `piece`.
+
+    A hub's pairs are dealt into as many pieces as it takes to spread them over the partitions. No
+    document is the lesser end of more than sqrt(2 * pairs), so that side needs no pieces.
+    """
+    ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+    degrees = cut_lineage(ends.groupBy("doc_id").agg(F.count("*").alias("degree")))
+    weighed = lookup(pairs, degrees, Key.of("doc_id"))
+    weighed = lookup(weighed, degrees.toDF("other_id", "other_degree"), Key.of("other_id"))
+
+    turned = F.col("degree") > F.col("other_degree")
+    spoke = F.when(turned, F.col("other_id")).otherwise(F.col("doc_id"))
+    hub = F.when(turned, F.col("doc_id")).otherwise(F.col("other_id"))
+    enough = PIECES_PER_PARTITION * int(pairs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    pieces = F.least(F.ceil(F.greatest("degree", "other_degree") / PAIRS_PER_PIECE), F.lit(enough))
+    piece = F.pmod(F.xxhash64(spoke), pieces).cast("int")
+    return weighed.select(spoke, hub, piece).toDF("doc_id", "other_id", "piece")
+
+
 def _both_sizes() -> Column:
     return F.col("one.size").cast("long") + F.col("other.size")
 

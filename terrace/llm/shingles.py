@@ -83,14 +83,20 @@ class Shingling:
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of pairs with `text` and `other_text`, those that link, with their `similarity`."""
         for block in blocks(batches):
-            sides = (self.sets(block[name]) for name in ("text", "other_text"))
-            sets, others = (np.split(tokens, offsets[1:-1]) for tokens, offsets in sides)
+            sets, others = (self._set_of_each(block[name]) for name in ("text", "other_text"))
             common = np.array([len(np.intersect1d(*pair, True)) for pair in zip(sets, others)])
             union = np.array([len(one) + len(other) for one, other in zip(sets, others)]) - common
             pairs = block.select(["doc_id", "other_id"])
             pairs = pairs.append_column("similarity", pa.array(common / np.maximum(union, 1)))
             yield pairs.filter((100 * common >= self.percent * union) & (common > 0))
 
+    def _set_of_each(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set, which is worked out once however many pairs the text is in."""
+        coded = texts.dictionary_encode(null_encoding="encode")
+        tokens, offsets = self.sets(coded.dictionary)
+        sets = np.split(tokens, offsets[1:-1])
+        return [sets[code] for code in coded.indices.to_pylist()]
+
 
 def frequency_levels(sketch: np.ndarray) -> np.ndarray:
     """How far each bucket's count stands above the usual one, on a logarithmic scale."""

@@ -1,6 +1,8 @@
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrace.llm import from_exports
 from terrace.llm.jaccard import JaccardJoin, drop_near_duplicates
@@ -39,7 +41,7 @@ def mixed_rows():
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     texts += [prose(seed, 14, "a") for seed in range(100)]
     rows = [(number * 37 % 1009 - 20, text) for number, text in enumerate(texts)]
-    return [*rows, (None, base), (2000, base), (2000, base), (2000, "one two")]
+    return [*rows, (None, base), (2000, base), (2000, base), (2000, "one two"), (2000, None)]
 
 
 @pytest.mark.parametrize(("width", "percent", "buckets"), [(4, 85, 1 << 20), (2, 60, 1)])
@@ -74,6 +76,17 @@ def test_a_large_family_is_connected_without_comparing_its_pairs(spark, as_if_la
     assert sum(compared) < 5 * 1500
 
 
+def test_the_pairs_of_one_document_are_compared_in_many_tasks(spark, as_if_large):
+    base, centre = prose(1, 150), 600
+    rows = [(n, base if n == centre else edited(base, 1, n)) for n in range(1200)]
+    pairs = [tuple(sorted((n, centre))) for n, _ in rows if n != centre]
+    join = JaccardJoin(documents(spark, rows), 4, 85)
+    links = join._verify(spark.createDataFrame(pairs, "doc_id long, other_id long"))
+    found = links.select("doc_id", "other_id", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == sorted(pairs)
+    assert max(Counter(row[2] for row in found).values()) < 0.45 * len(pairs)
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     base = prose(1, 200)
     rows = [(5, edited(base, 1, 0)), (3, base), (3, base), (4, None), (6, None), (None, base)]

@@ -17,12 +17,11 @@ from terrace.plans.incremental import record_views
 from terrace.plans.silver import SilverLoad
 from terrace.plans.specs import SilverSpec
 from terrace.session import cached
-from terrace.sources.csv_files import reject_unclosed_quotes, text_schema
+from terrace.sources.csv_files import text_schema
 from terrace.sources.exports import type_members, type_views
 from terrace.sources.extract import SOURCE_FILE, Extract, with_provenance
 from terrace.sources.landing import pending_folder
 from terrace.streaming.runner import checkpoint_of, read_file_stream, start_stream
-from terrace.tables.filesystem import literal_paths
 from terrace.tables.snapshot import Batch
 from terrace.tables.table import Table
 from terrace.tables.writes import append, upsert_combining
@@ -53,13 +52,16 @@ def start_silver_stream(
         raise ValueError("a stream needs one CSV source, not untidy, with columns by position")
     load = SilverLoad(spark, spec)
     schema, options = text_schema(list(feed.columns)), {"header": True, **feed.options}
+    if feed.has_line_breaks:
+        # The stream then only names the files, including one whose header swallows all its lines.
+        options["header"] = False
     files = read_file_stream(spark, pending_folder(spark, feed.path), "csv", schema, options)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         now, extract, names = utc_second(), Extract(rows), rows.select(SOURCE_FILE).distinct()
         # Only one batch's file names are collected, which the file source holds anyway.
         if feed.has_line_breaks and (paths := [unquote(uri) for (uri,) in names.collect()]):
-            extract = reject_unclosed_quotes(rows, literal_paths(paths), feed.options)
+            extract = feed.read_files(rows.sparkSession, paths)
         files_read = names.count() if spec.run_log else 0
         raw = apply_steps(extract.rows, feed.steps, now)
         load.store(raw, now, batch, rejected=extract.rejected, files_read=files_read)

@@ -120,13 +120,15 @@ def test_a_spec_runs_as_a_stream_and_takes_files_of_any_age_once(spark, lake):
 
 def test_a_stream_rejects_a_file_whose_unclosed_quote_would_swallow_lines(spark, lake):
     spec, folder = shipped_silver_spec("partner_views", lake), f"{lake}/bronze/partner_views"
-    unclosed = '2025-05-01,"ann,web,1,1'
+    unclosed, open_header = '2025-05-01,"ann,web,1,1', f'"{VIEW_HEADER}'
     write_file(f"{folder}/a+b 1.csv", VIEW_HEADER, unclosed, "2025-05-01,bo,web,1,1")
+    write_file(f"{folder}/header.csv", open_header, "2025-05-01,di,web,1,1")
     write_file(f"{folder}/sound.csv", VIEW_HEADER, '2025-05-01,"c\ny",web,1,1')
     silver.start_silver_stream(spark, spec).awaitTermination()
     load = SilverLoad(spark, spec)
     assert_rows(load.read().select("user_id"), [("c\ny",)])
-    assert_rows(load.rejected.read().select("reason", "content"), [("unclosed quote", unclosed)])
+    rejected = [("unclosed quote", line) for line in (unclosed, open_header)]
+    assert_rows(load.rejected.read().select("reason", "content"), rejected)
 
 
 def test_a_spec_that_cannot_stream_says_so(spark, lake):

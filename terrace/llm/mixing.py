@@ -82,9 +82,10 @@ def measure(documents: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Deal a repeating pattern of weights to the sources, by name with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
-    return sizes.select("source").distinct().withColumn("weight", weight)
+    sources = sizes.select("source").distinct()
+    placed = _sums_before(sources, [], [F.asc_nulls_last("source")], place=F.lit(1))
+    weight = F.lit([float(weight) for weight in pattern])[F.col("place") % len(pattern)]
+    return placed.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -105,7 +106,7 @@ def plan_mix(
     sources can't fill the budget, they give all they may. Ties go by source name, so the same rows
     and seed give the same mix under any partitioning, and an empty table gives an empty mix.
     """
-    targets = cut_lineage(_targets(sizes, weights, budget, max_epochs))
+    targets = _targets(sizes, weights, budget, max_epochs)
     first_word = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(packet_words)))
     packets = (
         sizes.where("size > 0")
@@ -114,14 +115,15 @@ def plan_mix(
         .withColumn("first_word", first_word)
         .withColumn("words", F.least(F.col("size") - F.col("first_word"), F.lit(packet_words)))
     )
-    queued = _words_before(packets, ["source"], ["epoch", "draw", "doc_id", "first_word"])
+    shuffled = ["epoch", "draw", "doc_id", "first_word"]
+    queued = _sums_before(packets, ["source"], shuffled, position=F.col("words"))
     timed = (
         lookup(queued, targets.select("source", "weight"), BY_SOURCE)
         .where("weight > 0")
         .withColumn("finish", (F.col("position") + F.col("words")) / F.col("weight"))
         .drop("draw", "weight", "position")
     )
-    merged = _words_before(cut_lineage(timed), [], ["finish", "source"])
+    merged = _sums_before(cut_lineage(timed), [], ["finish", "source"], position=F.col("words"))
     return Mix(sizes, targets, merged.where(F.col("position") + F.col("words") / 2 <= budget))
 
 
@@ -134,35 +136,39 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     weight, supply = F.col("weight"), F.col("source_size") * float(max_epochs)
-    order = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source")
-    dry = F.zeroifnull(F.sum(supply).over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    sharing = F.sum(weight).over(order.rowsBetween(0, Window.unboundedFollowing))
-    level = F.zeroifnull(F.max("bound").over(Window.partitionBy()))
-    return (
-        key_join(totals, given, BY_SOURCE)
-        .withColumn("weight", F.greatest(weight, F.lit(0.0)))
-        .withColumn("bound", F.try_divide(budget - dry, sharing))
-        .withColumn("target", F.least(supply, weight * level))
-        .drop("bound")
-    )
+    sources = key_join(totals, given, BY_SOURCE)
+    sources = cut_lineage(sources.withColumn("weight", F.greatest(weight, F.lit(0.0))))
+    all_weight = sources.agg(F.zeroifnull(F.sum(weight))).first()[0]
+
+    order = [supply / weight, "source"]
+    drained = _sums_before(sources.where(weight > 0), [], order, dry=supply, dry_weight=weight)
+    # Rounding must not leave those that share with less weight than the first of them has.
+    sharing = F.greatest(all_weight - F.col("dry_weight"), weight)
+    level = drained.agg(F.zeroifnull(F.max((budget - F.col("dry")) / sharing))).first()[0]
+    return sources.withColumn("target", F.least(supply, weight * level))
 
 
-def _words_before(packets: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """Add as `position` the sum of `words` over the earlier rows of each group.
+def _sums_before(
+    rows: DataFrame, by: list[str], order: list[Column | str], **values: Column
+) -> DataFrame:
+    """Add, under each value's name, its sum over the earlier rows of the same group.
 
     The rows are range-sorted, which spreads a group of any size. Each range is summed by itself,
     and only one total per range meets the others. The ranges are stored, since sampling them again
     after a lost executor could move their bounds.
     """
 
-    def earlier(value: str, window: Window) -> Column:
+    def earlier(value: Column | str, window: Window) -> Column:
         return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
-    ranged = packets.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
     ranged = cut_lineage(ranged)
-    totals = ranged.groupBy("range", *by).agg(F.sum("words").alias("total"))
-    base = earlier("total", Window.partitionBy(*by).orderBy("range")).alias("base")
-    within = earlier("words", Window.partitionBy("range", *by).orderBy(*order))
-    bases = cut_lineage(totals.select("range", *by, base))
+    sums = (F.sum(value).alias(name) for name, value in values.items())
+    across = Window.partitionBy(*by).orderBy("range")
+    base = F.struct(*(earlier(name, across).alias(name) for name in values)).alias("base")
+    bases = cut_lineage(ranged.groupBy("range", *by).agg(*sums).select("range", *by, base))
+
+    within = Window.partitionBy("range", *by).orderBy(*order)
     placed = key_join(ranged, bases, Key.of("range", *by, null_safe=True))
-    return placed.withColumn("position", F.col("base") + within).drop("range", "base")
+    added = {name: F.col("base")[name] + earlier(value, within) for name, value in values.items()}
+    return placed.withColumns(added).drop("range", "base")

@@ -76,6 +76,11 @@ def test_other_partitions_give_the_same_mix(spark, as_if_large, mix, rows):
     assert rows_of(again.schedule) == rows_of(mix.schedule)
 
 
+def test_as_many_sources_as_documents_are_weighed_across_ranges(spark, as_if_large):
+    rows = [(n, prose(n, n * 7 % 90), f"host{n}" if n else None) for n in range(600)]
+    check_usage(from_exports.weighted_mix(documents(spark, rows, SOURCE)).usage(), rows)
+
+
 def test_texts_hold_exactly_the_words_taken(mix, corpus, rows):
     served, texts, taken = mix.texts(corpus).collect(), {row[0]: row[1] for row in rows}, Counter()
     for row in served:

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from terrace.llm import from_exports
+from terrace.llm import from_exports, jaccard
 from terrace.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_rows, words_of
 from tests.support import assert_rows, sample_dir
@@ -76,7 +76,9 @@ def test_a_large_family_is_connected_without_comparing_its_pairs(spark, as_if_la
     assert sum(compared) < 5 * 1500
 
 
-def test_the_pairs_of_one_document_are_compared_in_many_tasks(spark, as_if_large):
+@pytest.mark.parametrize("limit", [jaccard.MAX_BROADCAST_PAIRS, 0])
+def test_a_hubs_pairs_are_compared_in_many_tasks(spark, as_if_large, monkeypatch, limit):
+    monkeypatch.setattr(jaccard, "MAX_BROADCAST_PAIRS", limit)
     base, centre = prose(1, 150), 600
     rows = [(n, base if n == centre else edited(base, 1, n)) for n in range(1200)]
     pairs = [tuple(sorted((n, centre))) for n, _ in rows if n != centre]

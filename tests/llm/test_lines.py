@@ -50,6 +50,14 @@ def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 
 
+def test_an_export_loses_repeats_of_one_and_two_lines_in_texts_of_any_length(spark, tmp_path):
+    rows = [(1, "a\nb"), (2, "x\na\ny"), (3, "p\na\nb\nq"), (4, "a\nb"), (5, "b"), (6, "z\nz")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = from_exports.repeated_lines(spark, str(tmp_path))
+    expected = [(1, "a\nb"), (2, "x\ny"), (3, "p\nq"), (4, ""), (5, ""), (6, "z")]
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
 def test_the_sample_matches_brute_force(spark):
     result = from_exports.repeated_lines(spark, sample_dir("sf0.001"))
-    assert_rows(result, brute_force(sample_rows("documents", "doc_id", "text"), 3))
+    assert_rows(result, brute_force(sample_rows("documents", "doc_id", "text"), 1))

@@ -27,6 +27,8 @@ from terrace.sources.exports import read_export
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 QUALITY_THRESHOLD = 0.3
+# Boilerplate comes as single lines, and one line can be a whole paragraph or document.
+MIN_REPEATED_LINES = 1
 
 
 def weighted_mix(documents: DataFrame) -> mixing.Mix:
@@ -83,8 +85,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without later copies of three or more lines in a row."""
-    cleaned = lines.remove_repeated_lines(_documents(spark, data_dir), min_lines=3)
+    """What is left of each document without later copies of any line."""
+    cleaned = lines.remove_repeated_lines(_documents(spark, data_dir), min_lines=MIN_REPEATED_LINES)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 

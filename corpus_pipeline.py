@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from terrace.llm import decontamination, jaccard, lines, quality
 from terrace.llm.documents import WORD
-from terrace.llm.from_exports import QUALITY_THRESHOLD, quality_labels, weighted_mix
+from terrace.llm.from_exports import (
+    MIN_REPEATED_LINES,
+    QUALITY_THRESHOLD,
+    quality_labels,
+    weighted_mix,
+)
 from terrace.session import configure, cut_lineage
 from terrace.sources.exports import read_export
 
@@ -26,13 +31,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of three or more lines, and documents that this leaves without a word.
+    """Delete later copies of any line, and documents that this leaves without a word.
 
     `n_chars` follows a shortened text. Texts that were null or blank to begin with stay.
     """
     configure(spark)
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    cleaned, shortened = lines.remove_repeated_lines(rows, min_lines=3), F.col("n_removed") > 0
+    cleaned = lines.remove_repeated_lines(rows, min_lines=MIN_REPEATED_LINES)
+    shortened = F.col("n_removed") > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(shortened, length).otherwise(F.col("rest.n_chars"))

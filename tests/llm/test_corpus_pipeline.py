@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from terrace.session import cut_lineage
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_rows, words_of
-from tests.support import frame, sample_dir
+from tests.support import assert_rows, frame, sample_dir
 
 MORE = ", lang string, source string, n_chars long"
 ITEM = prose(-5000, 30)
@@ -26,13 +26,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     texts |= {100: f"{prose(100, 90)}\n{footer}", 101: f"{prose(101, 90)}\n{footer}", 102: footer}
     texts |= {103: edited(texts[50], 1, 0), 104: texts[51], 105: f"{prose(105, 90)} {ITEM}"}
     texts |= {106: prose(106, 120_000), None: prose(107, 150)}
+    texts |= {108: texts[52].replace(" ", "  ")}
     # Deliberately corrupted texts.
     texts |= {n: prose(n, 100).upper().replace(" ", "!! ") for n in range(200, 230)}
     sources = ("a", "b", None)
     rows = [(n, text, None, sources[(n or 0) % 3], len(text or "")) for n, text in texts.items()]
     docs, left = documents(spark, rows + rows[:1], MORE), set(texts)
 
-    cases = [set(range(200, 230)), {102}, {103, 104}, {105}]
+    cases = [set(range(200, 230)), {102, 104}, {103, 108}, {105}]
     for (_, stage), gone in zip(corpus_pipeline.STAGES[:-1], cases, strict=True):
         kept = cut_lineage(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
@@ -47,6 +48,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert abs(sum(len(words_of(row.text)) for row in mix) - 1.5 * size) <= 256
 
 
+def test_a_lone_line_and_a_one_line_passage_stay_only_in_the_first_document(spark, folder):
+    notice, passage, own = prose(601, 8), prose(602, 60), [prose(n, 90) for n in range(3)]
+    first = f"{notice}\n{own[0]}\n{passage}"
+    texts = [first, f"{own[1]}\n{notice}", f"{passage}\n{own[2]}", passage]
+    docs = documents(spark, [(n, text, None, "a", len(text)) for n, text in enumerate(texts)], MORE)
+    kept = corpus_pipeline.dedup_lines(spark, docs, folder).select("doc_id", "text", "n_chars")
+    assert_rows(kept, [(n, text, len(text)) for n, text in enumerate([first, *own[1:]])])
+
+
 def test_every_stage_copes_with_an_empty_table(spark, folder):
     docs = cut_lineage(documents(spark, [], MORE))
     assert all(stage(spark, docs, folder).isEmpty() for _, stage in corpus_pipeline.STAGES)

@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, verbatim or paraphrased.
 
 Latent semantic retrieval proposes passages. Each is then compared with its item word by word, by
-their longest common subsequence and by looking for the item's answer. Both steps run in the task
-that reads the document, so no text is shuffled, however many documents carry the same item.
+their longest common subsequence and by looking for the item's answer. A short quotation can escape
+retrieval, so every run of words is also looked up among those of the items. All steps run in the
+task that reads the document, so no text is shuffled, however many documents carry the same item.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from terrace.llm.arrays import RollingHash, owners_of, ranges
 from terrace.llm.documents import IDENTITY, text_hash
 from terrace.llm.latent import (
     PASSAGE_WORDS,
@@ -54,8 +56,8 @@ LEAK = pa.schema(
 class Evidence:
     """What makes a passage a leak.
 
-    It is retrieved from `min_cosine`, and is a quotation if the text around it has `quoted_words`
-    of the item's in a row. Otherwise that text must hold `min_coverage` of the item's words,
+    It is a quotation if it has `quoted_words` of the item's in a row, whatever its cosine. If not,
+    it must reach `min_cosine`, and the text around it must hold `min_coverage` of the item's words,
     weighed by rarity. It is then a copy if `copy_overlap` of the words appear in order. It is a
     paraphrase with only `paraphrase_overlap`, given `paraphrase_coverage` and the answer, of which
     `answer_overlap` must appear in order.
@@ -82,6 +84,7 @@ def find_leaks(
     `overlap` is the share of the item's words in their longest common subsequence, and `first_word`
     is where the retrieved passage starts. Case and punctuation don't count. Long items are sought
     in pieces, any of which is a leak. A string column `answer` is used if the benchmark has one.
+    Every quotation is found, also one that runs from one piece into the next.
 
     The benchmark is taken in blocks of about `block_bytes`, each of which scans the whole corpus.
     Items that are null or under five words are no evidence and are skipped. A null text has no
@@ -92,7 +95,7 @@ def find_leaks(
     rarity = measure_rarity(texts.select("text"))
     leaks = documents.sparkSession.createDataFrame(LEAK.empty_table())
     for items in _item_blocks(benchmark, block_bytes):
-        if probes := list(_probes(items, rarity.idf)):
+        if probes := list(_probes(items, rarity.idf, evidence.quoted_words)):
             sought = Passages.whole([probe.words for probe in probes])
             index = fit_index(texts.select("text"), rarity, sought, rank)
             search = partial(_search, index=index, probes=probes, evidence=evidence)
@@ -134,20 +137,22 @@ def common_subsequence(words: Sequence[int], others: Sequence[int]) -> int:
 
 @dataclass(frozen=True)
 class _Probe:
-    """An item, or a piece of a long one, with each word's share of its rarity."""
+    """An item, or a piece of a long one, with each word's share of its rarity.
+
+    `quotations` are the hashes of the item's runs of words that start in the piece.
+    """
 
     item_id: int | None
     words: list[int]
     shares: dict[int, float]
     answer: list[int]
+    quotations: list[int]
 
-    def judge(self, region: list[int], evidence: Evidence) -> dict | None:
+    def judge(self, region: list[int], quoted: bool, evidence: Evidence) -> dict | None:
         coverage = sum(self.shares[word] for word in self.shares.keys() & region)
-        common, width = common_subsequence(self.words, region), evidence.quoted_words
-        quoted = common >= width and bool(_runs(self.words, width) & _runs(region, width))
         if coverage < evidence.min_coverage and not quoted:
             return None
-        overlap = common / len(self.words)
+        overlap = common_subsequence(self.words, region) / len(self.words)
         answered = common_subsequence(self.answer, region) / len(self.answer)
         answer_found = answered >= evidence.answer_overlap
         alike = overlap >= evidence.paraphrase_overlap and coverage >= evidence.paraphrase_coverage
@@ -156,8 +161,27 @@ class _Probe:
         return None
 
 
-def _runs(words: list[int], width: int) -> set[tuple[int, ...]]:
-    return set(zip(*(words[start:] for start in range(width))))
+class _Quotations:
+    """The probes' runs of `width` words, in order of their hash."""
+
+    def __init__(self, probes: list[_Probe], width: int) -> None:
+        hashes = np.array([run for probe in probes for run in probe.quotations], np.uint64)
+        order, owners = np.argsort(hashes), owners_of([len(probe.quotations) for probe in probes])
+        self._hashes, self._probes, self._width = hashes[order], owners[order], width
+        # A table of leading bits spares most runs of the corpus the binary search.
+        self._leads = np.zeros(1 << TERM_BITS, bool)
+        self._leads[hashes >> (64 - TERM_BITS)] = True
+
+    def search(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct pair of a passage in which a quotation starts, and the probe it is from."""
+        hashes = RollingHash(passages.words).windows(self._width)
+        starts = np.flatnonzero(self._leads[hashes >> (64 - TERM_BITS)])
+        some = np.searchsorted(passages.firsts, starts, "right") - 1
+        in_one_text = starts + self._width <= passages.offsets[passages.rows[some] + 1]
+        firsts = np.searchsorted(self._hashes, hashes[starts])
+        counts = (np.searchsorted(self._hashes, hashes[starts], "right") - firsts) * in_one_text
+        pairs = np.unique(np.repeat(some, counts) << 32 | self._probes[ranges(firsts, counts)])
+        return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -176,7 +200,7 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow()
 
 
-def _probes(items: pa.Table, idf: np.ndarray) -> Iterator[_Probe]:
+def _probes(items: pa.Table, idf: np.ndarray, quoted_words: int) -> Iterator[_Probe]:
     def word_lists(column: pa.ChunkedArray) -> list[list[int]]:
         words = Words.folded(column.combine_chunks())
         hashes = words.hashes().tolist()
@@ -186,13 +210,15 @@ def _probes(items: pa.Table, idf: np.ndarray) -> Iterator[_Probe]:
     columns = items["item_id"].to_pylist(), word_lists(items["text"]), word_lists(items["answer"])
     for item_id, words, answer in zip(*columns):
         count = -(-len(words) // MAX_PROBE_WORDS) if len(words) >= MIN_ITEM_WORDS else 0
+        quotations = RollingHash(np.array(words, np.uint64)).windows(quoted_words).tolist()
         for number in range(count):
-            piece = words[number * len(words) // count : (number + 1) * len(words) // count]
+            part = slice(number * len(words) // count, (number + 1) * len(words) // count)
+            piece = words[part]
             rarity = {word: float(idf[word >> (64 - TERM_BITS)]) for word in piece}
             total = sum(rarity.values())
             ending = piece[-max(round(ENDING_SHARE * len(piece)), MIN_ENDING_WORDS) :]
             shares = {word: value / total for word, value in rarity.items()}
-            yield _Probe(item_id, piece, shares, answer or ending)
+            yield _Probe(item_id, piece, shares, answer or ending, quotations[part])
 
 
 def _search(
@@ -201,16 +227,22 @@ def _search(
     probes: list[_Probe],
     evidence: Evidence,
 ) -> Iterator[pa.RecordBatch]:
+    quotations = _Quotations(probes, evidence.quoted_words)
     for block in blocks(batches):
         passages = Passages.cut(block["text"], stride=PASSAGE_WORDS // 2)
+        near = index.search(passages, evidence.min_cosine)
+        retrieved = {(passage, number): cosine for passage, number, cosine in near}
+        some, numbers = quotations.search(passages)
+        cosines = index.cosines(passages, some, numbers).tolist()
+        quoted = dict(zip(zip(some.tolist(), numbers.tolist()), cosines))
         leaks = []
-        for passage, number, cosine in index.search(passages, evidence.min_cosine):
+        for (passage, number), cosine in (retrieved | quoted).items():
             probe, row = probes[number], passages.rows[passage]
             words = passages.words[passages.offsets[row] : passages.offsets[row + 1]]
             first = int(passages.firsts[passage] - passages.offsets[row])
             margin = len(probe.words) + len(probe.answer)
             region = words[max(first - margin, 0) : first + PASSAGE_WORDS + margin]
-            if leak := probe.judge(region.tolist(), evidence):
+            if leak := probe.judge(region.tolist(), (passage, number) in quoted, evidence):
                 identity = {name: block[name][row].as_py() for name in IDENTITY}
                 leaks.append(identity | leak | {"cosine": cosine, "first_word": first})
         leaks.sort(key=itemgetter("overlap", "cosine"))

@@ -8,7 +8,7 @@ stored: each pass of the SVD (Halko, Martinsson and Tropp, 2011) multiplies it i
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +173,16 @@ class LatentIndex:
             near = cosines >= min_cosine
             yield from zip(some[row[near]].tolist(), probe[near].tolist(), cosines[near].tolist())
 
+    def cosines(self, passages: Passages, some: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """The cosine, as `search` measures it, of each passage `some[i]` with probe `probes[i]`."""
+        distinct, places = np.unique(some, return_inverse=True)
+        ends = {"firsts": passages.firsts[distinct], "afters": passages.afters[distinct]}
+        chosen = replace(passages, rows=passages.rows[distinct], **ends)
+        points = _project(self.weighting.matrix(chosen), self.basis, len(distinct))
+        products = np.array([points[row] @ self.probes[n] for row, n in zip(places, probes)])
+        reach = np.linalg.norm(self.probes, axis=1).clip(min=1e-9)[probes]
+        return products / (np.maximum(np.linalg.norm(points, axis=1)[places], reach) * reach)
+
 
 def measure_rarity(texts: DataFrame) -> Rarity:
     """Count the passages of all texts in which each term occurs."""

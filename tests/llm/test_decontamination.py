@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import pytest
 
@@ -55,6 +56,28 @@ def test_a_long_quotation_from_an_item_is_a_leak(spark):
     assert_rows(leaks.select("doc_id", "item_id"), [(22, 7)])
 
 
+def test_thirteen_words_from_anywhere_in_an_item_are_a_leak_and_twelve_are_not(spark):
+    items, rows, expected = [*ITEMS, prose(-998, 64), prose(-999, 150)], [], []
+    for item_id in (150, 151):
+        words = items[item_id].split()
+        for start, count in product(range(len(words) - 12), (12, 13)):
+            doc_id, quotation = len(rows), " ".join(words[start : start + count])
+            rows.append((doc_id, hidden(f"quote {quotation} unquote", doc_id + 1000)))
+            rows.append((doc_id + 1, quotation))
+            expected += [(doc_id, item_id), (doc_id + 1, item_id)] if count == 13 else []
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)))
+    assert_rows(leaks.select("doc_id", "item_id"), expected)
+
+
+def test_a_quotation_leaks_every_item_that_has_it_but_never_spans_documents(spark):
+    words = prose(-997, 13).split()
+    items = [(n, f"{prose(-990 - n, 45)} {' '.join(words)}") for n in range(3)]
+    rows = [(1, " ".join(words[:6])), (2, " ".join(words[6:])), (3, " ".join(words))]
+    corpus = frame(spark, rows, "doc_id long, text string").coalesce(1)
+    leaks = find_leaks(corpus, benchmark(spark, items))
+    assert_rows(leaks.select("doc_id", "item_id"), [(3, n) for n in range(3)])
+
+
 def test_an_item_in_half_of_all_documents_is_found_in_each(spark):
     rows = [(n, hidden(ITEMS[39] if n % 2 else "", n + 1000)) for n in range(3000)]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(ITEMS)))

@@ -30,6 +30,7 @@ from terrace.session import cut_lineage
 # Added to every course's audience, so that one nobody has viewed keeps a small chance.
 UNSEEN_AUDIENCE = 0.01
 STRENGTH_RANGE = (0.1, 1000.0)
+CANDIDATES_PER_TASK = 2_000_000
 
 
 def recommend_courses(
@@ -50,7 +51,7 @@ def recommend_courses(
     history = cut_lineage(genres.join(past.select("user_id", "course_id").distinct(), "course_id"))
     catalog = broadcast_if_few(cut_lineage(_ranked_catalog(genres, history)))
     # From here on all work is per user, who has at most one row per catalog course.
-    history = history.repartition("user_id")
+    history = history.repartition(_scoring_tasks(history, k), "user_id")
     tastes = history.groupBy("user_id", "genre").agg(F.count("*").alias("seen_in_genre"))
     strength = strength or _prior_strength(tastes, catalog)
 
@@ -69,6 +70,15 @@ def recommend_courses(
     return picks.select("user_id", "pick_rank", "course_id", "score")
 
 
+def _scoring_tasks(history: DataFrame, k: int) -> int:
+    """Enough tasks for the candidates, which Spark can't foresee from the much shorter history.
+
+    A row of history stands for itself and at most `k + 1` leaders each of its genre and overall.
+    """
+    needed = history.count() * (2 * k + 3) // CANDIDATES_PER_TASK + 1
+    return max(needed, history.sparkSession.sparkContext.defaultParallelism)
+
+
 def _ranked_catalog(genres: DataFrame, history: DataFrame) -> DataFrame:
     """Each course's share of all audiences, its genre's share, and its place overall and there."""
     audience = F.coalesce("count", F.lit(0)) + UNSEEN_AUDIENCE

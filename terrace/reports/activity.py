@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.operators.columns import LOAD_STAMP, PART_OF_DAY, with_part_of_day, with_values
+from terrace.operators.joins import SHUFFLE_PARTITIONS
+from terrace.session import scanned_bytes
 
 ACTIVE_SPANS = (1, 7, 28)
+# Of stored views: some 200,000 rows, each of which may count in eight cells.
+CUBE_BYTES_PER_TASK = 2 << 20
 
 
 def count_by_part_of_day(views: DataFrame, dimension: str, name: str) -> DataFrame:
@@ -75,6 +79,7 @@ def activity_cube(views: DataFrame) -> DataFrame:
 
     `cube` with a distinct count would shuffle every user eight times over. Here each user's cells,
     at most one per row of the result, are brought together once and rolled up where they are.
+    The number of tasks is given, as Spark would size them by the cells before they multiply.
     """
     bits = {"platform": 4, "course_id": 2, PART_OF_DAY: 1}
     kept = {
@@ -83,7 +88,7 @@ def activity_cube(views: DataFrame) -> DataFrame:
     }
     return (
         _per_user(views, "platform", "course_id")
-        .repartition("user_id")
+        .repartition(_cube_tasks(views), "user_id")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
         .withColumns(kept)
         .groupBy("rolled_up", *bits, "user_id")
@@ -133,6 +138,13 @@ def rolling_active_users(views: DataFrame) -> DataFrame:
     return with_values(per_date, "users_1d")
 
 
+def _cube_tasks(views: DataFrame) -> int:
+    spark = views.sparkSession
+    if size := scanned_bytes(views):
+        return max(size // CUBE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def _per_user(views: DataFrame, *dimensions: str) -> DataFrame:
     groups = with_part_of_day(views).groupBy(*dimensions, PART_OF_DAY, "user_id")
     return groups.agg(F.count("*").alias("views"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from terrace import session
+from terrace.operators.from_exports import distinct_raw_rows
 from terrace.reports import activity
 from terrace.sources.exports import read_views
 from tests.support import physical_plan, rows_of
@@ -33,3 +34,15 @@ def test_the_cube_is_rolled_up_in_as_many_tasks_as_its_input_needs(spark, monkey
     cube = activity.activity_cube(views)
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(cube))[1]) >= tasks
     assert rows_of(cube) == expected
+
+
+def test_repeats_are_dropped_in_bounded_splits_and_partitions(spark, monkeypatch, export_dir):
+    size = session.scanned_bytes(read_views(spark, export_dir))
+    monkeypatch.setattr(session, "SCANNED_BYTES_PER_PARTITION", size // 20)
+    try:
+        distinct = distinct_raw_rows(spark, export_dir)
+        assert ", 20), ENSURE_REQUIREMENTS" in physical_plan(distinct)
+        assert distinct.count() == VIEWS
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
+    assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= 16 << 20

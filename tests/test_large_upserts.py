@@ -68,3 +68,14 @@ def test_a_widening_upsert_shuffles_its_rows_once(spark, beyond_broadcast, lake,
     expected = upsert_rows(stored, arriving, key, unique=True)
     assert table.read().dtypes == expected.dtypes and rows_of(table.read()) == rows_of(expected)
     assert rewrites[0].sort_by and physical_plan(rewrites[0].rows).count("Exchange") == 1
+
+
+def test_a_large_delivery_is_shuffled_once_even_if_it_meets_few_stored_rows(spark, set_conf, lake):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table, key = Table(spark, lake, BY_DAY), Key.of("timestamp", "name", null_safe=True)
+    rows = spark.range(5000).selectExpr("timestamp_seconds(id) timestamp", "md5(string(id)) name")
+    writes.upsert(table, rows.limit(2), key, unique=True)
+    rewrites, write_files = [], table._write_files
+    table._write_files = lambda new: rewrites.append(new) or write_files(new)
+    writes.upsert(table, rows, key, unique=True)
+    assert rewrites[0].sort_by and rows_of(table.read()) == rows_of(rows)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.operators.columns import LOAD_STAMP, PART_OF_DAY, with_part_of_day, with_values
-from terrace.operators.joins import SHUFFLE_PARTITIONS
-from terrace.session import scanned_bytes
+from terrace.session import tasks_for
 
 ACTIVE_SPANS = (1, 7, 28)
 # Of stored views: some 200,000 rows, each of which may count in eight cells.
@@ -88,7 +87,7 @@ def activity_cube(views: DataFrame) -> DataFrame:
     }
     return (
         _per_user(views, "platform", "course_id")
-        .repartition(_cube_tasks(views), "user_id")
+        .repartition(tasks_for(views, CUBE_BYTES_PER_TASK), "user_id")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
         .withColumns(kept)
         .groupBy("rolled_up", *bits, "user_id")
@@ -138,13 +137,6 @@ def rolling_active_users(views: DataFrame) -> DataFrame:
     return with_values(per_date, "users_1d")
 
 
-def _cube_tasks(views: DataFrame) -> int:
-    spark = views.sparkSession
-    if size := scanned_bytes(views):
-        return max(size // CUBE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
-
-
 def _per_user(views: DataFrame, *dimensions: str) -> DataFrame:
     groups = with_part_of_day(views).groupBy(*dimensions, PART_OF_DAY, "user_id")
     return groups.agg(F.count("*").alias("views"))

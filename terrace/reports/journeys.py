@@ -11,9 +11,11 @@ from terrace.operators.columns import PART_OF_DAY, empty_to_null, with_part_of_d
 from terrace.operators.graphs import connected_components, page_rank
 from terrace.operators.joins import Key, lookup
 from terrace.operators.sequences import number_sessions, slot_spans, value_changes
-from terrace.session import cut_lineage
+from terrace.session import cut_lineage, tasks_for
 
 SESSION_GAP = timedelta(minutes=30)
+# Of stored views. Spans shuffle as few bytes, but take twenty times that to sort and add up.
+SESSION_BYTES_PER_TASK = 4 << 20
 # Orders a user's views that share an instant.
 VIEW_TIES = ("course_id", "chapter_id", "platform")
 
@@ -23,6 +25,7 @@ def viewing_sessions(views: DataFrame) -> DataFrame:
     # A slot's set holds each course id once, however many views the slot has.
     courses = F.collect_set("course_id").alias("courses")
     spans = slot_spans(views, "user_id", "timestamp", SESSION_GAP, courses)
+    spans = spans.repartition(tasks_for(views, SESSION_BYTES_PER_TASK), "user_id")
     numbered = number_sessions(spans, "user_id", SESSION_GAP)
     per_course = numbered.select("*", F.posexplode_outer("courses").alias("place", "course_id"))
     once_per_span = F.when(F.col("place") > 0, 0).otherwise(F.col("events"))

@@ -6,7 +6,8 @@ import pytest
 
 from terrace import session
 from terrace.operators.from_exports import distinct_raw_rows
-from terrace.reports import activity
+from terrace.reports import activity, journeys
+from terrace.reports.from_exports import viewing_sessions
 from terrace.sources.exports import read_views
 from tests.support import physical_plan, rows_of
 
@@ -46,3 +47,14 @@ def test_repeats_are_dropped_in_bounded_splits_and_partitions(spark, monkeypatch
     finally:
         spark.conf.unset(session.INITIAL_PARTITIONS)
     assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= 16 << 20
+
+
+def test_sessions_are_built_from_partitions_of_bounded_size(spark, monkeypatch, export_dir):
+    size = session.scanned_bytes(read_views(spark, export_dir))
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(journeys, "SESSION_BYTES_PER_TASK", size // tasks)
+    sessions = viewing_sessions(spark, export_dir)
+    assert sessions.rdd.getNumPartitions() >= tasks
+    merged_to = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(merged_to) <= 32 << 20
+    assert rows_of(sessions.select("views_count", "distinct_courses")) == {(3, 2): VIEWS // 3}

@@ -1,17 +1,28 @@
 """Upserts of more rows than can be broadcast move the stored rows as little as they can."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from terrace.operators import joins
 from terrace.operators.joins import Key
 from terrace.operators.merge import upsert_rows
+from terrace.plans.silver import SilverLoad
+from terrace.plans.specs import shipped_silver_spec
 from terrace.sources.exports import VIEW_COLUMNS
 from terrace.tables import writes
 from terrace.tables.snapshot import Partitioning
 from terrace.tables.table import Table
-from tests.support import assert_rows, frame, make_views, physical_plan, rows_of, utc
+from tests.support import (
+    assert_rows,
+    frame,
+    land_views_file,
+    make_views,
+    physical_plan,
+    rows_of,
+    utc,
+)
 
 BY_DAY = Partitioning("view_date", "timestamp")
 
@@ -79,3 +90,17 @@ def test_a_large_delivery_is_shuffled_once_even_if_it_meets_few_stored_rows(spar
     table._write_files = lambda new: rewrites.append(new) or write_files(new)
     writes.upsert(table, rows, key, unique=True)
     assert rewrites[0].sort_by and rows_of(table.read()) == rows_of(rows)
+
+
+def test_the_run_log_counts_a_load_that_is_merged_in_ranges(spark, beyond_broadcast, lake):
+    load = SilverLoad(spark, replace(shipped_silver_spec("views", lake), run_log=True))
+    known, anonymous = "2025-05-01,ann,web,1,1", "2025-05-01,,web,1,1"
+    land_views_file(lake, "a.csv", known, anonymous, "2025-05-02,ann,web,1,1")
+    load.run()
+    rewrites, write_files = [], load.table._write_files
+    load.table._write_files = lambda new: rewrites.append(new) or write_files(new)
+    land_views_file(lake, "b.csv", known, known, anonymous, "2025-05-02,bob,web,1,1")
+    load.run()
+    figures = "repeats_dropped", "rows_updated", "rows_inserted", "null_key_rows", "table_rows"
+    assert_rows(load.run_log.read().select(*figures), [(0, 0, 3, 1, 3), (1, 1, 2, 1, 5)])
+    assert rewrites[0].sort_by

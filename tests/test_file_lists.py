@@ -1,11 +1,29 @@
 """Long lists of files are opened by their folder, and still give exactly their own rows."""
 
+import gzip
 import uuid
+from codecs import BOM_UTF8
 from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
 
-from terrace.sources import landing
+from terrace.sources import csv_files, landing
 from terrace.sources.feed import Feed
-from tests.support import assert_rows, rows_of, write_file
+from terrace.tables.filesystem import literal_paths
+from tests.support import assert_rows, physical_plan, rows_of, write_file
+
+# Awkward and corrupted contents, made up for the test.
+ODD_FILES = {
+    "marked.csv": BOM_UTF8 + b'"x"\n' + BOM_UTF8 + b"1\n",
+    "only a mark.csv": BOM_UTF8,
+    "blank.csv": b"\n\n",
+    "unended.csv": 'x\n\n"é\nà"'.encode(),
+    "latin.csv": BOM_UTF8 + b"x\n\xe9\n\xff\x00\n",
+    "returns.csv": b'x\r"1"\r"2"\r\n"3"\r\n',
+    "it's open.csv": b'x\r\n"1\r\n2\r\n',
+    "packed.csv.gz": gzip.compress(b'x\n"1\n'),
+    "large.csv": b"x\n" * 200 + b'"1\n',
+}
 
 
 @contextmanager
@@ -50,3 +68,38 @@ def test_a_flat_folder_is_paged_without_looking_its_files_up_again(spark, monkey
         for page in landing._pages(landing.Folder(spark, lake)):
             landing._listing(spark, page)
     assert rows_of(landing.list_landed(spark, lake)) == whole
+
+
+def land_odd_files(spark, lake) -> list[str]:
+    Path(lake).mkdir()
+    for name, content in ODD_FILES.items():
+        Path(lake, name).write_bytes(content)
+    return land_many(spark, lake)
+
+
+def test_small_files_are_digested_whole_with_the_same_result(spark, monkeypatch, lake):
+    by_line, read_by_line = landing.content_digests, []
+    expected = rows_of(by_line(spark, land_odd_files(spark, lake)))
+    monkeypatch.setattr(landing, "SMALL_FILE_BYTES", 100)
+    monkeypatch.setattr(
+        landing,
+        "content_digests",
+        lambda spark, files: read_by_line.extend(files) or by_line(spark, files),
+    )
+    ledger = landing.FileLedger(spark, f"{lake} ledger")
+    for delivery in ledger.deliveries([partial(landing.list_landed, spark, lake)]):
+        ledger.mark_consumed(delivery)
+    digests = ledger.consumed_files().select("path", "digest")
+    assert rows_of(digests.dropna()) == expected
+    assert sorted(Path(file).name for file in read_by_line) == ["large.csv", "packed.csv.gz"]
+
+
+def test_small_files_are_checked_for_quotes_whole_with_the_same_result(spark, monkeypatch, lake):
+    files = literal_paths(land_odd_files(spark, lake))
+    write_file(f"{lake}/it's late.csv", "x", '"1')
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 100)
+    whole = csv_files._with_unpaired_quotes(spark, files, {"escape": '"'})
+    monkeypatch.setattr(csv_files, "FEW_PATHS", len(files))
+    by_line = csv_files._with_unpaired_quotes(spark, files, {"escape": '"'})
+    assert "binaryFile" in physical_plan(whole)
+    assert rows_of(whole) == rows_of(by_line) and whole.count() == 3

@@ -104,3 +104,44 @@ def test_the_run_log_counts_a_load_that_is_merged_in_ranges(spark, beyond_broadc
     figures = "repeats_dropped", "rows_updated", "rows_inserted", "null_key_rows", "table_rows"
     assert_rows(load.run_log.read().select(*figures), [(0, 0, 3, 1, 3), (1, 1, 2, 1, 5)])
     assert rewrites[0].sort_by
+
+
+@pytest.mark.parametrize(("null_safe", "words"), [(False, 1024), (True, 1024), (False, 1)])
+def test_stored_rows_without_a_successor_stay_out_of_the_shuffle(
+    spark, beyond_broadcast, monkeypatch, lake, null_safe, words
+):
+    monkeypatch.setattr(writes, "BYTES_PER_FILE", 1)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    table, key = Table(spark, lake, BY_DAY), Key(("id", "timestamp"), null_safe)
+    keys = "nullif(id, 0) id", "timestamp_seconds(nullif(id, 10) * 400) timestamp"
+    stored = spark.range(1000).selectExpr(*keys, "id own", "'old' shared", "struct(1 a) nested")
+    arriving = spark.range(-500, 500, 10).selectExpr(*keys, "'new' shared", "struct(2 b) nested")
+    arriving = arriving.selectExpr("*", "true added")
+    before = writes.upsert(table, stored, key, unique=True)
+    shuffled, merge = [], writes.upsert_in_ranges
+    monkeypatch.setattr(
+        writes,
+        "upsert_in_ranges",
+        lambda target, *rest: shuffled.append(target.count()) or merge(target, *rest),
+    )
+    after = writes.upsert(table, arriving, key, unique=True)
+    expected = upsert_rows(stored, arriving, key, unique=True)
+    assert table.read().dtypes == expected.dtypes and rows_of(table.read()) == rows_of(expected)
+    assert len({*before.folders} & {*after.folders}) == (2 if null_safe else 3)
+    # Of some 650 rewritten rows 50 have a successor. A filter of one word lets most others pass.
+    assert shuffled[0] > 325 if words == 1 else shuffled[0] < 60
+
+
+def test_folders_of_many_small_files_are_merged_by_the_next_upsert(
+    spark, beyond_broadcast, set_conf, monkeypatch, lake
+):
+    table, key = Table(spark, lake, BY_DAY), Key.of("timestamp")
+    rows = spark.range(200).selectExpr("timestamp_seconds(id) timestamp")
+    set_conf("spark.sql.files.maxRecordsPerFile", "5")
+    folders = writes.upsert(table, rows, key, unique=True).folders
+    set_conf("spark.sql.files.maxRecordsPerFile", "0")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    monkeypatch.setattr(writes, "BYTES_PER_FILE", 10_000)
+    assert not writes._is_compact(table.read(), folders)
+    writes.upsert(table, rows.where("second(timestamp) = 0"), key, unique=True)
+    assert len(table.read().inputFiles()) == 1 and rows_of(table.read()) == rows_of(rows)

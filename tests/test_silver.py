@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from terrace.operators.steps import resolve_steps
-from terrace.plans import archive
+from terrace.plans import archive, silver
 from terrace.plans.silver import SilverLoad, run_silver
 from terrace.plans.spec_folder import load_spec_folder, summarise_outcomes
 from terrace.plans.specs import SHIPPED_SPECS, parse_silver_spec, shipped_silver_spec
@@ -225,6 +225,31 @@ def test_the_run_log_counts_updates_null_keys_and_idle_runs(spark, lake, views):
     assert_rows(figures, expected)
 
 
+@pytest.mark.parametrize(("writer", "full"), [("merge", True), ("overwrite", False)])
+def test_the_run_log_keeps_no_copy_of_a_backlog(spark, monkeypatch, lake, views, writer, full):
+    copies, cached = [], silver.cached
+    monkeypatch.setattr(silver, "cached", lambda rows: copies.append(rows) or cached(rows))
+    target = replace(views.spec.target, writer=writer)
+    load = SilverLoad(spark, replace(views.spec, target=target, run_log=True))
+    land_views_file(lake, "1.csv", ANN, ANN_RESPELLED, NOBODY)
+    load.run()
+    land_views_file(lake, "2.csv", ANN, BO, NOBODY, NOBODY)
+    load.run(full=full)
+    second = (2, 2, 7, 4, 0, 3, 1, 3) if full else (2, 1, 4, 1, 0, 3, 1, 3)
+    figures = load.run_log.read().drop("rows_quarantined", "load_at_utc")
+    assert_rows(figures, [(1, 1, 3, 1, 0, 2, 1, 2), second])
+    assert not copies
+
+
+def test_the_run_log_counts_rows_that_a_first_write_combines_as_updates(spark, lake, views):
+    target = replace(views.spec.target, writer="merge_flags")
+    steps = resolve_steps(["add_metadata"])
+    land_views_file(lake, "1.csv", ANN, ANN, BO)
+    load = run_silver(spark, replace(views.spec, steps=steps, target=target, run_log=True))
+    figures = load.run_log.read().select("repeats_dropped", "rows_updated", "rows_inserted")
+    assert_rows(figures, [(0, 1, 2)])
+
+
 def test_feed_flags_accumulate_over_runs(spark, lake):
     load = SilverLoad(spark, shipped_silver_spec("all_views", lake))
     land_views_file(lake, "1.csv", ANN, BO)
